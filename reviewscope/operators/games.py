@@ -196,3 +196,17 @@ SELECT CAST(to_timestamp(timestamp_created) AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) AS review_count, count(*) FILTER (WHERE voted_up = 1) AS positive_reviews
 FROM reviews WHERE appid IS NOT NULL GROUP BY 1, 2
 """
+
+
+# The combined report: both length histograms and both leaderboards under one label column.
+COMBINED_REPORT_SQL = f"""
+WITH h AS (
+  SELECT CASE voted_up WHEN 1 THEN 'positive' ELSE 'negative' END AS report,
+         CAST(length(review) AS INTEGER) AS review_length, count(*) AS review_count
+  FROM reviews WHERE voted_up IN (0, 1) GROUP BY 1, 2),
+b AS ({PLAYTIME_REPORT_SQL})
+SELECT report, review_length, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS INTEGER) AS appid,
+       CAST(NULL AS VARCHAR) AS game, CAST(NULL AS DOUBLE) AS avg_playtime_hours, review_count FROM h
+UNION ALL
+SELECT board, NULL, rank, appid, game, avg_playtime_hours, review_count FROM b
+"""
