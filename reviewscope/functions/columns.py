@@ -48,10 +48,11 @@ def is_clean(
     """The shared validity rule of the playtime and per-game jobs.
 
     Playtime at review known and non-negative, flag known and below 2 (so -1 passes),
-    game id known. NULL fails every comparison; the result is never NULL.
+    game id known. Each comparison is guarded by its NULL check, so the result is
+    never NULL; it is a plain conjunction, so as a filter every part reaches the scan.
     """
     p, v, a = _col(playtime), _col(voted_up), _col(appid)
-    return F.coalesce(p.isNotNull() & (p >= 0) & v.isNotNull() & (v < 2) & a.isNotNull(), F.lit(False))
+    return p.isNotNull() & (p >= 0) & v.isNotNull() & (v < 2) & a.isNotNull()
 
 
 def rejection_reason(

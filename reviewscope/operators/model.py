@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import text_length
+from reviewscope.session import materialize
 
 
 def length_sentiment_data(reviews: DataFrame) -> DataFrame:
@@ -62,26 +62,23 @@ def fit_length_sentiment(reviews: DataFrame, max_iter: int = 100, tol: float = 1
     Newton-Raphson on the per-length histogram: each step is one small Spark
     aggregation that returns five sums. Returns (intercept, slope, n_rows, log_loss).
     """
-    hist = length_sentiment_data(reviews).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        a = b = 0.0
-        for _ in range(max_iter):
-            t = _newton_terms(hist, a, b)
-            if t is None or t["haa"] is None:
-                return None, None, 0, None
-            det = t["haa"] * t["hbb"] - t["hab"] * t["hab"]
-            if det <= 0 or not math.isfinite(det):
-                break
-            da = (t["hbb"] * t["ga"] - t["hab"] * t["gb"]) / det
-            db = (t["haa"] * t["gb"] - t["hab"] * t["ga"]) / det
-            a, b = a + da, b + db
-            if max(abs(da), abs(db)) < tol * (1.0 + max(abs(a), abs(b))):
-                break
-        ll = _log_loss(hist, a, b)
-        n = int(ll["n"] or 0)
-        return a, b, n, (ll["nll"] / n if n else None)
-    finally:
-        hist.unpersist()
+    hist = materialize(length_sentiment_data(reviews))
+    a = b = 0.0
+    for _ in range(max_iter):
+        t = _newton_terms(hist, a, b)
+        if t is None or t["haa"] is None:
+            return None, None, 0, None
+        det = t["haa"] * t["hbb"] - t["hab"] * t["hab"]
+        if det <= 0 or not math.isfinite(det):
+            break
+        da = (t["hbb"] * t["ga"] - t["hab"] * t["gb"]) / det
+        db = (t["haa"] * t["gb"] - t["hab"] * t["ga"]) / det
+        a, b = a + da, b + db
+        if max(abs(da), abs(db)) < tol * (1.0 + max(abs(a), abs(b))):
+            break
+    ll = _log_loss(hist, a, b)
+    n = int(ll["n"] or 0)
+    return a, b, n, (ll["nll"] / n if n else None)
 
 
 def length_sentiment_logit(reviews: DataFrame) -> DataFrame:

@@ -1,28 +1,29 @@
 """The playtime report, the length report and the combined (benchmarked) report.
 
-Each job scans its input once: the aggregation is computed a single time and kept
-(it is small - one row per game or per length), then every output is derived from
-it. Without that, each ``show``/``write`` action would rescan the source.
+Each job scans its input once: the aggregation is computed a single time and
+checkpointed to the shared folder (it is small - one row per game or per length),
+then every output is derived from it. Without that, each ``show``/``write`` action
+would rescan the source.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import is_clean, minutes_to_hours, sentiment_label, text_length
 from reviewscope.operators.games import leaderboards, playtime_by_game
 from reviewscope.operators.lengths import length_report_counts
+from reviewscope.session import materialize
 from reviewscope.sources.csv import sink_csv_overwrite
 
 
 def playtime_report(reviews: DataFrame, k: int = 30, min_reviews: int = 1000) -> DataFrame:
     """Both leaderboards (board, rank, appid, game, avg_playtime_hours, review_count).
 
-    The per-game summary is planned once; the two top-k boards read it.
+    The per-game summary is computed once and checkpointed; the two top-k boards read it.
     """
-    summary = playtime_by_game(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = materialize(playtime_by_game(reviews))
     return leaderboards(summary, k, min_reviews)
 
 
@@ -50,7 +51,7 @@ def length_report(reviews: DataFrame, out_dir: str | None = None) -> DataFrame:
     """
     counts = length_report_counts(reviews)
     if out_dir is not None:
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = materialize(counts)
         write_length_histograms(counts, out_dir)
     return counts
 
@@ -97,7 +98,7 @@ def combined_report(
     with columns (report, review_length, rank, appid, game, avg_playtime_hours,
     review_count); writes the two histogram folders when ``out_dir`` is given.
     """
-    agg = combined_aggregate(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    agg = materialize(combined_aggregate(reviews))
     # grouping_id: bit set for each key column NOT in the set, in argument order
     # (sentiment, review_length, appid, game): the length set is 0b0011, the game set 0b1100.
     hist = agg.filter((F.col("_gid") == 3) & F.col("sentiment").isNotNull()).select(

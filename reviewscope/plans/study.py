@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.operators.cohorts import histogram_statistics, study_cohort
+from reviewscope.session import materialize
 from reviewscope.sources.csv import sink_csv_per_game
 
 
@@ -39,9 +39,7 @@ def game_length_study(
     (``<out>/histograms/appid=<id>/``), ordered by length, and the statistics as a
     headed CSV folder (``<out>/statistics``), replacing earlier output.
     """
-    counts = cohort_length_counts(study_cohort(reviews, appids, language, lo, hi)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    counts = materialize(cohort_length_counts(study_cohort(reviews, appids, language, lo, hi)))
     hist = counts.filter((F.col("negative_reviews") + F.col("positive_reviews")) > 0).select(
         "appid", "review_length", "negative_reviews", "positive_reviews"
     )
