@@ -25,8 +25,6 @@ from reviewscope.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewscope.sources.exports import classify_records
 
 BATCH_ID = "batch_id"
-# Late rows are kept for days up to this far behind the newest creation time seen.
-LATE_ROW_HORIZON = "400 days"
 
 RECORD_SCHEMA = T.StructType(
     [
@@ -75,18 +73,22 @@ def language_counts(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("language").agg(F.count(F.lit(1)).alias("review_count"))
 
 
-def daily_counts(reviews: DataFrame, horizon: str = LATE_ROW_HORIZON) -> DataFrame:
-    """Rows and positive rows per (UTC creation day, appid).
+def daily_counts(reviews: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Rows and positive rows per (UTC creation day, appid), known appids only.
 
-    A watermark on the creation time keeps a day's state while it is within
-    ``horizon`` of the newest creation time seen, so late rows still count in their
-    own day and older state is released.
+    With ``horizon`` (for example ``"400 days"``) a watermark on the creation time
+    lets a stateful stream release a day's state once the newest creation time seen
+    is more than ``horizon`` past it; rows arriving later than that are dropped by
+    Spark. The streaming job below uses no horizon: it sums per-batch partial counts
+    instead, so a row counts in its own day however late it arrives.
     """
+    rows = reviews.filter(F.col("appid").isNotNull()).withColumn(
+        "created_at", F.timestamp_seconds(F.col("timestamp_created"))
+    )
+    if horizon is not None:
+        rows = rows.withWatermark("created_at", horizon)
     return (
-        reviews.filter(F.col("appid").isNotNull())
-        .withColumn("created_at", F.timestamp_seconds(F.col("timestamp_created")))
-        .withWatermark("created_at", horizon)
-        .groupBy(F.window("created_at", "1 day").alias("w"), "appid")
+        rows.groupBy(F.window("created_at", "1 day").alias("w"), "appid")
         .agg(
             F.count(F.lit(1)).alias("review_count"),
             F.count_if(F.col("voted_up") == 1).alias("positive_reviews"),
@@ -177,11 +179,16 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
+# name -> (aggregation, key columns, output schema, how the output is kept):
+# "state" runs the aggregation as a stateful stream (update mode, state in the
+# checkpoint) and keeps the newest value per key; "delta" aggregates each micro-batch
+# on its own and sums the per-batch partial counts on read, which stays exact for
+# rows arriving arbitrarily late without holding unbounded state.
 STREAM_AGGREGATES = {
-    "counts_by_game": (counts_by_game, ["appid"], GAME_COUNTS_SCHEMA),
-    "length_histogram": (length_histogram_counts, ["sentiment", "review_length"], LENGTH_COUNTS_SCHEMA),
-    "language_counts": (language_counts, ["language"], LANGUAGE_COUNTS_SCHEMA),
-    "daily_counts": (daily_counts, ["day", "appid"], DAILY_SCHEMA),
+    "counts_by_game": (counts_by_game, ["appid"], GAME_COUNTS_SCHEMA, "state"),
+    "length_histogram": (length_histogram_counts, ["sentiment", "review_length"], LENGTH_COUNTS_SCHEMA, "state"),
+    "language_counts": (language_counts, ["language"], LANGUAGE_COUNTS_SCHEMA, "state"),
+    "daily_counts": (daily_counts, ["day", "appid"], DAILY_SCHEMA, "delta"),
 }
 
 
@@ -199,14 +206,34 @@ def start_aggregate_stream(
     With ``available_now`` the query drains what has landed and stops by itself;
     otherwise it keeps running and picks up new files as they land.
     """
-    build, _, _ = STREAM_AGGREGATES[name]
-    stream = build(read_landing(spark, landing_dir, files_per_batch=files_per_batch))
-    return run_stream(stream, out_dir, checkpoint_dir, available_now=available_now, processing_time="0 seconds")
+    build, _, _, mode = STREAM_AGGREGATES[name]
+    source = read_landing(spark, landing_dir, files_per_batch=files_per_batch)
+    if mode == "delta":
+        return run_stream(
+            source, out_dir, checkpoint_dir, output_mode="append", transform=build,
+            available_now=available_now, processing_time="0 seconds",
+        )
+    return run_stream(build(source), out_dir, checkpoint_dir, available_now=available_now, processing_time="0 seconds")
+
+
+def read_summed(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Current output of a delta stream: per key, the sum of every micro-batch's partial counts."""
+    base = f"{out_dir.rstrip('/')}/changes"
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    return (
+        spark.read.parquet(base)
+        .groupBy(*keys)
+        .agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in values])
+        .select(*schema.fieldNames())
+    )
 
 
 def read_aggregate(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
-    _, keys, schema = STREAM_AGGREGATES[name]
-    return read_latest(spark, out_dir, keys, schema)
+    _, keys, schema, mode = STREAM_AGGREGATES[name]
+    reader = read_summed if mode == "delta" else read_latest
+    return reader(spark, out_dir, keys, schema)
 
 
 def start_latest_reviews_stream(

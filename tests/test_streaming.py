@@ -47,7 +47,7 @@ def test_aggregate_stream_with_restart(spark, scratch, sample, name):
     _stop_after_first(jobs.start_aggregate_stream(spark, name, f"{landing}/*", out, ckpt, available_now=False))
     jobs.start_aggregate_stream(spark, name, f"{landing}/*", out, ckpt).awaitTermination()
     got = jobs.read_aggregate(spark, name, out)
-    build, _, _ = jobs.STREAM_AGGREGATES[name]
+    build = jobs.STREAM_AGGREGATES[name][0]
     expect = build(sample)
     assert _rows(got) == _rows(expect)
     if name == "language_counts":
@@ -57,7 +57,7 @@ def test_aggregate_stream_with_restart(spark, scratch, sample, name):
 def test_late_rows_count_in_their_day(spark, scratch):
     base = 1600000000
     early = reviews_df(spark, [{"timestamp_created": base + i * DAY, "recommendationid": i} for i in range(5)])
-    late = reviews_df(spark, [{"timestamp_created": base - 390 * DAY, "recommendationid": 100}])
+    late = reviews_df(spark, [{"timestamp_created": base - 900 * DAY, "recommendationid": 100}])
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     early.coalesce(1).write.parquet(f"{landing}/000")
     jobs.start_aggregate_stream(spark, "daily_counts", f"{landing}/*", out, ckpt).awaitTermination()
