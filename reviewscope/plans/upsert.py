@@ -1,9 +1,9 @@
 """Keeping a review table current from batches of scraped review versions.
 
-Merge-on-read: every batch is reduced to its latest version per review and
-written as its own partition of a change log (``log/batch=<key>``); the table is
-the latest version per review over the log, and :func:`compact` writes that as a
-snapshot. Applying a batch costs a pass over that batch only, instead of a rewrite
+Merge-on-read: every batch is written as its own partition of a change log
+(``log/batch=<key>``); the table is the latest version per review over the log
+(the newest ``timestamp_updated`` wins, so an older or equal version changes
+nothing), and :func:`compact` writes that as a snapshot. Applying a batch costs a pass over that batch only, instead of a rewrite
 of the whole table per batch. Re-applying a batch overwrites its own partition
 with the same rows, and a rerun resumes at the first batch without a committed
 partition, so a stop at any point loses or repeats nothing.
@@ -58,10 +58,13 @@ def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
 
 
 def apply_batch(batch: DataFrame, table_dir: str, key: str) -> None:
-    """Merge one batch: keep its latest version per review, write it as the batch's partition."""
-    latest_versions(batch.select(*REVIEW_COLUMNS)).write.mode("overwrite").parquet(
-        f"{table_dir.rstrip('/')}/log/{BATCH}={key}"
-    )
+    """Merge one batch: write its rows as the batch's own log partition.
+
+    A narrow copy (no shuffle): versions, repeats within the batch included, are
+    resolved when the table is read, where the newest ``timestamp_updated`` per review
+    wins. Writing the same batch again replaces the partition with the same rows.
+    """
+    batch.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/log/{BATCH}={key}")
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     if not done:
         return spark.createDataFrame([], REVIEW_SCHEMA)
     paths = [f"{base}/log/{BATCH}={k}" for k in done]
-    return latest_versions(spark.read.parquet(*paths).select(*REVIEW_COLUMNS))
+    return latest_versions(spark.read.schema(REVIEW_SCHEMA).parquet(*paths))
 
 
 def compact(spark: SparkSession, table_dir: str) -> str:
@@ -81,21 +84,42 @@ def compact(spark: SparkSession, table_dir: str) -> str:
     return path
 
 
-def upsert_reviews(reviews: DataFrame, table_dir: str, max_batches: int | None = None) -> list[str]:
+def stage_batches(reviews: DataFrame, staging_dir: str) -> list[str]:
+    """Split ``reviews`` into its monthly batches in one pass (``batch=<yyyy-MM>`` folders).
+
+    Returns the batch keys in order. Each later merge reads only its own folder, so
+    replaying N months costs one scan of the source, not N.
+    """
+    spark = reviews.sparkSession
+    if not path_exists(spark, f"{staging_dir.rstrip('/')}/_SUCCESS"):
+        month_batches(reviews).write.mode("overwrite").partitionBy(BATCH).parquet(staging_dir)
+    return staged_keys(spark, staging_dir)
+
+
+def staged_keys(spark: SparkSession, staging_dir: str) -> list[str]:
+    return sorted(n.split("=", 1)[1] for n in list_children(spark, staging_dir) if n.startswith(f"{BATCH}="))
+
+
+def upsert_reviews(
+    reviews: DataFrame, table_dir: str, staging_dir: str | None = None, max_batches: int | None = None
+) -> list[str]:
     """Apply the monthly batches of ``reviews`` oldest first, skipping committed ones.
 
+    The batches are staged once under ``staging_dir`` (default ``<table_dir>/incoming``).
     ``max_batches`` stops after that many new batches (a planned stop). Returns the
     keys applied by this call. The target is created by the first batch.
     """
     spark = reviews.sparkSession
-    batched = month_batches(reviews)
+    staging = staging_dir or f"{table_dir.rstrip('/')}/incoming"
+    keys = stage_batches(reviews, staging)
     done = applied_batches(spark, table_dir)
     applied = []
-    for key in batch_keys(batched):
+    for key in keys:
         if key in done:
             continue
         if max_batches is not None and len(applied) >= max_batches:
             break
-        apply_batch(month_slice(reviews, key), table_dir, key)
+        batch = spark.read.schema(REVIEW_SCHEMA).parquet(f"{staging.rstrip('/')}/{BATCH}={key}")
+        apply_batch(batch, table_dir, key)
         applied.append(key)
     return applied

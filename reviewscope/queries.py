@@ -257,7 +257,7 @@ def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the monthly batches in two sittings (a stop half-way, then a resume), compact, return the table."""
     target = work_path(spark, "review_upsert", unique=True)
     r = _reviews(spark, tables_dir)
-    n = len(upsert.batch_keys(upsert.month_batches(r)))
+    n = len(upsert.stage_batches(r, f"{target}/incoming"))
     upsert.upsert_reviews(r, target, max_batches=n // 2)
     upsert.upsert_reviews(r, target)
     return spark.read.parquet(upsert.compact(spark, target))

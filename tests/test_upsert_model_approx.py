@@ -34,6 +34,8 @@ def test_upsert_resume_and_reapply(spark, scratch):
     before = _rows(upsert.current_table(spark, target))
     upsert.apply_batch(upsert.month_slice(df, first[0]), target, first[0])  # re-apply an old batch
     assert _rows(upsert.current_table(spark, target)) == before
+    upsert.apply_batch(spark.read.parquet(f"{target}/incoming/batch={rest[-1]}"), target, rest[-1])
+    assert _rows(upsert.current_table(spark, target)) == before
     snap = spark.read.parquet(upsert.compact(spark, target))
     assert _rows(snap) == _rows(versions.latest_review_versions(df))
     assert upsert.upsert_reviews(df, target) == []
