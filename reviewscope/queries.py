@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope import tables
-from reviewscope.operators import cleaning, cohorts, games, lengths, model, profile, versions
+from reviewscope.operators import cleaning, cohorts, games, lengths, model, profile, rows, trends, versions
 from reviewscope.plans import ingest, reports, study, upsert
 from reviewscope.session import work_path
 from reviewscope.sources import csv as csvio
@@ -140,7 +140,7 @@ def run_sentiment_share_by_language(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 5 reviews by (recommendationid, timestamp_updated); a top-k, not a scan cap."""
-    return _reviews(spark, tables_dir).orderBy("recommendationid", "timestamp_updated").limit(5)
+    return rows.limit_rows(_reviews(spark, tables_dir), 5, ["recommendationid", "timestamp_updated"])
 
 
 # -- lengths --
@@ -269,6 +269,25 @@ def run_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csvio.read_csv_lossless(spark, out)
 
 
+# -- trends --
+
+
+def run_weekly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.weekly_sentiment_trend(_reviews(spark, tables_dir))
+
+
+def run_language_share_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.language_share_by_game(_reviews(spark, tables_dir))
+
+
+def run_playtime_quartiles_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.playtime_quartiles_by_game(_reviews(spark, tables_dir))
+
+
+def run_changed_verdicts_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.changed_verdicts_by_game(_reviews(spark, tables_dir))
+
+
 # -- exports --
 
 

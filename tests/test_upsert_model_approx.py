@@ -103,3 +103,17 @@ def test_approx_quartiles_rank_bound(spark, data_root):
             q = row[col]
             assert q in set(v)
             assert np.sum(v < q) / n <= p + 0.01 and np.sum(v <= q) / n >= p - 0.01
+
+
+def test_playtime_quartiles_rank_bound(spark, data_root):
+    from reviewscope.operators import cleaning, trends
+
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "reviews.parquet"))
+    vals = cleaning.clean_reviews(df).select("appid", "author_playtime_at_review").toPandas()
+    got = trends.playtime_quartiles_by_game(df).toPandas().set_index("appid")
+    for appid, grp in vals.groupby("appid"):
+        v = np.sort(grp.author_playtime_at_review.to_numpy())
+        n = len(v)
+        for p, col in ((0.25, "p25_minutes"), (0.5, "p50_minutes"), (0.75, "p75_minutes")):
+            q = got.loc[appid][col]
+            assert np.sum(v < q) / n <= p + 0.01 and np.sum(v <= q) / n >= p - 0.01
