@@ -29,8 +29,8 @@ SELECT appid, language, review_count, review_count / sum(review_count) OVER (PAR
 # Reviews seen in more than one version whose flag differs between the first and latest version.
 CHANGED_VERDICTS_BY_GAME_SQL = """
 WITH v AS (
-  SELECT recommendationid, arg_min(voted_up, timestamp_updated) AS first_vote,
-         arg_max(voted_up, timestamp_updated) AS last_vote, arg_max(appid, timestamp_updated) AS appid,
+  SELECT recommendationid, arg_min_null(voted_up, timestamp_updated) AS first_vote,
+         arg_max_null(voted_up, timestamp_updated) AS last_vote, arg_max_null(appid, timestamp_updated) AS appid,
          count(DISTINCT timestamp_updated) AS versions
   FROM reviews GROUP BY recommendationid)
 SELECT appid, count(*) AS revised_reviews,
