@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import is_clean, text_length
+from reviewscope.operators.joins import join_dimension
 from reviewscope.operators.lengths import length_statistics, quartile
 
 _CLEAN = (
@@ -279,13 +280,12 @@ def attach_titles(df: DataFrame, titles: DataFrame) -> DataFrame:
     """Left-join the catalogue title on ``appid``; every input row is kept once.
 
     The catalogue is reduced to one title per id first (ids are unique there, so this
-    only guards the join), then joined; adaptive execution broadcasts it when its
-    measured size is under the broadcast threshold and falls back to a shuffle join
-    otherwise.
+    only guards the join); it is broadcast only after its row count is checked
+    against a bound, and joined with a shuffle join otherwise.
     """
     t = titles.select(F.col("appid").cast("int").alias("_tid"), F.col("game").alias("_title"))
     t = t.groupBy("_tid").agg(F.max("_title").alias("game"))
-    return df.join(t, df["appid"] == t["_tid"], "left").drop("_tid")
+    return join_dimension(df, t, df["appid"] == t["_tid"], "left").drop("_tid")
 
 
 def length_sentiment_series(wide: DataFrame, titles: DataFrame) -> DataFrame:

@@ -1,0 +1,28 @@
+"""Joins against small dimension tables with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension table (rows) that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check itself stays cheap whatever the
+    table's size.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Join ``fact`` with a dimension table, broadcasting it only when its row count is
+    proven to be at most ``max_rows``; otherwise a shuffle join (with adaptive skew
+    handling) is planned."""
+    side = F.broadcast(dim) if is_small(dim, max_rows) else dim
+    return fact.join(side, on, how)
