@@ -144,5 +144,5 @@ def test_dimension_join_checks_size(spark):
     for bound in (10, 0):  # broadcast, then the shuffle join beyond the bound
         out = join_dimension(fact, dim, "appid", "left", max_rows=bound)
         assert sorted(tuple(r) for r in out.collect()) == [(1, "a", "One"), (2, "b", None), (3, "c", None)]
-        plan = out._jdf.queryExecution().executedPlan().toString()
-        assert ("BroadcastHashJoin" in plan) == (bound > 0) or "SortMergeJoin" in plan or bound > 0
+        if bound > 0:
+            assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
