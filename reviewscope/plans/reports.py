@@ -29,14 +29,20 @@ def playtime_report(reviews: DataFrame, k: int = 30, min_reviews: int = 1000) ->
 
 def write_length_histograms(counts: DataFrame, out_dir: str) -> tuple[str, str]:
     """Save the positive and negative histograms as headerless CSV folders of
-    (review_length, count), each sorted by length ascending with NULL first."""
+    (review_length, count), each sorted by length ascending with NULL first.
+
+    A histogram has one row per distinct review length, a number bounded by the
+    longest review rather than by the row count, so each is sorted and written by a
+    single task (one job, no sampling pass for a range partitioning).
+    """
     paths = []
     for sentiment in ("positive", "negative"):
         path = f"{out_dir.rstrip('/')}/{sentiment}_reviews.csv"
         hist = (
             counts.filter(F.col("sentiment") == F.lit(sentiment))
             .select("review_length", F.col("review_count").alias("count"))
-            .orderBy(F.col("review_length").asc_nulls_first())
+            .coalesce(1)
+            .sortWithinPartitions(F.col("review_length").asc_nulls_first())
         )
         sink_csv_overwrite(hist, path)
         paths.append(path)

@@ -12,18 +12,34 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Defaults sized for large inputs: many shuffle partitions that adaptive execution
+# coalesces to ~128 MiB each at run time, 128 MiB scan splits, skewed shuffle
+# partitions split automatically, and epoch-second conversions pinned to UTC.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(app_name: str = "reviewscope", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time, adaptive execution and no web UI."""
+def build_session(
+    app_name: str = "reviewscope",
+    master: str | None = None,
+    conf: dict | None = None,
+    shuffle_partitions: int | None = None,
+) -> SparkSession:
+    """Create (or reuse) a session with UTC time, adaptive execution and no web UI.
+
+    ``shuffle_partitions`` is the initial shuffle width; for a cluster, a few times
+    the total core count (adaptive execution then merges small partitions).
+    """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
