@@ -166,3 +166,50 @@ def test_file_inventory(spark):
     df = spark.createDataFrame(pd.DataFrame(recs, columns=["file_name", "line_no", "line"]))
     got = {r["file_name"]: tuple(r)[1:] for r in exports.export_file_inventory(df).collect()}
     assert got == {"a.csv": (2 + 4 + 3, 4, 3), "b.csv": (1, 1, 1)}
+
+
+def _profile_brute_force(records):
+    from collections import Counter, defaultdict
+
+    def num(t):
+        return int(t) if t and INT_RE.fullmatch(t) else 0
+
+    groups = defaultdict(lambda: [0, set(), 0, 0])
+    for _, _, line in records:
+        rec, fields, _ = split_fields(line)
+        if rec == "" or fields[0] == "recommendationid":
+            continue
+        f = fields + [""] * (24 - len(fields))
+        lang = f[10] or None
+        for key in ((lang, False), (None, True)):
+            g = groups[key]
+            g[0] += 1
+            if f[3]:
+                g[1].add(f[3])
+            g[2] += num(f[6])
+            g[3] += num(f[7])
+    votes = Counter()
+    for _, _, line in records:
+        rec, fields, _ = split_fields(line)
+        if rec == "" or fields[0] == "recommendationid":
+            continue
+        votes[(fields[14] if len(fields) > 14 else "") or None] += 1
+    return {k: (g[0], len(g[1]), g[2], g[3]) for k, g in groups.items()}, votes
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_and_profile_on_tables(spark, data_root, folder):
+    path = os.path.join(data_root, folder, "export_lines.parquet")
+    if not os.path.exists(path):
+        pytest.skip("no export records")
+    pdf = pd.read_parquet(path)
+    records = list(zip(pdf.file_name, pdf.line_no, pdf.line))
+    expect, votes = _profile_brute_force(records)
+    df = spark.read.parquet(path)
+    got = {
+        (r.language, r.is_total): (r.review_count, r.unique_authors, r.total_minutes, r.recent_minutes)
+        for r in exports.export_profile(df).collect()
+    }
+    assert got == expect
+    top = sorted(votes.items(), key=lambda kv: (-kv[1], (kv[0] is not None, kv[0] or "")))[:25]
+    assert [(r.voted_up, r.review_count) for r in exports.audit_vote_values(df).collect()] == top
