@@ -31,7 +31,7 @@ def coerce_numeric(text) -> Column:
     (blank, ``12abc``, ``10.0``, `` 7``, digits outside ASCII, out of range) counts as 0.
     """
     c = _col(text).cast("string")
-    return F.when(c.rlike(r"^-?[0-9]+$"), F.coalesce(c.try_cast("long"), F.lit(0))).otherwise(
+    return F.when(c.rlike(r"\A-?[0-9]+\z"), F.coalesce(c.try_cast("long"), F.lit(0))).otherwise(
         F.lit(0).cast("long")
     )
 

@@ -26,8 +26,9 @@ FIELD_TOKEN = r"(?s),(" + _QUOTED_BODY + r'"[^,]*+|' + _QUOTED_BODY + r"\z|[^,]*
 # A quoted token that closes properly: its closing quote is its last character.
 CLOSED_QUOTED = r"(?s)^" + _QUOTED_BODY + r'"\z'
 
-INT_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?$"
+# Whole-field patterns (\A and \z, so a trailing line feed never slips through).
+INT_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
 
 BOM = "﻿"
 

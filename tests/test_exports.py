@@ -120,6 +120,7 @@ HAND_RECORDS = [
     ("f.csv", 10, "recommendationid,appid"),
     ("f.csv", 11, "7,99999999999,t,5,1,1,100,0,30,0,english, 7,1,1,-1,0,0,.5,0,1,0,0,0,"),
     ("f.csv", 12, '8,10,"ab""",5'),
+    ("f.csv", 13, '9,"10\n",x,"5",1,1,"100\n",0,30,0,english,ok,1,1,1,0,0,"0.5\n",0,1,0,0,0,'),
 ]
 
 
@@ -153,10 +154,10 @@ def test_export_tables(spark, data_root, folder):
 def test_audit_and_profile(spark):
     df = spark.createDataFrame(pd.DataFrame(HAND_RECORDS, columns=["file_name", "line_no", "line"]))
     votes = {r["voted_up"]: r["review_count"] for r in exports.audit_vote_values(df).collect()}
-    assert votes["1"] == 5 and votes["-1"] == 1 and None in votes
+    assert votes["1"] == 6 and votes["-1"] == 1 and None in votes
     prof = {(r["language"], r["is_total"]): r for r in exports.export_profile(df).collect()}
     total = prof[(None, True)]
-    assert total["review_count"] == 8
+    assert total["review_count"] == 9
     assert total["review_count"] == sum(r["review_count"] for k, r in prof.items() if not k[1])
     assert total["total_minutes"] == sum(r["total_minutes"] for k, r in prof.items() if not k[1])
 
