@@ -26,6 +26,8 @@ FIELD_TOKEN = r"(?s),(" + _QUOTED_BODY + r'"[^,]*+|' + _QUOTED_BODY + r"\z|[^,]*
 # A quoted token that closes properly: its closing quote is its last character.
 CLOSED_QUOTED = r"(?s)^" + _QUOTED_BODY + r'"\z'
 
+HEADER_START = r'\A(?:recommendationid|"recommendationid")(?:,|\z)'
+
 # Whole-field patterns (\A and \z, so a trailing line feed never slips through).
 INT_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\z"
@@ -62,14 +64,26 @@ class RecordFields:
         return F.try_element_at(self.values, F.lit(position))
 
 
-def split_record(line="line") -> RecordFields:
-    """Describe the fields of a raw export record held in column ``line``."""
+def record_tokens(rec: Column) -> Column:
+    """Raw field tokens of a stripped record (quotes still on)."""
+    return F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_TOKEN), 1)
+
+
+def split_record(line="line", tokens: Column | None = None) -> RecordFields:
+    """Describe the fields of a raw export record held in column ``line``.
+
+    ``tokens`` may name a column already holding :func:`record_tokens` of the
+    record, so that callers can split each record once and derive the rest from it.
+    """
     rec = strip_record(line)
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), rec), F.lit(FIELD_TOKEN), 1)
+    if tokens is None:
+        tokens = record_tokens(rec)
     values = F.transform(tokens, _unquote)
     bad_quote = F.exists(tokens, lambda t: t.startswith('"') & ~t.rlike(CLOSED_QUOTED))
     is_blank = rec == F.lit("")
-    is_header = F.coalesce(F.try_element_at(values, F.lit(1)) == F.lit("recommendationid"), F.lit(False))
+    # The first field is exactly "recommendationid", quoted or not; tested on the text
+    # itself so that dropping headers needs no split.
+    is_header = F.coalesce(rec.rlike(HEADER_START), F.lit(False))
     return RecordFields(rec, tokens, values, F.size(tokens), bad_quote, is_blank, is_header)
 
 

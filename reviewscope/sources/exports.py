@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import coerce_numeric
-from reviewscope.functions.records import field_is_valid, split_record, typed_field
+from reviewscope.functions.records import field_is_valid, record_tokens, split_record, strip_record, typed_field
 from reviewscope.schema import REVIEW_FIELDS
 
 N_FIELDS = len(REVIEW_FIELDS)
@@ -30,10 +30,15 @@ FROM export_lines GROUP BY file_name
 
 def parse_records(records: DataFrame, line: str = "line") -> DataFrame:
     """Add the split of each record: ``_values`` (unquoted fields), ``_n_fields``,
-    ``_bad_quote``, ``_blank`` and ``_header``."""
-    rf = split_record(line)
-    return records.select(
-        "*",
+    ``_bad_quote``, ``_blank`` and ``_header``.
+
+    The record is tokenized once into a column; the values, field count and quote
+    check all read that column.
+    """
+    tokenized = records.select("*", record_tokens(strip_record(line)).alias("_tokens"))
+    rf = split_record(line, F.col("_tokens"))
+    return tokenized.select(
+        *records.columns,
         rf.values.alias("_values"),
         rf.n_fields.alias("_n_fields"),
         rf.bad_quote.alias("_bad_quote"),
@@ -56,17 +61,21 @@ def typed_columns() -> list[Column]:
     return [typed_field(_field(i + 1), t.simpleString()).alias(n) for i, (n, t) in enumerate(REVIEW_FIELDS)]
 
 
+def _reason(numbers_ok: Column) -> Column:
+    return (
+        F.when(F.col("_bad_quote"), F.lit("unbalanced_quote"))
+        .when(F.col("_n_fields") != F.lit(N_FIELDS), F.lit("field_count"))
+        .when(~numbers_ok, F.lit("bad_number"))
+    )
+
+
 def reject_reason() -> Column:
     """First failing check of a parsed record, or NULL when it is valid."""
     numbers_ok = F.lit(True)
     for i, (_, t) in enumerate(REVIEW_FIELDS):
         if t.simpleString() != "string":
             numbers_ok = numbers_ok & field_is_valid(_field(i + 1), t.simpleString())
-    return (
-        F.when(F.col("_bad_quote"), F.lit("unbalanced_quote"))
-        .when(F.col("_n_fields") != F.lit(N_FIELDS), F.lit("field_count"))
-        .when(~numbers_ok, F.lit("bad_number"))
-    )
+    return _reason(numbers_ok)
 
 
 def scan_records_typed(records: DataFrame, keep_position: bool = False) -> DataFrame:
@@ -80,9 +89,25 @@ def scan_records_typed(records: DataFrame, keep_position: bool = False) -> DataF
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Data records with their typed columns and ``reason`` (NULL for valid records)."""
-    return data_records(records).select(
-        *typed_columns(), "file_name", "line_no", F.col("line"), reject_reason().alias("reason")
+    """Data records with their typed columns and ``reason`` (NULL for valid records).
+
+    Each field is converted once; a numeric field is bad when its text is non-empty
+    and the conversion gave NULL, so the validity check reuses the conversion.
+    """
+    texts = data_records(records).select(
+        "file_name", "line_no", "line", "_bad_quote", "_n_fields",
+        *[_field(i + 1).alias(f"_text{i}") for i in range(N_FIELDS)],
+    )
+    typed = texts.select(
+        "*", *[typed_field(F.col(f"_text{i}"), t.simpleString()).alias(n) for i, (n, t) in enumerate(REVIEW_FIELDS)]
+    )
+    numbers_ok = F.lit(True)
+    for i, (n, t) in enumerate(REVIEW_FIELDS):
+        if t.simpleString() != "string":
+            text = F.col(f"_text{i}")
+            numbers_ok = numbers_ok & (text.isNull() | (text == F.lit("")) | F.col(n).isNotNull())
+    return typed.select(
+        *[n for n, _ in REVIEW_FIELDS], "file_name", "line_no", "line", _reason(numbers_ok).alias("reason")
     )
 
 
