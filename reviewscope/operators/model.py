@@ -63,7 +63,12 @@ def fit_length_sentiment(reviews: DataFrame, max_iter: int = 100, tol: float = 1
     aggregation that returns five sums. Returns (intercept, slope, n_rows, log_loss).
     """
     hist = materialize(length_sentiment_data(reviews))
-    a = b = 0.0
+    # Start from the intercept-only fit (log-odds of the positive share).
+    tot = hist.agg(F.sum("n1").alias("n1"), F.sum("n0").alias("n0")).first()
+    if not tot or not tot["n1"] or not tot["n0"]:
+        a = b = 0.0
+    else:
+        a, b = math.log(tot["n1"] / tot["n0"]), 0.0
     for _ in range(max_iter):
         t = _newton_terms(hist, a, b)
         if t is None or t["haa"] is None:

@@ -85,3 +85,25 @@ def test_export_stream_equals_batch_ingest(spark, scratch, data_root):
     streamed = jobs.read_stream_ingested(spark, out)
     batch = ingest.export_ingest(records, f"{scratch}/batch")
     assert _rows(streamed) == _rows(batch)
+
+
+def test_replayed_batch_overwrites_its_partial_output(spark, scratch, sample):
+    # A failed attempt may leave rows in a micro-batch's folder before its commit; the
+    # replay of that batch id must replace them, not add to them.
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(sample, landing, 3)
+    junk = jobs.daily_counts(sample).limit(3)
+    junk.write.parquet(f"{out}/changes/batch_id=1")
+    jobs.start_aggregate_stream(spark, "daily_counts", f"{landing}/*", out, ckpt).awaitTermination()
+    assert _rows(jobs.read_aggregate(spark, "daily_counts", out)) == _rows(jobs.daily_counts(sample))
+
+
+def test_daily_counts_any_arrival_order(spark, scratch, sample):
+    # Newest rows first, oldest last: every row still counts in its own day.
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    bounds = [r[0] for r in sample.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY timestamp_created)").collect()]
+    sample.filter(sample.timestamp_created >= bounds[0]).coalesce(1).write.parquet(f"{landing}/000")
+    time.sleep(0.01)
+    sample.filter(sample.timestamp_created < bounds[0]).coalesce(1).write.parquet(f"{landing}/001")
+    jobs.start_aggregate_stream(spark, "daily_counts", f"{landing}/*", out, ckpt).awaitTermination()
+    assert _rows(jobs.read_aggregate(spark, "daily_counts", out)) == _rows(jobs.daily_counts(sample))
