@@ -53,6 +53,9 @@ def main(argv: list[str] | None = None) -> int:
     job("latest-versions")
     args = p.parse_args(argv)
 
+    from pyspark.sql import SparkSession
+
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(f"reviewscope-{args.job}")
     t0 = time.time()
     if args.job == "combined-report":
@@ -93,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
 
         latest_review_versions(_reviews(spark, args)).write.mode("overwrite").parquet(args.output)
     print(f"{args.job} finished in {time.time() - t0:.2f} s")
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Defaults sized for large inputs: many shuffle partitions that adaptive execution
 # coalesces to ~128 MiB each at run time, 128 MiB scan splits, skewed shuffle
-# partitions split automatically, and epoch-second conversions pinned to UTC.
+# partitions split automatically, epoch-second conversions pinned to UTC, and
+# checkpoint files removed by Spark once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -88,3 +88,18 @@ def test_schema_report(spark, scratch):
     rep = csvio.schema_report(csvio.scan_csv_inferred(spark, f"{scratch}/csv")).collect()
     assert [r.column_name for r in rep][:3] == ["recommendationid", "appid", "game"]
     assert rep[0].data_type in ("int", "bigint")
+
+
+def test_command_line_jobs(spark, scratch, data_root):
+    import os
+
+    from reviewscope.plans import cli
+
+    src = os.path.join(data_root, "sf0.001", "reviews.parquet")
+    assert cli.main(["combined-report", src, f"{scratch}/combined", "--min-reviews", "20"]) == 0
+    assert sorted(os.listdir(f"{scratch}/combined")) == ["negative_reviews.csv", "positive_reviews.csv"]
+    assert cli.main(["playtime-report", src, f"{scratch}/boards", "--k", "5", "--min-reviews", "20"]) == 0
+    assert spark.read.option("header", "true").csv(f"{scratch}/boards").count() == 10
+    assert cli.main(["game-length-study", src, f"{scratch}/study", "--appids", "200060", "1834440"]) == 0
+    assert [d for d in sorted(os.listdir(f"{scratch}/study/histograms")) if d.startswith("appid=")] == ["appid=1834440", "appid=200060"]
+    assert not spark.sparkContext._jsc.sc().isStopped()
