@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from reviewscope.schema import HISTOGRAM_SCHEMA, REVIEW_SCHEMA
 
@@ -51,14 +52,26 @@ def scan_csv_quoted(spark: SparkSession, path: str, multiline: bool = False, lin
     return scan_csv_typed(spark, path, escape='"', multiline=multiline, line_sep=line_sep)
 
 
+def _no_data(exc: AnalysisException) -> bool:
+    return "UNABLE_TO_INFER_SCHEMA" in str(exc)
+
+
 def scan_csv_inferred(spark: SparkSession, path: str, multiline: bool = True, escape: str = '"') -> DataFrame:
-    """Read headed CSVs taking names from the header and types from a full pass of inference."""
-    return (
-        spark.read.options(**read_options(escape, multiline))
-        .option("inferSchema", "true")
-        .option("samplingRatio", "1.0")
-        .csv(path)
-    )
+    """Read headed CSVs taking names from the header and types from a full pass of inference.
+
+    A folder without data files reads as a table with no columns and no rows.
+    """
+    try:
+        return (
+            spark.read.options(**read_options(escape, multiline))
+            .option("inferSchema", "true")
+            .option("samplingRatio", "1.0")
+            .csv(path)
+        )
+    except AnalysisException as exc:
+        if _no_data(exc):
+            return spark.createDataFrame([], T.StructType([]))
+        raise
 
 
 def schema_report(df: DataFrame) -> DataFrame:
@@ -165,7 +178,12 @@ def scan_game_histograms(spark: SparkSession, path: str, flat: bool = False) ->
     (counts possibly written as ``10.0``); the id is then taken from the file name.
     """
     if not flat:
-        df = spark.read.option("header", "true").option("recursiveFileLookup", "false").csv(path)
+        try:
+            df = spark.read.option("header", "true").csv(path)
+        except AnalysisException as exc:
+            if _no_data(exc):  # no game had any rows
+                return empty_histogram(spark)
+            raise
         df = trim_column_names(df)
         return df.select(
             F.col("appid").cast("int").alias("appid"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import coerce_numeric
+from reviewscope.operators.profile import finish_profile
 from reviewscope.functions.records import field_is_valid, record_tokens, split_record, strip_record, typed_field
 from reviewscope.schema import REVIEW_FIELDS
 
@@ -151,25 +152,14 @@ def export_profile(records: DataFrame) -> DataFrame:
         coerce_numeric(F.coalesce(_field(8), F.lit(""))).alias("recent"),
         F.when(F.coalesce(_field(11), F.lit("")) != F.lit(""), _field(11)).alias("language"),
     )
-    return (
-        parsed.rollup("language")
-        .agg(
+    return finish_profile(
+        parsed.rollup("language").agg(
             F.grouping("language").alias("_g"),
             F.count(F.lit(1)).alias("review_count"),
             F.count_distinct("author").alias("unique_authors"),
             F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total_minutes"),
             F.coalesce(F.sum("recent"), F.lit(0)).cast("long").alias("recent_minutes"),
         )
-        .select(
-            "language",
-            (F.col("_g") == 1).alias("is_total"),
-            "review_count",
-            "unique_authors",
-            "total_minutes",
-            "recent_minutes",
-            F.try_divide(F.col("total_minutes").cast("double"), F.col("review_count")).alias("avg_total_minutes"),
-            F.try_divide(F.col("recent_minutes").cast("double"), F.col("review_count")).alias("avg_recent_minutes"),
-        )
     )
 
 
