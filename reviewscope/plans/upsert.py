@@ -92,7 +92,16 @@ def stage_batches(reviews: DataFrame, staging_dir: str) -> list[str]:
     """
     spark = reviews.sparkSession
     if not path_exists(spark, f"{staging_dir.rstrip('/')}/_SUCCESS"):
-        month_batches(reviews).write.mode("overwrite").partitionBy(BATCH).parquet(staging_dir)
+        # No shuffle: each task writes its rows month by month (one open file at a
+        # time). Scraped exports arrive roughly in time order, so a task holds few
+        # months and the file count stays close to the task count.
+        (
+            month_batches(reviews)
+            .sortWithinPartitions(BATCH)
+            .write.mode("overwrite")
+            .partitionBy(BATCH)
+            .parquet(staging_dir)
+        )
     return staged_keys(spark, staging_dir)
 
 
