@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from reviewscope.functions.columns import sentiment_label, text_length
 from reviewscope.operators.versions import latest_versions
-from reviewscope.plans.storage import path_exists
+from reviewscope.plans.storage import list_children, path_exists
 from reviewscope.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from reviewscope.sources.exports import classify_records
 
@@ -133,23 +133,86 @@ def run_stream(
     return writer.start()
 
 
+def _snapshot(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
+    """Newest committed snapshot folder of a stream output and the last batch it covers."""
+    base = f"{out_dir.rstrip('/')}/snapshot"
+    best = None
+    for name in list_children(spark, base):
+        if name.startswith("upto=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            n = int(name.split("=", 1)[1])
+            best = n if best is None or n > best else best
+    return (f"{base}/upto={best}", best) if best is not None else (None, -1)
+
+
+def _changes(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame | None:
+    """Change rows newer than the newest snapshot, plus that snapshot as one more batch."""
+    base = f"{out_dir.rstrip('/')}/changes"
+    snap, upto = _snapshot(spark, out_dir)
+    parts = []
+    if path_exists(spark, base):
+        parts.append(spark.read.parquet(base).filter(F.col(BATCH_ID) > F.lit(upto)).select(*columns, BATCH_ID))
+    if snap is not None:
+        parts.append(spark.read.parquet(snap).select(*columns, F.lit(upto).alias(BATCH_ID)))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _latest_rows(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
+    best = F.max(F.struct(F.col(BATCH_ID), *[F.col(c) for c in values])).alias("_b")
+    return changes.groupBy(*keys).agg(best).select(*keys, *[F.col("_b")[c].alias(c) for c in values]).select(*columns)
+
+
 def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Current output: for every key, its row from the newest micro-batch that emitted it.
 
-    One aggregation over the change folders (max over a struct led by the batch id),
-    so a key updated in many batches is combined map-side.
+    One aggregation over the newest snapshot and the change folders after it (max over
+    a struct led by the batch id), so a key updated in many batches is combined map-side.
     """
-    base = f"{out_dir.rstrip('/')}/changes"
-    if not path_exists(spark, base):
+    changes = _changes(spark, out_dir, schema.fieldNames())
+    if changes is None:
+        return spark.createDataFrame([], schema)
+    return _latest_rows(changes, keys, schema.fieldNames())
+
+
+def read_summed(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Current output of a delta stream: per key, the sum of every micro-batch's partial counts."""
+    changes = _changes(spark, out_dir, schema.fieldNames())
+    if changes is None:
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(base)
     values = [f.name for f in schema.fields if f.name not in keys]
-    best = F.max(F.struct(F.col(BATCH_ID), *[F.col(c) for c in values])).alias("_b")
-    return changes.groupBy(*keys).agg(best).select(*keys, *[F.col("_b")[c].alias(c) for c in values]).select(
-        *[f.name for f in schema.fields]
+    return (
+        changes.groupBy(*keys)
+        .agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in values])
+        .select(*schema.fieldNames())
     )
 
 
+def compact_output(spark: SparkSession, out_dir: str, current: DataFrame) -> str | None:
+    """Write ``current`` (the output as read now) as a snapshot covering every batch so far.
+
+    Readers then start from the snapshot and only read change folders written after
+    it, so reading stays proportional to the output size rather than to the stream's
+    history. Nothing is deleted; older folders are simply no longer read.
+    """
+    base = f"{out_dir.rstrip('/')}/changes"
+    if not path_exists(spark, base):
+        return None
+    upto = spark.read.parquet(base).agg(F.max(BATCH_ID)).first()[0]
+    if upto is None:
+        return None
+    snap, covered = _snapshot(spark, out_dir)
+    if covered >= int(upto):
+        return snap
+    path = f"{out_dir.rstrip('/')}/snapshot/upto={int(upto)}"
+    current.write.mode("overwrite").parquet(path)
+    return path
+
+
 # -- jobs --
 
 GAME_COUNTS_SCHEMA = T.StructType(
@@ -216,26 +279,17 @@ def start_aggregate_stream(
     return run_stream(build(source), out_dir, checkpoint_dir, available_now=available_now, processing_time="0 seconds")
 
 
-def read_summed(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Current output of a delta stream: per key, the sum of every micro-batch's partial counts."""
-    base = f"{out_dir.rstrip('/')}/changes"
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return (
-        spark.read.parquet(base)
-        .groupBy(*keys)
-        .agg(*[F.sum(c).cast(schema[c].dataType).alias(c) for c in values])
-        .select(*schema.fieldNames())
-    )
-
-
 def read_aggregate(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
     _, keys, schema, mode = STREAM_AGGREGATES[name]
     reader = read_summed if mode == "delta" else read_latest
     return reader(spark, out_dir, keys, schema)
 
 
+def compact_aggregate(spark: SparkSession, name: str, out_dir: str) -> str | None:
+    """Snapshot the current output of the running aggregate ``name``."""
+    return compact_output(spark, out_dir, read_aggregate(spark, name, out_dir))
+
+
 def start_latest_reviews_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -262,10 +316,16 @@ def start_latest_reviews_stream(
 
 
 def read_latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    base = f"{out_dir.rstrip('/')}/changes"
-    if not path_exists(spark, base):
+    """The maintained table: newest version per review over the snapshot and later changes."""
+    changes = _changes(spark, out_dir, REVIEW_COLUMNS)
+    if changes is None:
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    return latest_versions(spark.read.parquet(base).select(*REVIEW_COLUMNS))
+    return latest_versions(changes.select(*REVIEW_COLUMNS))
+
+
+def compact_latest_reviews(spark: SparkSession, out_dir: str) -> str | None:
+    """Snapshot the maintained latest-version table."""
+    return compact_output(spark, out_dir, read_latest_reviews(spark, out_dir))
 
 
 def _ingest_batch(out_dir: str):

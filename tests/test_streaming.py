@@ -107,3 +107,28 @@ def test_daily_counts_any_arrival_order(spark, scratch, sample):
     sample.filter(sample.timestamp_created < bounds[0]).coalesce(1).write.parquet(f"{landing}/001")
     jobs.start_aggregate_stream(spark, "daily_counts", f"{landing}/*", out, ckpt).awaitTermination()
     assert _rows(jobs.read_aggregate(spark, "daily_counts", out)) == _rows(jobs.daily_counts(sample))
+
+
+@pytest.mark.parametrize("name", ["counts_by_game", "daily_counts"])
+def test_compaction_between_runs(spark, scratch, sample, name):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    first = sample.filter("recommendationid % 2 = 0")
+    first.coalesce(1).write.parquet(f"{landing}/000")
+    jobs.start_aggregate_stream(spark, name, f"{landing}/*", out, ckpt).awaitTermination()
+    snap = jobs.compact_aggregate(spark, name, out)
+    assert snap is not None and jobs.compact_aggregate(spark, name, out) == snap
+    sample.filter("recommendationid % 2 = 1").coalesce(1).write.parquet(f"{landing}/001")
+    jobs.start_aggregate_stream(spark, name, f"{landing}/*", out, ckpt).awaitTermination()
+    build = jobs.STREAM_AGGREGATES[name][0]
+    assert _rows(jobs.read_aggregate(spark, name, out)) == _rows(build(sample))
+
+
+def test_latest_reviews_compaction(spark, scratch, sample):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(sample, landing, 2)
+    jobs.start_latest_reviews_stream(spark, f"{landing}/*", out, ckpt).awaitTermination()
+    jobs.compact_latest_reviews(spark, out)
+    newer = sample.selectExpr(*[c if c != "timestamp_updated" else "timestamp_updated + 5 AS timestamp_updated" for c in sample.columns])
+    newer.coalesce(1).write.parquet(f"{landing}/zzz")
+    jobs.start_latest_reviews_stream(spark, f"{landing}/*", out, ckpt).awaitTermination()
+    assert _rows(jobs.read_latest_reviews(spark, out)) == _rows(versions.latest_review_versions(sample.unionByName(newer)))
