@@ -67,19 +67,46 @@ def apply_batch(batch: DataFrame, table_dir: str, key: str) -> None:
     batch.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/log/{BATCH}={key}")
 
 
+def newest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str | None, str | None]:
+    """Path of the newest committed snapshot and the last batch key it covers."""
+    base = f"{table_dir.rstrip('/')}/snapshot"
+    keys = [
+        n.split("=", 1)[1]
+        for n in list_children(spark, base)
+        if n.startswith("upto=") and path_exists(spark, f"{base}/{n}/_SUCCESS")
+    ]
+    if not keys:
+        return None, None
+    key = max(keys)
+    return f"{base}/upto={key}", key
+
+
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of the committed batches: latest version per review over the log."""
+    """The table as of the committed batches: latest version per review over the
+    newest snapshot and the log partitions of batches after it."""
     base = table_dir.rstrip("/")
-    done = sorted(applied_batches(spark, base))
-    if not done:
+    snap, covered = newest_snapshot(spark, base)
+    done = sorted(k for k in applied_batches(spark, base) if covered is None or k > covered)
+    paths = ([snap] if snap else []) + [f"{base}/log/{BATCH}={k}" for k in done]
+    if not paths:
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    paths = [f"{base}/log/{BATCH}={k}" for k in done]
     return latest_versions(spark.read.schema(REVIEW_SCHEMA).parquet(*paths))
 
 
-def compact(spark: SparkSession, table_dir: str) -> str:
-    """Write the current table as a snapshot folder and return its path."""
-    path = f"{table_dir.rstrip('/')}/snapshot"
+def compact(spark: SparkSession, table_dir: str) -> str | None:
+    """Write the current table as a snapshot covering every committed batch; return its path.
+
+    Snapshots are never rewritten: each one is a new ``snapshot/upto=<last batch>``
+    folder, and readers take the newest committed one.
+    """
+    done = applied_batches(spark, table_dir)
+    if not done:
+        return None
+    snap, covered = newest_snapshot(spark, table_dir)
+    last = max(done)
+    if covered is not None and covered >= last:
+        return snap
+    path = f"{table_dir.rstrip('/')}/snapshot/upto={last}"
     current_table(spark, table_dir).write.mode("overwrite").parquet(path)
     return path
 

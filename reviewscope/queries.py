@@ -260,7 +260,8 @@ def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     n = len(upsert.stage_batches(r, f"{target}/incoming"))
     upsert.upsert_reviews(r, target, max_batches=n // 2)
     upsert.upsert_reviews(r, target)
-    return spark.read.parquet(upsert.compact(spark, target))
+    snapshot = upsert.compact(spark, target)
+    return spark.read.parquet(snapshot) if snapshot else upsert.current_table(spark, target)
 
 
 def run_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,8 +36,10 @@ def test_upsert_resume_and_reapply(spark, scratch):
     assert _rows(upsert.current_table(spark, target)) == before
     upsert.apply_batch(spark.read.parquet(f"{target}/incoming/batch={rest[-1]}"), target, rest[-1])
     assert _rows(upsert.current_table(spark, target)) == before
-    snap = spark.read.parquet(upsert.compact(spark, target))
-    assert _rows(snap) == _rows(versions.latest_review_versions(df))
+    path = upsert.compact(spark, target)
+    assert upsert.compact(spark, target) == path
+    assert _rows(spark.read.parquet(path)) == _rows(versions.latest_review_versions(df))
+    assert _rows(upsert.current_table(spark, target)) == _rows(versions.latest_review_versions(df))
     assert upsert.upsert_reviews(df, target) == []
 
 
