@@ -112,3 +112,49 @@ def changed_verdicts_by_game(reviews: DataFrame) -> DataFrame:
             F.count_if((first == 1) & (last == 0)).alias("turned_negative"),
         )
     )
+
+
+# Positive share per game for reviews written during early access and after, clean rows flagged 0/1.
+EARLY_ACCESS_SENTIMENT_SQL = f"""
+SELECT appid, written_during_early_access, count(*) AS review_count,
+       count(*) FILTER (WHERE voted_up = 1) AS positive_reviews,
+       count(*) FILTER (WHERE voted_up = 1) / count(*) AS positive_share
+FROM reviews WHERE {_CLEAN} AND voted_up IN (0, 1) GROUP BY 1, 2
+"""
+
+# Reader reactions by review-length band (band b holds lengths 2^b to 2^(b+1) - 1), per flag.
+HELPFULNESS_BY_LENGTH_SQL = """
+SELECT CAST(floor(log2(length(review))) AS INTEGER) AS length_band, voted_up,
+       count(*) AS review_count, avg(votes_up) AS mean_votes_up, avg(votes_funny) AS mean_votes_funny,
+       avg(weighted_vote_score) AS mean_weighted_vote_score
+FROM reviews WHERE voted_up IN (0, 1) AND length(review) >= 1 GROUP BY 1, 2
+"""
+
+
+def early_access_sentiment(reviews: DataFrame) -> DataFrame:
+    """Positive share per game, split by whether the review was written in early access."""
+    return (
+        reviews.filter(is_clean() & F.col("voted_up").isin(0, 1))
+        .groupBy("appid", "written_during_early_access")
+        .agg(F.count(F.lit(1)).alias("review_count"), F.count_if(F.col("voted_up") == 1).alias("positive_reviews"))
+        .withColumn("positive_share", F.col("positive_reviews") / F.col("review_count"))
+    )
+
+
+def helpfulness_by_length(reviews: DataFrame) -> DataFrame:
+    """Mean reader reactions per power-of-two length band and flag (flags 0 and 1, non-empty text).
+
+    Answers whether longer reviews collect more helpful and funny votes; the bands
+    keep the output to a few dozen rows whatever the input size.
+    """
+    length = F.length("review")
+    return (
+        reviews.filter(F.col("voted_up").isin(0, 1) & (length >= 1))
+        .groupBy(F.floor(F.log2(length.cast("double"))).cast("int").alias("length_band"), "voted_up")
+        .agg(
+            F.count(F.lit(1)).alias("review_count"),
+            F.avg("votes_up").alias("mean_votes_up"),
+            F.avg("votes_funny").alias("mean_votes_funny"),
+            F.avg("weighted_vote_score").alias("mean_weighted_vote_score"),
+        )
+    )

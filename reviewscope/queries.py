@@ -289,6 +289,14 @@ def run_changed_verdicts_by_game(spark: SparkSession, tables_dir: str) -> DataFr
     return trends.changed_verdicts_by_game(_reviews(spark, tables_dir))
 
 
+def run_early_access_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.early_access_sentiment(_reviews(spark, tables_dir))
+
+
+def run_helpfulness_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.helpfulness_by_length(_reviews(spark, tables_dir))
+
+
 # -- exports --
 
 
