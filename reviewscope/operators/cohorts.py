@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewscope.sqltext import round_doubles_sql
+
 from reviewscope.functions.columns import is_clean, text_length
 from reviewscope.operators.joins import join_dimension
 from reviewscope.operators.lengths import length_statistics, quartile
@@ -47,10 +49,11 @@ def length_sentiment_counts_sql(appids: Iterable[int]) -> str:
 
 def describe_length_sql(appids: Iterable[int]) -> str:
     """Count, mean, sample deviation, min and max of cohort lengths per game."""
-    return (
+    return round_doubles_sql(
         f"SELECT appid, count(*) AS review_count, avg(review_length) AS mean_length, "
         f"stddev_samp(review_length) AS stddev_length, min(review_length) AS min_length, "
-        f"max(review_length) AS max_length FROM ({_cohort_sql(appids)}) c GROUP BY appid"
+        f"max(review_length) AS max_length FROM ({_cohort_sql(appids)}) c GROUP BY appid",
+        ["mean_length", "stddev_length"],
     )
 
 
@@ -73,14 +76,15 @@ def join_game_titles_sql(appids: Iterable[int]) -> str:
 
 def length_sentiment_series_sql(appids: Iterable[int]) -> str:
     """Titled log-log points per (appid, sentiment, review_length)."""
-    return (
+    return round_doubles_sql(
         f"WITH h AS ({game_length_study_sql(appids)}), "
         f"u AS (SELECT appid, 'negative' AS sentiment, review_length, negative_reviews AS review_count FROM h "
         f"UNION ALL SELECT appid, 'positive', review_length, positive_reviews FROM h) "
         f"SELECT u.appid, t.game, u.sentiment, u.review_length, u.review_count, "
         f"log10(u.review_length) AS log10_length, "
         f"CASE WHEN u.review_count > 0 THEN log10(u.review_count) END AS log10_count "
-        f"FROM u LEFT JOIN app_titles t ON t.appid = u.appid"
+        f"FROM u LEFT JOIN app_titles t ON t.appid = u.appid",
+        ["log10_length", "log10_count"],
     )
 
 
@@ -95,11 +99,12 @@ def summary_quartiles_sql(appids: Iterable[int]) -> str:
             f"CAST(quantile_disc({col}, 0.75) AS DOUBLE) AS p75, CAST(max({col}) AS DOUBLE) AS max "
             f"FROM ({_cohort_sql(appids)}) c GROUP BY appid"
         )
-    return " UNION ALL ".join(parts)
+    return round_doubles_sql(" UNION ALL ".join(parts), ["mean", "stddev", "min", "p25", "p50", "p75", "max"])
 
 
 # Per-game length statistics with exact quartiles, clean rows of any language.
-LENGTH_STATS_BY_GAME_SQL = f"""
+LENGTH_STATS_BY_GAME_SQL = round_doubles_sql(
+    f"""
 SELECT appid, count(*) AS review_count, avg(length(review)) AS mean_length,
        stddev_samp(length(review)) AS stddev_length, CAST(min(length(review)) AS INTEGER) AS min_length,
        CAST(quantile_disc(length(review), 0.25) AS INTEGER) AS p25,
@@ -107,7 +112,9 @@ SELECT appid, count(*) AS review_count, avg(length(review)) AS mean_length,
        CAST(quantile_disc(length(review), 0.75) AS INTEGER) AS p75,
        CAST(max(length(review)) AS INTEGER) AS max_length
 FROM reviews WHERE {_CLEAN} AND length(review) BETWEEN 1 AND 8000 GROUP BY appid
-"""
+""",
+    ["mean_length", "stddev_length"],
+)
 
 # Wide histogram for every game, English clean rows, lengths 1 to 8000.
 LENGTH_HISTOGRAM_BY_GAME_SQL = f"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewscope.sqltext import round_doubles_sql
+
 from reviewscope.functions.columns import is_clean, minutes_to_hours
 from reviewscope.operators.cleaning import clean_reviews, filter_min_reviews
 
@@ -23,32 +25,42 @@ TOP_GAMES_BY_ROWS_SQL = (
 )
 
 # Mean playtime at review (hours) and non-NULL review ids per (appid, game), clean rows.
-PLAYTIME_BY_GAME_SQL = f"""
+_PLAYTIME_BY_GAME = f"""
 SELECT appid, game, avg(author_playtime_at_review) / 60.0 AS avg_playtime_hours,
        count(recommendationid) AS review_count
 FROM reviews WHERE {_CLEAN} GROUP BY appid, game
 """
+PLAYTIME_BY_GAME_SQL = round_doubles_sql(_PLAYTIME_BY_GAME, ["avg_playtime_hours"])
 
 # The same mean in minutes and in hours.
-PLAYTIME_MINUTES_HOURS_SQL = f"""
+PLAYTIME_MINUTES_HOURS_SQL = round_doubles_sql(
+    f"""
 SELECT appid, game, avg(author_playtime_at_review) AS avg_playtime_minutes,
        avg(author_playtime_at_review) / 60.0 AS avg_playtime_hours
 FROM reviews WHERE {_CLEAN} GROUP BY appid, game
-"""
+""",
+    ["avg_playtime_minutes", "avg_playtime_hours"],
+)
 
 # Leaderboards over games with at least 1000 counted reviews, k = 30.
-TOP_GAMES_BY_PLAYTIME_SQL = f"""
-SELECT * FROM ({PLAYTIME_BY_GAME_SQL}) s WHERE review_count >= 1000
+TOP_GAMES_BY_PLAYTIME_SQL = round_doubles_sql(
+    f"""
+SELECT * FROM ({_PLAYTIME_BY_GAME}) s WHERE review_count >= 1000
 ORDER BY avg_playtime_hours DESC, appid ASC, game ASC NULLS FIRST LIMIT 30
-"""
-TOP_GAMES_BY_REVIEWS_SQL = f"""
-SELECT * FROM ({PLAYTIME_BY_GAME_SQL}) s WHERE review_count >= 1000
+""",
+    ["avg_playtime_hours"],
+)
+TOP_GAMES_BY_REVIEWS_SQL = round_doubles_sql(
+    f"""
+SELECT * FROM ({_PLAYTIME_BY_GAME}) s WHERE review_count >= 1000
 ORDER BY review_count DESC, appid ASC, game ASC NULLS FIRST LIMIT 30
-"""
+""",
+    ["avg_playtime_hours"],
+)
 
 # Both boards with their ranks.
-PLAYTIME_REPORT_SQL = f"""
-WITH s AS ({PLAYTIME_BY_GAME_SQL}),
+_PLAYTIME_REPORT = f"""
+WITH s AS ({_PLAYTIME_BY_GAME}),
 q AS (SELECT * FROM s WHERE review_count >= 1000),
 p AS (SELECT 'playtime' AS board, CAST(row_number() OVER (ORDER BY avg_playtime_hours DESC, appid ASC, game ASC NULLS FIRST) AS INTEGER) AS rank,
              appid, game, avg_playtime_hours, review_count FROM q),
@@ -56,6 +68,7 @@ r AS (SELECT 'reviews' AS board, CAST(row_number() OVER (ORDER BY review_count D
              appid, game, avg_playtime_hours, review_count FROM q)
 SELECT * FROM p WHERE rank <= 30 UNION ALL SELECT * FROM r WHERE rank <= 30
 """
+PLAYTIME_REPORT_SQL = round_doubles_sql(_PLAYTIME_REPORT, ["avg_playtime_hours"])
 
 # (appid, game) pairs where the id has several titles or the title several ids.
 GAME_TITLE_CONFLICTS_SQL = """
@@ -68,11 +81,14 @@ SELECT appid, game, review_count, first_created, last_created FROM w WHERE n_tit
 """
 
 # Positive share per game over clean rows flagged 0 or 1.
-SENTIMENT_SHARE_BY_GAME_SQL = f"""
+SENTIMENT_SHARE_BY_GAME_SQL = round_doubles_sql(
+    f"""
 SELECT appid, count(*) AS review_count, count(*) FILTER (WHERE voted_up = 1) AS positive_reviews,
        count(*) FILTER (WHERE voted_up = 1) / count(*) AS positive_share
 FROM reviews WHERE {_CLEAN} AND voted_up IN (0, 1) GROUP BY appid
-"""
+""",
+    ["positive_share"],
+)
 
 def _tie_keys():
     return [F.col("appid").asc_nulls_first(), F.col("game").asc_nulls_first()]
@@ -199,14 +215,15 @@ FROM reviews WHERE appid IS NOT NULL GROUP BY 1, 2
 
 
 # The combined report: both length histograms and both leaderboards under one label column.
-COMBINED_REPORT_SQL = f"""
+_COMBINED_REPORT = f"""
 WITH h AS (
   SELECT CASE voted_up WHEN 1 THEN 'positive' ELSE 'negative' END AS report,
          CAST(length(review) AS INTEGER) AS review_length, count(*) AS review_count
   FROM reviews WHERE voted_up IN (0, 1) GROUP BY 1, 2),
-b AS ({PLAYTIME_REPORT_SQL})
+b AS ({_PLAYTIME_REPORT})
 SELECT report, review_length, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS INTEGER) AS appid,
        CAST(NULL AS VARCHAR) AS game, CAST(NULL AS DOUBLE) AS avg_playtime_hours, review_count FROM h
 UNION ALL
 SELECT board, NULL, rank, appid, game, avg_playtime_hours, review_count FROM b
 """
+COMBINED_REPORT_SQL = round_doubles_sql(_COMBINED_REPORT, ["avg_playtime_hours"])

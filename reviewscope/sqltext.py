@@ -1,0 +1,16 @@
+"""Helpers for the SQL statements that state what a query returns."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+# Decimal places that floating-point results are given to. Different engines can
+# differ in the last bits of a mean, deviation or logarithm; nine places hide that
+# noise while staying far below any meaningful difference.
+RESULT_PLACES = 9
+
+
+def round_doubles_sql(sql: str, columns: Sequence[str], places: int = RESULT_PLACES) -> str:
+    """Wrap ``sql`` so the named floating-point columns come out rounded."""
+    repl = ", ".join(f"round({c}, {places}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({repl}) FROM ({sql}) AS rounded"
