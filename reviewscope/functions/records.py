@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 # every token is non-empty): a closed quoted field plus any stray text up to the
 # next comma, an unclosed quoted field running to the end, or an unquoted field.
 _QUOTED_BODY = r'"[^"]*+(?:""[^"]*+)*+'
-FIELD_TOKEN = r"(?s),(" + _QUOTED_BODY + r'"[^,]*+|' + _QUOTED_BODY + r"\z|[^,]*+)"
 # A quoted token that closes properly: its closing quote is its last character.
-CLOSED_QUOTED = r"(?s)^" + _QUOTED_BODY + r'"\z'
+CLOSED_QUOTED = r"(?s)\A" + _QUOTED_BODY + r'"\z'
+FIELD_TOKEN = r"(?s),(" + _QUOTED_BODY + r'"[^,]*+|' + _QUOTED_BODY + r"\z|[^,]*+)"
 
 HEADER_START = r'\A(?:recommendationid|"recommendationid")(?:,|\z)'
 
@@ -36,15 +36,24 @@ BOM = "﻿"
 
 
 def strip_record(line) -> Column:
-    """Drop a leading byte-order mark and one trailing carriage return."""
+    """Drop a leading byte-order mark and one trailing carriage return.
+
+    Plain prefix/suffix tests and substrings (byte comparisons in the JVM), not regular
+    expressions, since every record passes through here.
+    """
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(F.regexp_replace(c, "^" + BOM, ""), r"\r\z", "")
+    no_bom = F.when(c.startswith(BOM), c.substr(F.lit(2), F.length(c))).otherwise(c)
+    return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
+
+
+def _is_closed(tok: Column) -> Column:
+    """A quoted token closes properly: its closing quote is its last character."""
+    return tok.rlike(CLOSED_QUOTED)
 
 
 def _unquote(tok: Column) -> Column:
-    closed = tok.rlike(CLOSED_QUOTED)
-    inner = F.when(closed, tok.substr(F.lit(2), F.length(tok) - 2)).otherwise(tok.substr(F.lit(2), F.length(tok)))
-    return F.when(tok.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(tok)
+    inner = F.when(_is_closed(tok), tok.substr(F.lit(2), F.length(tok) - 2)).otherwise(tok.substr(F.lit(2), F.length(tok)))
+    return F.when(tok.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(tok)
 
 
 @dataclass(frozen=True)
@@ -79,7 +88,7 @@ def split_record(line="line", tokens: Column | None = None) -> RecordFields:
     if tokens is None:
         tokens = record_tokens(rec)
     values = F.transform(tokens, _unquote)
-    bad_quote = F.exists(tokens, lambda t: t.startswith('"') & ~t.rlike(CLOSED_QUOTED))
+    bad_quote = F.exists(tokens, lambda t: t.startswith('"') & ~_is_closed(t))
     is_blank = rec == F.lit("")
     # The first field is exactly "recommendationid", quoted or not; tested on the text
     # itself so that dropping headers needs no split.
