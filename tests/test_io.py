@@ -103,3 +103,24 @@ def test_command_line_jobs(spark, scratch, data_root):
     assert cli.main(["game-length-study", src, f"{scratch}/study", "--appids", "200060", "1834440"]) == 0
     assert [d for d in sorted(os.listdir(f"{scratch}/study/histograms")) if d.startswith("appid=")] == ["appid=1834440", "appid=200060"]
     assert not spark.sparkContext._jsc.sc().isStopped()
+
+
+def test_line_options_keep_records_whole(spark, scratch):
+    import os
+
+    from reviewscope.schema import REVIEW_COLUMNS
+
+    os.makedirs(f"{scratch}/raw")
+    header = ",".join(REVIEW_COLUMNS)
+    # Made-up records: one with a bare carriage return, one with a line feed, inside quoted text.
+    fields = ["1", "10", '"G"', "5", "1", "1", "100", "0", "30", "0", '"english"', '"a\rb, c"', "1", "1", "1", "0", "0", "0.5", "0", "1", "0", "0", "0", ""]
+    rec1 = ",".join(fields)
+    fields[0], fields[11] = "2", '"two\nlines"'
+    rec2 = ",".join(fields)
+    with open(f"{scratch}/raw/part.csv", "w", newline="") as f:
+        f.write(header + "\n" + rec1 + "\n" + rec2 + "\n")
+    whole = csvio.scan_csv_typed(spark, f"{scratch}/raw", multiline=True, line_sep="\n").orderBy("recommendationid").collect()
+    assert [r.review for r in whole] == ["a\rb, c", "two\nlines"]
+    assert all(r.voted_up == 1 for r in whole)
+    split = csvio.scan_csv_typed(spark, f"{scratch}/raw").collect()
+    assert len(split) > 2  # without the options the records break apart
