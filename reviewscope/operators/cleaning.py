@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import is_clean, rejection_reason, text_length
-from reviewscope.schema import REVIEW_COLUMNS
 
 # Rows that pass the validity rule, all columns unchanged.
 CLEAN_REVIEWS_SQL = """
@@ -95,7 +94,3 @@ def filter_min_reviews(summary: DataFrame, min_reviews: int = 1000, column: str
 def with_review_length(reviews: DataFrame, source: str = "review") -> DataFrame:
     """Add ``review_length`` in code points."""
     return reviews.withColumn("review_length", text_length(source))
-
-
-def all_review_columns() -> list[str]:
-    return list(REVIEW_COLUMNS)
