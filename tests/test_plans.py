@@ -39,3 +39,27 @@ def test_no_python_udfs(spark, tables_dir):
     for run in runs:
         plan = _plan(run(spark, tables_dir))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, run.__name__
+
+
+def _latest(spark, tables_dir):
+    from reviewscope.operators import versions
+
+    return versions.latest_review_versions(spark.read.parquet(os.path.join(tables_dir, "reviews.parquet")))
+
+
+@pytest.mark.parametrize(
+    "run",
+    [
+        q.run_playtime_by_game,
+        q.run_length_stats_by_game,
+        q.run_approx_distinct_authors_by_game,
+        _latest,
+        q.run_duplicate_record_counts,
+        q.run_changed_verdicts_by_game,
+    ],
+)
+def test_per_key_work_is_combined_before_the_shuffle(spark, tables_dir, run):
+    # A hot key (one game with a third of the rows) reaches the shuffle as one partial
+    # row per map task, never as its raw rows.
+    plan = run(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan
