@@ -83,3 +83,22 @@ def settle_doubles(df, places: int = 9):
         for f in df.schema.fields
     ]
     return df.select(*cols)
+
+
+SECONDS_PER_DAY = 86400
+
+
+def utc_day(epoch_seconds) -> Column:
+    """UTC calendar date of an epoch-seconds column, whatever the session time zone.
+
+    Integer arithmetic on the epoch (days since 1970-01-01), so no time-zone
+    conversion is involved.
+    """
+    days = F.floor(_col(epoch_seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def utc_week_start(epoch_seconds) -> Column:
+    """Monday of the UTC ISO week holding an epoch-seconds column (1970-01-01 was a Thursday)."""
+    days = F.floor(_col(epoch_seconds) / F.lit(SECONDS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days - F.pmod(days + F.lit(3), F.lit(7)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.sqltext import round_doubles_sql
 
-from reviewscope.functions.columns import is_clean
+from reviewscope.functions.columns import is_clean, utc_week_start
 
 _CLEAN = (
     "author_playtime_at_review IS NOT NULL AND author_playtime_at_review >= 0 "
@@ -50,8 +50,8 @@ FROM v WHERE versions >= 2 GROUP BY appid
 
 
 def weekly_sentiment_trend(reviews: DataFrame) -> DataFrame:
-    """Positive share per game per ISO week of creation (Monday start, UTC)."""
-    week = F.to_date(F.date_trunc("week", F.timestamp_seconds(F.col("timestamp_created"))))
+    """Positive share per game per ISO week of creation (Monday start, UTC, in any session time zone)."""
+    week = utc_week_start("timestamp_created")
     return (
         reviews.filter(is_clean() & F.col("voted_up").isin(0, 1))
         .groupBy("appid", week.alias("week"))

@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewscope.functions.columns import utc_day
 from reviewscope.operators.versions import latest_versions
 from reviewscope.plans.storage import list_children, path_exists
 from reviewscope.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
@@ -25,7 +26,7 @@ BATCH = "batch"
 
 def month_batches(reviews: DataFrame, version: str = "timestamp_updated") -> DataFrame:
     """Tag rows with their batch key: the UTC calendar month of ``version``."""
-    return reviews.withColumn(BATCH, F.date_format(F.timestamp_seconds(F.col(version)), "yyyy-MM"))
+    return reviews.withColumn(BATCH, F.date_format(utc_day(version), "yyyy-MM"))
 
 
 def month_bounds(key: str) -> tuple[int, int]:

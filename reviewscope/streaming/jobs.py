@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewscope.functions.columns import sentiment_label, text_length
+from reviewscope.functions.columns import sentiment_label, text_length, utc_day
 from reviewscope.operators.versions import latest_versions
 from reviewscope.plans.storage import list_children, path_exists
 from reviewscope.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
@@ -76,24 +76,28 @@ def language_counts(reviews: DataFrame) -> DataFrame:
 def daily_counts(reviews: DataFrame, horizon: str | None = None) -> DataFrame:
     """Rows and positive rows per (UTC creation day, appid), known appids only.
 
-    With ``horizon`` (for example ``"400 days"``) a watermark on the creation time
-    lets a stateful stream release a day's state once the newest creation time seen
-    is more than ``horizon`` past it; rows arriving later than that are dropped by
-    Spark. The streaming job below uses no horizon: it sums per-batch partial counts
-    instead, so a row counts in its own day however late it arrives.
+    The day comes from epoch arithmetic, so it is the UTC date in any session time
+    zone. With ``horizon`` (for example ``"400 days"``) the rows are grouped by
+    one-day event-time windows under a watermark, so a stateful stream releases a
+    day's state once the newest creation time seen is more than ``horizon`` past
+    it (Spark then drops rows arriving later than that). The streaming job below
+    uses no horizon: it sums per-batch partial counts instead, so a row counts in
+    its own day however late it arrives.
     """
-    rows = reviews.filter(F.col("appid").isNotNull()).withColumn(
-        "created_at", F.timestamp_seconds(F.col("timestamp_created"))
-    )
-    if horizon is not None:
-        rows = rows.withWatermark("created_at", horizon)
+    rows = reviews.filter(F.col("appid").isNotNull())
+    counts = [
+        F.count(F.lit(1)).alias("review_count"),
+        F.count_if(F.col("voted_up") == 1).alias("positive_reviews"),
+    ]
+    if horizon is None:
+        return rows.groupBy(utc_day("timestamp_created").alias("day"), "appid").agg(*counts)
+    window_start = F.unix_seconds(F.col("w.start"))
     return (
-        rows.groupBy(F.window("created_at", "1 day").alias("w"), "appid")
-        .agg(
-            F.count(F.lit(1)).alias("review_count"),
-            F.count_if(F.col("voted_up") == 1).alias("positive_reviews"),
-        )
-        .select(F.to_date(F.col("w.start")).alias("day"), "appid", "review_count", "positive_reviews")
+        rows.withColumn("created_at", F.timestamp_seconds(F.col("timestamp_created")))
+        .withWatermark("created_at", horizon)
+        .groupBy(F.window("created_at", "1 day").alias("w"), "appid")
+        .agg(*counts)
+        .select(utc_day(window_start).alias("day"), "appid", "review_count", "positive_reviews")
     )
 
 

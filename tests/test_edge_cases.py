@@ -146,3 +146,21 @@ def test_dimension_join_checks_size(spark):
         assert sorted(tuple(r) for r in out.collect()) == [(1, "a", "One"), (2, "b", None), (3, "c", None)]
         if bound > 0:
             assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_calendar_fields_ignore_the_session_time_zone(spark):
+    from reviewscope.operators import trends
+    from reviewscope.plans import upsert
+    from reviewscope.streaming import jobs
+
+    # 2020-01-05 23:30 UTC is a Sunday: its UTC day, ISO week and month are fixed.
+    df = reviews_df(spark, [{"timestamp_created": 1578267000, "timestamp_updated": 1580515000}])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert str(jobs.daily_counts(df).first().day) == "2020-01-05"
+            assert str(trends.weekly_sentiment_trend(df).first().week) == "2019-12-30"
+            assert upsert.month_batches(df).first().batch == "2020-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
