@@ -132,3 +132,51 @@ def test_latest_reviews_compaction(spark, scratch, sample):
     newer.coalesce(1).write.parquet(f"{landing}/zzz")
     jobs.start_latest_reviews_stream(spark, f"{landing}/*", out, ckpt).awaitTermination()
     assert _rows(jobs.read_latest_reviews(spark, out)) == _rows(versions.latest_review_versions(sample.unionByName(newer)))
+
+
+CHILD = """
+import sys, time
+sys.path.insert(0, {root!r})
+from pyspark.sql import SparkSession
+from reviewscope.streaming import jobs
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").getOrCreate())
+q = jobs.start_aggregate_stream(spark, {name!r}, {landing!r}, {out!r}, {ckpt!r}, available_now=False)
+time.sleep(600)
+"""
+
+
+@pytest.mark.parametrize("name", ["counts_by_game", "daily_counts"])
+def test_restart_after_the_process_is_killed(spark, scratch, sample, name):
+    import os
+    import signal
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(sample, landing, 12)
+    code = CHILD.format(root=root, name=name, landing=f"{landing}/*", out=out, ckpt=ckpt)
+    child = subprocess.Popen([sys.executable, "-c", code], stdout=subprocess.DEVNULL, stderr=subprocess.DEVNULL)
+    try:
+        deadline = time.time() + 180
+        while time.time() < deadline:
+            done = [d for d in os.listdir(f"{out}/changes")] if os.path.isdir(f"{out}/changes") else []
+            if len(done) >= 3:
+                break
+            time.sleep(0.2)
+        assert len(done) >= 3, "the stream never got going"
+    finally:
+        # Kill the whole driver (the Python process and the JVM it launched) with no
+        # clean shutdown, so a micro-batch may be cut off midway.
+        out_ps = subprocess.run(["ps", "-o", "pid=", "--ppid", str(child.pid)], capture_output=True, text=True)
+        jvms = [int(p) for p in out_ps.stdout.split()]
+        for pid in [child.pid, *jvms]:
+            try:
+                os.kill(pid, signal.SIGKILL)
+            except ProcessLookupError:
+                pass
+        child.wait(timeout=60)
+    jobs.start_aggregate_stream(spark, name, f"{landing}/*", out, ckpt).awaitTermination()
+    build = jobs.STREAM_AGGREGATES[name][0]
+    assert _rows(jobs.read_aggregate(spark, name, out)) == _rows(build(sample))
