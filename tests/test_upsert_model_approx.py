@@ -119,3 +119,19 @@ def test_playtime_quartiles_rank_bound(spark, data_root):
         for p, col in ((0.25, "p25_minutes"), (0.5, "p50_minutes"), (0.75, "p75_minutes")):
             q = got.loc[appid][col]
             assert np.sum(v < q) / n <= p + 0.01 and np.sum(v <= q) / n >= p - 0.01
+
+
+def test_upsert_ignores_and_replaces_an_unfinished_batch(spark, scratch):
+    rows = [{"recommendationid": i % 7, "timestamp_updated": 1500000000 + (i // 7) * MONTH + i, "voted_up": i % 2} for i in range(28)]
+    df = reviews_df(spark, rows, base=True)
+    target = f"{scratch}/table"
+    keys = upsert.stage_batches(df, f"{target}/incoming")
+    upsert.upsert_reviews(df, target, max_batches=2)
+    # A stop during the third batch left rows in its folder but no commit marker.
+    junk = df.limit(3).selectExpr(*[c if c != "voted_up" else "99 AS voted_up" for c in df.columns])
+    junk.write.parquet(f"{target}/log/batch={keys[2]}")
+    os.remove(f"{target}/log/batch={keys[2]}/_SUCCESS")
+    assert keys[2] not in upsert.applied_batches(spark, target)
+    assert 99 not in {r.voted_up for r in upsert.current_table(spark, target).collect()}
+    assert upsert.upsert_reviews(df, target) == keys[2:]
+    assert _rows(upsert.current_table(spark, target)) == _rows(versions.latest_review_versions(df))
