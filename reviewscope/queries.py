@@ -145,6 +145,11 @@ def run_approx_distinct_authors_by_game(spark: SparkSession, tables_dir: str) ->
     return profile.approx_distinct_authors_by_game(_reviews(spark, tables_dir))
 
 
+@settled
+def run_reviews_per_author_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.reviews_per_author_by_game(_reviews(spark, tables_dir))
+
+
 @settled
 def run_sum_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.sum_playtime(_reviews(spark, tables_dir))
@@ -400,6 +405,11 @@ def run_audit_vote_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.audit_vote_values(_records(spark, tables_dir), k=25)
 
 
+@settled
+def run_repeated_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.repeated_export_records(_records(spark, tables_dir))
+
+
 @settled
 def run_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_file_inventory(_records(spark, tables_dir))

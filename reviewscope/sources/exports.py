@@ -176,3 +176,32 @@ def export_file_inventory(records: DataFrame) -> DataFrame:
         F.sum(F.length(line) - F.length(F.regexp_replace(line, "\n", "")) + F.lit(1)).cast("long").alias("line_count"),
         F.count(F.lit(1)).alias("record_count"),
     )
+
+
+# Records identical to the record just before them in the same file, counted per file.
+REPEATED_EXPORT_RECORDS_SQL = """
+SELECT cur.file_name, count(*) AS repeated_records
+FROM export_lines cur JOIN export_lines prev
+  ON prev.file_name = cur.file_name AND prev.line_no = cur.line_no - 1 AND prev.line = cur.line
+GROUP BY cur.file_name
+"""
+
+
+def repeated_export_records(records: DataFrame) -> DataFrame:
+    """Per export file, records that repeat the record right before them (the exporter
+    writing a record twice in a row).
+
+    An equi-join of the records with themselves shifted by one line, on (file, line
+    number): both sides shuffle by file and line, so a large file spreads over many
+    tasks instead of being ordered whole in one.
+    """
+    cur = records.select("file_name", "line_no", "line")
+    prev = records.select(
+        F.col("file_name").alias("_f"), (F.col("line_no") + 1).alias("_n"), F.col("line").alias("_prev")
+    )
+    joined = cur.join(prev, (cur["file_name"] == prev["_f"]) & (cur["line_no"] == prev["_n"]), "inner")
+    return (
+        joined.filter(F.col("line") == F.col("_prev"))
+        .groupBy("file_name")
+        .agg(F.count(F.lit(1)).alias("repeated_records"))
+    )
