@@ -52,7 +52,9 @@ def _is_closed(tok: Column) -> Column:
 
 
 def _unquote(tok: Column) -> Column:
-    inner = F.when(_is_closed(tok), tok.substr(F.lit(2), F.length(tok) - 2)).otherwise(tok.substr(F.lit(2), F.length(tok)))
+    closed_inner = tok.substr(F.lit(2), F.length(tok) - 2)
+    open_inner = tok.substr(F.lit(2), F.length(tok))
+    inner = F.when(_is_closed(tok), closed_inner).otherwise(open_inner)
     return F.when(tok.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(tok)
 
 

@@ -174,13 +174,13 @@ def wide_histogram(lengths: DataFrame) -> DataFrame:
 
 def pivot_sentiment(counts: DataFrame) -> DataFrame:
     """Turn long (appid, review_length, voted_up, review_count) counts into the wide form."""
+    def side(flag: int):
+        return F.sum(F.when(F.col("voted_up") == flag, F.col("review_count")).otherwise(0)).cast("long")
+
     return (
         counts.filter(F.col("voted_up").isin(0, 1))
         .groupBy("appid", "review_length")
-        .agg(
-            F.sum(F.when(F.col("voted_up") == 0, F.col("review_count")).otherwise(0)).cast("long").alias("negative_reviews"),
-            F.sum(F.when(F.col("voted_up") == 1, F.col("review_count")).otherwise(0)).cast("long").alias("positive_reviews"),
-        )
+        .agg(side(0).alias("negative_reviews"), side(1).alias("positive_reviews"))
     )
 
 

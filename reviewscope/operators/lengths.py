@@ -34,7 +34,8 @@ FROM ({LENGTH_HISTOGRAM_POSITIVE_SQL}) p JOIN ({LENGTH_HISTOGRAM_NEGATIVE_SQL})
   ON p.review_length = n.review_length
 """
 UNION_LENGTH_HISTOGRAMS_SQL = f"""
-SELECT review_length, positive_reviews, CAST(NULL AS BIGINT) AS negative_reviews FROM ({LENGTH_HISTOGRAM_POSITIVE_SQL}) p
+SELECT review_length, positive_reviews, CAST(NULL AS BIGINT) AS negative_reviews
+FROM ({LENGTH_HISTOGRAM_POSITIVE_SQL}) p
 UNION ALL
 SELECT review_length, CAST(NULL AS BIGINT), negative_reviews FROM ({LENGTH_HISTOGRAM_NEGATIVE_SQL}) n
 """

@@ -1,12 +1,12 @@
 """Keeping a review table current from batches of scraped review versions.
 
 Merge-on-read: every batch is written as its own partition of a change log
-(``log/batch=<key>``); the table is the latest version per review over the log
-(the newest ``timestamp_updated`` wins, so an older or equal version changes
-nothing), and :func:`compact` writes that as a snapshot. Applying a batch costs a pass over that batch only, instead of a rewrite
-of the whole table per batch. Re-applying a batch overwrites its own partition
-with the same rows, and a rerun resumes at the first batch without a committed
-partition, so a stop at any point loses or repeats nothing.
+(``log/batch=<key>``); the table is the latest version per review over the log (the
+newest ``timestamp_updated`` wins, so an older or equal version changes nothing), and
+:func:`compact` writes that as a snapshot. Applying a batch costs a pass over that batch
+only, instead of a rewrite of the whole table per batch. Re-applying a batch overwrites
+its own partition with the same rows, and a rerun resumes at the first batch without a
+committed partition, so a stop at any point loses or repeats nothing.
 """
 
 from __future__ import annotations
