@@ -51,6 +51,15 @@ def main(argv: list[str] | None = None) -> int:
     job("dataset-profile", out_required=False)
     job("export-ingest")
     job("latest-versions")
+    for name in ("stream-aggregate", "stream-latest", "stream-ingest"):
+        sp = sub.add_parser(name, help="run a stream over a landing folder of Parquet files")
+        sp.add_argument("landing")
+        sp.add_argument("output")
+        sp.add_argument("checkpoint")
+        if name == "stream-aggregate":
+            sp.add_argument("--name", required=True, help="counts_by_game, length_histogram, language_counts or daily_counts")
+        sp.add_argument("--files-per-batch", type=int, default=1)
+        sp.add_argument("--keep-running", action="store_true", help="keep picking up new files instead of draining and stopping")
     args = p.parse_args(argv)
 
     from pyspark.sql import SparkSession
@@ -91,6 +100,17 @@ def main(argv: list[str] | None = None) -> int:
         from reviewscope.plans.ingest import ingest_records
 
         ingest_records(spark.read.parquet(args.input), args.output)
+    elif args.job.startswith("stream-"):
+        from reviewscope.streaming import jobs
+
+        common = dict(files_per_batch=args.files_per_batch, available_now=not args.keep_running)
+        if args.job == "stream-aggregate":
+            q = jobs.start_aggregate_stream(spark, args.name, args.landing, args.output, args.checkpoint, **common)
+        elif args.job == "stream-latest":
+            q = jobs.start_latest_reviews_stream(spark, args.landing, args.output, args.checkpoint, **common)
+        else:
+            q = jobs.start_export_stream(spark, args.landing, args.output, args.checkpoint, **common)
+        q.awaitTermination()
     elif args.job == "latest-versions":
         from reviewscope.operators.versions import latest_review_versions
 

@@ -124,3 +124,15 @@ def test_line_options_keep_records_whole(spark, scratch):
     assert all(r.voted_up == 1 for r in whole)
     split = csvio.scan_csv_typed(spark, f"{scratch}/raw").collect()
     assert len(split) > 2  # without the options the records break apart
+
+
+def test_command_line_stream(spark, scratch):
+    from reviewscope.plans import cli
+    from reviewscope.streaming import jobs
+
+    df = reviews_df(spark, [{"appid": a % 3, "voted_up": a % 2} for a in range(12)])
+    df.coalesce(1).write.parquet(f"{scratch}/landing/000")
+    args = ["stream-aggregate", f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt", "--name", "counts_by_game"]
+    assert cli.main(args) == 0
+    got = {r.appid: r.review_count for r in jobs.read_aggregate(spark, "counts_by_game", f"{scratch}/out").collect()}
+    assert got == {0: 4, 1: 4, 2: 4}
