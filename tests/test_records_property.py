@@ -32,3 +32,22 @@ def test_split_recovers_fields(spark, records):
         assert list(row._values) == expect
         assert row._n_fields == len(expect)
         assert not row._bad_quote
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet=list(' a,"\n\r\\é😀\t') + ["́"], max_size=15))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(TEXT, TEXT), min_size=1, max_size=30))
+def test_lossless_csv_round_trip(spark, pairs):
+    import tempfile
+
+    from reviewscope.sources import csv as csvio
+    from tests.rows import reviews_df
+
+    df = reviews_df(spark, [{"review": r, "game": g, "recommendationid": i} for i, (r, g) in enumerate(pairs)])
+    path = tempfile.mkdtemp(prefix="rt-", dir="/tmp") + "/csv"
+    csvio.write_csv_lossless(df, path)
+    back = csvio.read_csv_lossless(spark, path)
+    got = sorted((r.recommendationid, r.review, r.game) for r in back.collect())
+    assert got == sorted((i, r, g) for i, (r, g) in enumerate(pairs))
