@@ -136,3 +136,18 @@ def test_command_line_stream(spark, scratch):
     assert cli.main(args) == 0
     got = {r.appid: r.review_count for r in jobs.read_aggregate(spark, "counts_by_game", f"{scratch}/out").collect()}
     assert got == {0: 4, 1: 4, 2: 4}
+
+
+def test_command_line_table_jobs(spark, scratch, data_root):
+    import os
+
+    from reviewscope.plans import cli, ingest
+
+    base = os.path.join(data_root, "sf0.001")
+    assert cli.main(["export-ingest", f"{base}/export_lines.parquet", f"{scratch}/ingest"]) == 0
+    assert ingest.read_ingested(spark, f"{scratch}/ingest").count() > 0
+    assert cli.main(["latest-versions", f"{base}/reviews.parquet", f"{scratch}/latest"]) == 0
+    latest = spark.read.parquet(f"{scratch}/latest")
+    assert latest.count() == latest.select("recommendationid").distinct().count()
+    assert cli.main(["dataset-profile", f"{base}/reviews.parquet", f"{scratch}/profile"]) == 0
+    assert spark.read.parquet(f"{scratch}/profile").filter("is_total").count() == 1
