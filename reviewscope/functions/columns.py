@@ -68,23 +68,6 @@ def rejection_reason(
     )
 
 
-def settle_doubles(df, places: int = 9):
-    """Round every double column of ``df`` to ``places`` decimals (half up).
-
-    Used on finished results so that the last-bit noise of floating-point
-    aggregation (which can depend on summation order) does not show.
-    """
-    from pyspark.sql import types as T
-
-    if not any(isinstance(f.dataType, T.DoubleType) for f in df.schema.fields):
-        return df
-    cols = [
-        F.round(F.col(f.name), places).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
-
-
 SECONDS_PER_DAY = 86400
 
 

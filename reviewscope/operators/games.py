@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.sqltext import round_doubles_sql
 
 from reviewscope.functions.columns import is_clean, minutes_to_hours
 from reviewscope.operators.cleaning import clean_reviews, filter_min_reviews
@@ -30,33 +29,24 @@ SELECT appid, game, avg(author_playtime_at_review) / 60.0 AS avg_playtime_hours,
        count(recommendationid) AS review_count
 FROM reviews WHERE {_CLEAN} GROUP BY appid, game
 """
-PLAYTIME_BY_GAME_SQL = round_doubles_sql(_PLAYTIME_BY_GAME, ["avg_playtime_hours"])
+PLAYTIME_BY_GAME_SQL = _PLAYTIME_BY_GAME
 
 # The same mean in minutes and in hours.
-PLAYTIME_MINUTES_HOURS_SQL = round_doubles_sql(
-    f"""
+PLAYTIME_MINUTES_HOURS_SQL = f"""
 SELECT appid, game, avg(author_playtime_at_review) AS avg_playtime_minutes,
        avg(author_playtime_at_review) / 60.0 AS avg_playtime_hours
 FROM reviews WHERE {_CLEAN} GROUP BY appid, game
-""",
-    ["avg_playtime_minutes", "avg_playtime_hours"],
-)
+"""
 
 # Leaderboards over games with at least 1000 counted reviews, k = 30.
-TOP_GAMES_BY_PLAYTIME_SQL = round_doubles_sql(
-    f"""
+TOP_GAMES_BY_PLAYTIME_SQL = f"""
 SELECT * FROM ({_PLAYTIME_BY_GAME}) s WHERE review_count >= 1000
 ORDER BY avg_playtime_hours DESC, appid ASC, game ASC NULLS FIRST LIMIT 30
-""",
-    ["avg_playtime_hours"],
-)
-TOP_GAMES_BY_REVIEWS_SQL = round_doubles_sql(
-    f"""
+"""
+TOP_GAMES_BY_REVIEWS_SQL = f"""
 SELECT * FROM ({_PLAYTIME_BY_GAME}) s WHERE review_count >= 1000
 ORDER BY review_count DESC, appid ASC, game ASC NULLS FIRST LIMIT 30
-""",
-    ["avg_playtime_hours"],
-)
+"""
 
 # Both boards with their ranks.
 _PLAYTIME_REPORT = f"""
@@ -68,7 +58,7 @@ r AS (SELECT 'reviews' AS board, CAST(row_number() OVER (ORDER BY review_count D
              appid, game, avg_playtime_hours, review_count FROM q)
 SELECT * FROM p WHERE rank <= 30 UNION ALL SELECT * FROM r WHERE rank <= 30
 """
-PLAYTIME_REPORT_SQL = round_doubles_sql(_PLAYTIME_REPORT, ["avg_playtime_hours"])
+PLAYTIME_REPORT_SQL = _PLAYTIME_REPORT
 
 # (appid, game) pairs where the id has several titles or the title several ids.
 GAME_TITLE_CONFLICTS_SQL = """
@@ -81,14 +71,11 @@ SELECT appid, game, review_count, first_created, last_created FROM w WHERE n_tit
 """
 
 # Positive share per game over clean rows flagged 0 or 1.
-SENTIMENT_SHARE_BY_GAME_SQL = round_doubles_sql(
-    f"""
+SENTIMENT_SHARE_BY_GAME_SQL = f"""
 SELECT appid, count(*) AS review_count, count(*) FILTER (WHERE voted_up = 1) AS positive_reviews,
        count(*) FILTER (WHERE voted_up = 1) / count(*) AS positive_share
 FROM reviews WHERE {_CLEAN} AND voted_up IN (0, 1) GROUP BY appid
-""",
-    ["positive_share"],
-)
+"""
 
 def _tie_keys():
     return [F.col("appid").asc_nulls_first(), F.col("game").asc_nulls_first()]
@@ -226,4 +213,4 @@ SELECT report, review_length, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS INTEGE
 UNION ALL
 SELECT board, NULL, rank, appid, game, avg_playtime_hours, review_count FROM b
 """
-COMBINED_REPORT_SQL = round_doubles_sql(_COMBINED_REPORT, ["avg_playtime_hours"])
+COMBINED_REPORT_SQL = _COMBINED_REPORT

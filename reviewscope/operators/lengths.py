@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.sqltext import round_doubles_sql
 
 from reviewscope.functions.columns import sentiment_label, text_length
 
@@ -39,8 +38,7 @@ FROM ({LENGTH_HISTOGRAM_POSITIVE_SQL}) p
 UNION ALL
 SELECT review_length, CAST(NULL AS BIGINT), negative_reviews FROM ({LENGTH_HISTOGRAM_NEGATIVE_SQL}) n
 """
-LENGTH_STATS_BY_SENTIMENT_SQL = round_doubles_sql(
-    """
+LENGTH_STATS_BY_SENTIMENT_SQL = """
 SELECT CASE voted_up WHEN 1 THEN 'positive' ELSE 'negative' END AS sentiment,
        count(*) AS review_count, avg(length(review)) AS mean_length,
        stddev_samp(length(review)) AS stddev_length,
@@ -50,9 +48,7 @@ SELECT CASE voted_up WHEN 1 THEN 'positive' ELSE 'negative' END AS sentiment,
        CAST(quantile_disc(length(review), 0.75) AS INTEGER) AS p75,
        CAST(max(length(review)) AS INTEGER) AS max_length
 FROM reviews WHERE voted_up IN (0, 1) AND review IS NOT NULL GROUP BY 1
-""",
-    ["mean_length", "stddev_length"],
-)
+"""
 
 
 def review_lengths(reviews: DataFrame) -> DataFrame:

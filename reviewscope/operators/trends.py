@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewscope.sqltext import round_doubles_sql
 
 from reviewscope.functions.columns import is_clean, utc_week_start
 
@@ -15,24 +14,18 @@ _CLEAN = (
 )
 
 # Positive share per game and ISO week (Monday start, UTC) of creation, clean rows flagged 0/1.
-WEEKLY_SENTIMENT_TREND_SQL = round_doubles_sql(
-    f"""
+WEEKLY_SENTIMENT_TREND_SQL = f"""
 SELECT appid, CAST(date_trunc('week', to_timestamp(timestamp_created) AT TIME ZONE 'UTC') AS DATE) AS week,
        count(*) AS review_count, count(*) FILTER (WHERE voted_up = 1) AS positive_reviews,
        count(*) FILTER (WHERE voted_up = 1) / count(*) AS positive_share
 FROM reviews WHERE {_CLEAN} AND voted_up IN (0, 1) GROUP BY 1, 2
-""",
-    ["positive_share"],
-)
+"""
 
 # Rows per (appid, language) and their share of the game's rows, uncleaned, known appids.
-LANGUAGE_SHARE_BY_GAME_SQL = round_doubles_sql(
-    """
+LANGUAGE_SHARE_BY_GAME_SQL = """
 WITH c AS (SELECT appid, language, count(*) AS review_count FROM reviews WHERE appid IS NOT NULL GROUP BY 1, 2)
 SELECT appid, language, review_count, review_count / sum(review_count) OVER (PARTITION BY appid) AS share FROM c
-""",
-    ["share"],
-)
+"""
 
 # Reviews seen in more than one version whose flag differs between the first and latest version.
 CHANGED_VERDICTS_BY_GAME_SQL = """
@@ -123,26 +116,20 @@ def changed_verdicts_by_game(reviews: DataFrame) -> DataFrame:
 
 
 # Positive share per game for reviews written during early access and after, clean rows flagged 0/1.
-EARLY_ACCESS_SENTIMENT_SQL = round_doubles_sql(
-    f"""
+EARLY_ACCESS_SENTIMENT_SQL = f"""
 SELECT appid, written_during_early_access, count(*) AS review_count,
        count(*) FILTER (WHERE voted_up = 1) AS positive_reviews,
        count(*) FILTER (WHERE voted_up = 1) / count(*) AS positive_share
 FROM reviews WHERE {_CLEAN} AND voted_up IN (0, 1) GROUP BY 1, 2
-""",
-    ["positive_share"],
-)
+"""
 
 # Reader reactions by review-length band (band b holds lengths 2^b to 2^(b+1) - 1), per flag.
-HELPFULNESS_BY_LENGTH_SQL = round_doubles_sql(
-    """
+HELPFULNESS_BY_LENGTH_SQL = """
 SELECT CAST(floor(log2(length(review))) AS INTEGER) AS length_band, voted_up,
        count(*) AS review_count, avg(votes_up) AS mean_votes_up, avg(votes_funny) AS mean_votes_funny,
        avg(weighted_vote_score) AS mean_weighted_vote_score
 FROM reviews WHERE voted_up IN (0, 1) AND length(review) >= 1 GROUP BY 1, 2
-""",
-    ["mean_votes_up", "mean_votes_funny", "mean_weighted_vote_score"],
-)
+"""
 
 
 def early_access_sentiment(reviews: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ Examples::
     python -m reviewscope.plans.cli playtime-report /data/reviews.parquet --k 30 --min-reviews 1000
 
 Inputs ending in ``.parquet`` are read as Parquet, anything else as headed review
-CSV with the fixed schema (``--multiline`` for files whose text holds line feeds).
+CSV with the fixed schema (``--multiline`` for files whose text holds line feeds,
+``--line-sep '\\n'`` for files whose text holds bare carriage returns).
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def _reviews(spark, args):
     opts = {}
     if getattr(args, "multiline", False):
         opts["multiline"] = True
+    if getattr(args, "line_sep", None):
+        opts["line_sep"] = args.line_sep.encode().decode("unicode_escape")
     return load_reviews(spark, args.input, **opts)
 
 
@@ -36,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
         sp.add_argument("input")
         sp.add_argument("output", nargs=None if out_required else "?")
         sp.add_argument("--multiline", action="store_true")
+        sp.add_argument("--line-sep", help="what ends a record, such as '\\n' where texts hold bare carriage returns")
         return sp
 
     for name in ("combined-report", "playtime-report"):
@@ -87,15 +91,18 @@ def main(argv: list[str] | None = None) -> int:
         from reviewscope.plans.study import game_length_study
 
         _, stats = game_length_study(_reviews(spark, args), args.appids, args.output, args.language, args.lo, args.hi)
-        stats.orderBy("appid").show(truncate=False)
+        stats.orderBy("appid").show(len(args.appids), truncate=False)
     elif args.job == "dataset-profile":
+        from pyspark.sql import functions as F
+
         from reviewscope.operators.profile import dataset_profile
 
         res = dataset_profile(_reviews(spark, args))
         if args.output:
             res.write.mode("overwrite").parquet(args.output)
         else:
-            res.orderBy("is_total", "language").show(100, truncate=False)
+            res = res.orderBy(F.desc("is_total"), "language").persist()
+            res.show(res.count(), truncate=False)
     elif args.job == "export-ingest":
         from reviewscope.plans.ingest import ingest_records
 

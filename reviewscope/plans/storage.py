@@ -28,6 +28,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``, or leave the one that is there."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p.getParent())
+    fs.createNewFile(p)
+
+
 def load_reviews(spark: SparkSession, path: str, fmt: str | None = None, **csv_options) -> DataFrame:
     """Open a review table: Parquet when ``fmt`` is 'parquet' or the path ends in .parquet,
     otherwise headed CSV with the fixed schema."""

@@ -1,27 +1,27 @@
-"""Keeping a review table current from batches of scraped review versions.
-
-Merge-on-read: every batch is written as its own partition of a change log
-(``log/batch=<key>``); the table is the latest version per review over the log (the
-newest ``timestamp_updated`` wins, so an older or equal version changes nothing), and
-:func:`compact` writes that as a snapshot. Applying a batch costs a pass over that batch
-only, instead of a rewrite of the whole table per batch. Re-applying a batch overwrites
-its own partition with the same rows, and a rerun resumes at the first batch without a
-committed partition, so a stop at any point loses or repeats nothing.
+"""Keeping a review table current from deliveries of scraped review versions.
+
+A delivery is split into monthly batches in one pass, each reduced to its latest version per
+review, and written as the table's change log. A batch takes effect when it is marked as
+applied, oldest first; a rerun resumes at the first unmarked one. The table is the latest
+version per review over the newest snapshot and the applied batches that it doesn't cover (the
+newest ``timestamp_updated`` wins, so an older or equal version changes nothing). A snapshot
+lists exactly the batches it covers, whatever their months or order of arrival.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.functions.columns import utc_day
 from reviewscope.operators.versions import latest_versions
-from reviewscope.plans.storage import list_children, path_exists
+from reviewscope.plans.storage import list_children, mark, path_exists
 from reviewscope.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 
 BATCH = "batch"
+ROWS_PER_FILE = 1_000_000
 
 
 def month_batches(reviews: DataFrame, version: str = "timestamp_updated") -> DataFrame:
@@ -29,134 +29,99 @@ def month_batches(reviews: DataFrame, version: str = "timestamp_updated") -> Dat
     return reviews.withColumn(BATCH, F.date_format(utc_day(version), "yyyy-MM"))
 
 
-def month_bounds(key: str) -> tuple[int, int]:
-    """Epoch-second range [start, end) of the UTC month ``yyyy-MM``."""
-    y, m = (int(x) for x in key.split("-"))
-    start = datetime(y, m, 1, tzinfo=timezone.utc)
-    end = datetime(y + (m == 12), m % 12 + 1, 1, tzinfo=timezone.utc)
-    return int(start.timestamp()), int(end.timestamp())
+def _log(table_dir: str) -> str:
+    return f"{table_dir.rstrip('/')}/log"
 
 
-def month_slice(reviews: DataFrame, key: str, version: str = "timestamp_updated") -> DataFrame:
-    """Rows of one monthly batch, as a range predicate the scan can push down."""
-    lo, hi = month_bounds(key)
-    return reviews.filter((F.col(version) >= F.lit(lo)) & (F.col(version) < F.lit(hi)))
+def _staged(spark: SparkSession, table_dir: str, delivery: str) -> str | None:
+    """The folder that holds the delivery's complete split, if there is one."""
+    found = [
+        name for name in list_children(spark, _log(table_dir))
+        if name.rpartition(".")[0] == delivery and path_exists(spark, f"{_log(table_dir)}/{name}/_SUCCESS")
+    ]
+    return min(found, default=None)
 
 
-def batch_keys(batched: DataFrame) -> list[str]:
-    """Distinct batch keys in order (one per calendar month, so a small bounded list)."""
-    return [r[0] for r in batched.select(BATCH).distinct().orderBy(BATCH).collect()]
+def stage_delivery(reviews: DataFrame, table_dir: str, delivery: str) -> list[str]:
+    """Write the delivery's monthly batches to the log, unless done before; return their keys.
+
+    ``delivery`` names the delivery: the same name means the same rows. Months are dealt
+    out over tasks by size, so a month makes few files and a large one is split.
+    """
+    spark = reviews.sparkSession
+    name = _staged(spark, table_dir, delivery)
+    if name is None:
+        name = f"{delivery}.{uuid.uuid4().hex[:8]}"  # what an interrupted split left stays unread
+        rows = month_batches(reviews.select(*REVIEW_COLUMNS))
+        others = [c for c in rows.columns if c not in ("recommendationid", BATCH)]
+        best = F.max(F.struct("timestamp_updated", *[c for c in others if c != "timestamp_updated"])).alias("best")
+        latest = rows.groupBy("recommendationid", BATCH).agg(best)
+        latest.select("recommendationid", BATCH, *[F.col("best")[c].alias(c) for c in others]).select(*rows.columns).hint(
+            "rebalance", BATCH
+        ).write.partitionBy(BATCH).option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{_log(table_dir)}/{name}")
+    return sorted(n.split("=", 1)[1] for n in list_children(spark, f"{_log(table_dir)}/{name}") if n.startswith(f"{BATCH}="))
 
 
 def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
-    """Batches whose log partition was committed (its ``_SUCCESS`` marker exists)."""
-    base = f"{table_dir.rstrip('/')}/log"
-    done = set()
-    for name in list_children(spark, base):
-        if name.startswith(f"{BATCH}=") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            done.add(name.split("=", 1)[1])
-    return done
+    """Applied batches, each as the path of its folder under the log."""
+    base = f"{table_dir.rstrip('/')}/applied"
+    return {f"{d}/{b}" for d in list_children(spark, base) for b in list_children(spark, f"{base}/{d}")}
+
 
+def apply_batch(spark: SparkSession, table_dir: str, delivery: str, month: str) -> None:
+    """Merge one staged batch into the table; doing so again changes nothing."""
+    mark(spark, f"{table_dir.rstrip('/')}/applied/{_staged(spark, table_dir, delivery)}/{BATCH}={month}")
 
-def apply_batch(batch: DataFrame, table_dir: str, key: str) -> None:
-    """Merge one batch: write its rows as the batch's own log partition.
 
-    A narrow copy (no shuffle): versions, repeats within the batch included, are
-    resolved when the table is read, where the newest ``timestamp_updated`` per review
-    wins. Writing the same batch again replaces the partition with the same rows.
+def upsert_reviews(reviews: DataFrame, table_dir: str, delivery: str, max_batches: int | None = None) -> list[str]:
+    """Apply the delivery's monthly batches oldest first, skipping those applied before.
+
+    ``max_batches`` stops after that many new batches (a planned stop). Returns the months
+    applied by this call. The table is created by its first batch.
     """
-    batch.select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/log/{BATCH}={key}")
+    spark = reviews.sparkSession
+    months = stage_delivery(reviews, table_dir, delivery)
+    folder, done = _staged(spark, table_dir, delivery), applied_batches(spark, table_dir)
+    new = [m for m in months if f"{folder}/{BATCH}={m}" not in done][:max_batches]
+    for month in new:
+        apply_batch(spark, table_dir, delivery, month)
+    return new
 
 
-def newest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str | None, str | None]:
-    """Path of the newest committed snapshot and the last batch key it covers."""
+def _newest_snapshot(spark: SparkSession, table_dir: str) -> tuple[str | None, int, set[str]]:
+    """(rows, number, covered batches) of the newest complete snapshot."""
     base = f"{table_dir.rstrip('/')}/snapshot"
-    keys = [
-        n.split("=", 1)[1]
-        for n in list_children(spark, base)
-        if n.startswith("upto=") and path_exists(spark, f"{base}/{n}/_SUCCESS")
-    ]
-    if not keys:
-        return None, None
-    key = max(keys)
-    return f"{base}/upto={key}", key
+    for name in sorted(list_children(spark, base), reverse=True):
+        if path_exists(spark, f"{base}/{name}/covers/_SUCCESS"):
+            covers = {r[0] for r in spark.read.parquet(f"{base}/{name}/covers").collect()}
+            return f"{base}/{name}/rows", int(name.partition("-")[0]), covers
+    return None, 0, set()
 
 
-def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of the committed batches: latest version per review over the
-    newest snapshot and the log partitions of batches after it."""
-    base = table_dir.rstrip("/")
-    snap, covered = newest_snapshot(spark, base)
-    done = sorted(k for k in applied_batches(spark, base) if covered is None or k > covered)
-    paths = ([snap] if snap else []) + [f"{base}/log/{BATCH}={k}" for k in done]
+def _merged(spark: SparkSession, table_dir: str, snapshot: str | None, batches: set[str]) -> DataFrame:
+    paths = [snapshot] * (snapshot is not None) + [f"{_log(table_dir)}/{b}" for b in sorted(batches)]
     if not paths:
         return spark.createDataFrame([], REVIEW_SCHEMA)
     return latest_versions(spark.read.schema(REVIEW_SCHEMA).parquet(*paths))
 
 
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table as of the applied batches: one row per review, its latest version."""
+    snapshot, _, covered = _newest_snapshot(spark, table_dir)
+    return _merged(spark, table_dir, snapshot, applied_batches(spark, table_dir) - covered)
+
+
 def compact(spark: SparkSession, table_dir: str) -> str | None:
-    """Write the current table as a snapshot covering every committed batch; return its path.
+    """Write the current table as a new snapshot; return the path of its rows.
 
-    Snapshots are never rewritten: each one is a new ``snapshot/upto=<last batch>``
-    folder, and readers take the newest committed one.
-    """
-    done = applied_batches(spark, table_dir)
-    if not done:
-        return None
-    snap, covered = newest_snapshot(spark, table_dir)
-    last = max(done)
-    if covered is not None and covered >= last:
-        return snap
-    path = f"{table_dir.rstrip('/')}/snapshot/upto={last}"
-    current_table(spark, table_dir).write.mode("overwrite").parquet(path)
-    return path
-
-
-def stage_batches(reviews: DataFrame, staging_dir: str) -> list[str]:
-    """Split ``reviews`` into its monthly batches in one pass (``batch=<yyyy-MM>`` folders).
-
-    Returns the batch keys in order. Each later merge reads only its own folder, so
-    replaying N months costs one scan of the source, not N.
-    """
-    spark = reviews.sparkSession
-    if not path_exists(spark, f"{staging_dir.rstrip('/')}/_SUCCESS"):
-        # No shuffle: each task writes its rows month by month (one open file at a
-        # time). Scraped exports arrive roughly in time order, so a task holds few
-        # months and the file count stays close to the task count.
-        (
-            month_batches(reviews)
-            .sortWithinPartitions(BATCH)
-            .write.mode("overwrite")
-            .partitionBy(BATCH)
-            .parquet(staging_dir)
-        )
-    return staged_keys(spark, staging_dir)
-
-
-def staged_keys(spark: SparkSession, staging_dir: str) -> list[str]:
-    return sorted(n.split("=", 1)[1] for n in list_children(spark, staging_dir) if n.startswith(f"{BATCH}="))
-
-
-def upsert_reviews(
-    reviews: DataFrame, table_dir: str, staging_dir: str | None = None, max_batches: int | None = None
-) -> list[str]:
-    """Apply the monthly batches of ``reviews`` oldest first, skipping committed ones.
-
-    The batches are staged once under ``staging_dir`` (default ``<table_dir>/incoming``).
-    ``max_batches`` stops after that many new batches (a planned stop). Returns the
-    keys applied by this call. The target is created by the first batch.
+    The batches to cover are chosen first and written last, which completes the snapshot; one
+    applied meanwhile is read from the log as before.
     """
-    spark = reviews.sparkSession
-    staging = staging_dir or f"{table_dir.rstrip('/')}/incoming"
-    keys = stage_batches(reviews, staging)
     done = applied_batches(spark, table_dir)
-    applied = []
-    for key in keys:
-        if key in done:
-            continue
-        if max_batches is not None and len(applied) >= max_batches:
-            break
-        batch = spark.read.schema(REVIEW_SCHEMA).parquet(f"{staging.rstrip('/')}/{BATCH}={key}")
-        apply_batch(batch, table_dir, key)
-        applied.append(key)
-    return applied
+    snapshot, number, covered = _newest_snapshot(spark, table_dir)
+    if done <= covered:
+        return snapshot
+    path = f"{table_dir.rstrip('/')}/snapshot/{number + 1:08d}-{uuid.uuid4().hex[:8]}"
+    _merged(spark, table_dir, snapshot, done - covered).write.parquet(f"{path}/rows")
+    spark.createDataFrame([(b,) for b in sorted(done | covered)], "batch string").coalesce(1).write.parquet(f"{path}/covers")
+    return f"{path}/rows"

@@ -8,27 +8,15 @@ the session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope import tables
-from reviewscope.functions.columns import settle_doubles
 from reviewscope.operators import cleaning, cohorts, games, lengths, model, profile, rows, trends, versions
 from reviewscope.plans import ingest, reports, study, upsert
 from reviewscope.session import work_path
 from reviewscope.sources import csv as csvio
 from reviewscope.sources import exports
 
-def settled(run):
-    """Give a run's floating-point columns a fixed number of decimals (see ``settle_doubles``)."""
-
-    @functools.wraps(run)
-    def wrapper(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return settle_doubles(run(spark, tables_dir))
-
-    return wrapper
-
 
 # The games of the per-game study: the four most-reviewed games of the review tables.
 STUDY_GAMES = (200060, 1834440, 3183840, 3134730)
@@ -46,12 +34,10 @@ def _cohort(spark, tables_dir):
 # -- cleaning --
 
 
-@settled
 def run_clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_reviews(_reviews(spark, tables_dir))
 
 
-@settled
 def run_rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the quarantine (all columns plus reason), returns (recommendationid, timestamp_updated, reason)."""
     out = work_path(spark, "rejected_reviews", unique=True)
@@ -62,47 +48,38 @@ def run_rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- games --
 
 
-@settled
 def run_count_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.count_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_top_games_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.top_games_by_rows(_reviews(spark, tables_dir), k=15)
 
 
-@settled
 def run_playtime_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.playtime_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_playtime_minutes_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.playtime_minutes_hours(_reviews(spark, tables_dir))
 
 
-@settled
 def run_top_games_by_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.top_games_by_playtime(_reviews(spark, tables_dir), k=30, min_reviews=1000)
 
 
-@settled
 def run_top_games_by_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.top_games_by_reviews(_reviews(spark, tables_dir), k=30, min_reviews=1000)
 
 
-@settled
 def run_playtime_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.playtime_report(_reviews(spark, tables_dir), k=30, min_reviews=1000)
 
 
-@settled
 def run_game_title_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.game_title_conflicts(_reviews(spark, tables_dir))
 
 
-@settled
 def run_sentiment_share_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return games.sentiment_share_by_game(_reviews(spark, tables_dir))
 
@@ -110,77 +87,62 @@ def run_sentiment_share_by_game(spark: SparkSession, tables_dir: str) -> DataFra
 # -- profile --
 
 
-@settled
 def run_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.count_rows(_reviews(spark, tables_dir))
 
 
-@settled
 def run_count_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.count_by_language(_reviews(spark, tables_dir))
 
 
-@settled
 def run_count_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.count_by_author(_reviews(spark, tables_dir))
 
 
-@settled
 def run_reviews_per_author_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.reviews_per_author_distribution(_reviews(spark, tables_dir))
 
 
-@settled
 def run_count_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.count_distinct_authors(_reviews(spark, tables_dir))
 
 
-@settled
 def run_approx_distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_distinct_authors(_reviews(spark, tables_dir))
 
 
-@settled
 def run_approx_distinct_authors_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_distinct_authors_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_reviews_per_author_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.reviews_per_author_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_sum_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.sum_playtime(_reviews(spark, tables_dir))
 
 
-@settled
 def run_mean_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.mean_playtime(_reviews(spark, tables_dir))
 
 
-@settled
 def run_dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.dataset_profile(_reviews(spark, tables_dir))
 
 
-@settled
 def run_duplicate_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.duplicate_record_counts(_reviews(spark, tables_dir), ("appid", "review"))
 
 
-@settled
 def run_repeated_review_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.repeated_review_ids(_reviews(spark, tables_dir))
 
 
-@settled
 def run_sentiment_share_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.sentiment_share_by_language(_reviews(spark, tables_dir))
 
 
-@settled
 def run_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 5 reviews by (recommendationid, timestamp_updated); a top-k, not a scan cap."""
     return rows.limit_rows(_reviews(spark, tables_dir), 5, ["recommendationid", "timestamp_updated"])
@@ -189,56 +151,46 @@ def run_preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- lengths --
 
 
-@settled
 def run_review_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lengths.review_lengths(_reviews(spark, tables_dir))
 
 
-@settled
 def run_length_histogram_positive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lengths.length_histogram_positive(_reviews(spark, tables_dir))
 
 
-@settled
 def run_length_histogram_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lengths.length_histogram_negative(_reviews(spark, tables_dir))
 
 
-@settled
 def run_top_review_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lengths.top_review_lengths(_reviews(spark, tables_dir), voted_up=1, k=25)
 
 
-@settled
 def run_join_length_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _reviews(spark, tables_dir)
     return lengths.join_length_histograms(lengths.length_histogram_positive(r), lengths.length_histogram_negative(r))
 
 
-@settled
 def run_union_length_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _reviews(spark, tables_dir)
     return lengths.union_length_histograms(lengths.length_histogram_positive(r), lengths.length_histogram_negative(r))
 
 
-@settled
 def run_length_stats_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lengths.length_stats_by_sentiment(_reviews(spark, tables_dir))
 
 
-@settled
 def run_length_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "length_report", unique=True)
     return reports.length_report(_reviews(spark, tables_dir), out)
 
 
-@settled
 def run_combined_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "combined_report", unique=True)
     return reports.combined_report(_reviews(spark, tables_dir), out, k=30, min_reviews=1000)
 
 
-@settled
 def run_length_sentiment_logit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.length_sentiment_logit(_reviews(spark, tables_dir))
 
@@ -246,61 +198,50 @@ def run_length_sentiment_logit(spark: SparkSession, tables_dir: str) -> DataFram
 # -- cohorts --
 
 
-@settled
 def run_english_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cohort(spark, tables_dir)
 
 
-@settled
 def run_length_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.length_sentiment_counts(_cohort(spark, tables_dir))
 
 
-@settled
 def run_describe_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.describe_length(_cohort(spark, tables_dir))
 
 
-@settled
 def run_summary_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.summary_quartiles(_cohort(spark, tables_dir))
 
 
-@settled
 def run_length_stats_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.length_stats_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_length_histogram_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.length_histogram_by_game(_reviews(spark, tables_dir), STUDY_LANGUAGE)
 
 
-@settled
 def run_approx_length_quartiles_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.approx_length_quartiles_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_game_length_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "game_length_study", unique=True)
     hist, _ = study.game_length_study(_reviews(spark, tables_dir), STUDY_GAMES, out, STUDY_LANGUAGE)
     return hist
 
 
-@settled
 def run_join_game_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist, _ = study.game_length_study(_reviews(spark, tables_dir), STUDY_GAMES, None, STUDY_LANGUAGE)
     return cohorts.attach_titles(hist, tables.app_titles(spark, tables_dir))
 
 
-@settled
 def run_length_sentiment_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     hist, _ = study.game_length_study(_reviews(spark, tables_dir), STUDY_GAMES, None, STUDY_LANGUAGE)
     return cohorts.length_sentiment_series(hist, tables.app_titles(spark, tables_dir))
 
 
-@settled
 def run_scan_game_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-game CSV files of the study, then load every file back."""
     out = work_path(spark, "game_histograms", unique=True)
@@ -311,26 +252,23 @@ def run_scan_game_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- versions --
 
 
-@settled
 def run_latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "latest_review_versions", unique=True)
     versions.latest_review_versions(_reviews(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-@settled
 def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the monthly batches in two sittings (a stop half-way, then a resume), compact, return the table."""
     target = work_path(spark, "review_upsert", unique=True)
-    r = _reviews(spark, tables_dir)
-    n = len(upsert.stage_batches(r, f"{target}/incoming"))
-    upsert.upsert_reviews(r, target, max_batches=n // 2)
-    upsert.upsert_reviews(r, target)
-    snapshot = upsert.compact(spark, target)
-    return spark.read.parquet(snapshot) if snapshot else upsert.current_table(spark, target)
+    reviews = _reviews(spark, tables_dir)
+    months = upsert.stage_delivery(reviews, target, "reviews")
+    upsert.upsert_reviews(reviews, target, "reviews", max_batches=len(months) // 2)
+    upsert.upsert_reviews(reviews, target, "reviews")
+    upsert.compact(spark, target)
+    return upsert.current_table(spark, target)
 
 
-@settled
 def run_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "csv_round_trip", unique=True)
     csvio.write_csv_lossless(_reviews(spark, tables_dir), out)
@@ -340,32 +278,26 @@ def run_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- trends --
 
 
-@settled
 def run_weekly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.weekly_sentiment_trend(_reviews(spark, tables_dir))
 
 
-@settled
 def run_language_share_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.language_share_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_playtime_quartiles_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.playtime_quartiles_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_changed_verdicts_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.changed_verdicts_by_game(_reviews(spark, tables_dir))
 
 
-@settled
 def run_early_access_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.early_access_sentiment(_reviews(spark, tables_dir))
 
 
-@settled
 def run_helpfulness_by_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.helpfulness_by_length(_reviews(spark, tables_dir))
 
@@ -377,40 +309,33 @@ def _records(spark, tables_dir):
     return tables.export_lines(spark, tables_dir)
 
 
-@settled
 def run_scan_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.scan_records_typed(_records(spark, tables_dir))
 
 
-@settled
 def run_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "export_ingest", unique=True)
     return ingest.export_ingest(_records(spark, tables_dir), out)
 
 
-@settled
 def run_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_path(spark, "export_ingest", unique=True)
     ingest.ingest_records(_records(spark, tables_dir), out)
     return ingest.read_quarantine(spark, out)
 
 
-@settled
 def run_export_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_profile(_records(spark, tables_dir))
 
 
-@settled
 def run_audit_vote_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.audit_vote_values(_records(spark, tables_dir), k=25)
 
 
-@settled
 def run_repeated_export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.repeated_export_records(_records(spark, tables_dir))
 
 
-@settled
 def run_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_file_inventory(_records(spark, tables_dir))
 

@@ -73,31 +73,17 @@ def language_counts(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("language").agg(F.count(F.lit(1)).alias("review_count"))
 
 
-def daily_counts(reviews: DataFrame, horizon: str | None = None) -> DataFrame:
+def daily_counts(reviews: DataFrame) -> DataFrame:
     """Rows and positive rows per (UTC creation day, appid), known appids only.
 
     The day comes from epoch arithmetic, so it is the UTC date in any session time
-    zone. With ``horizon`` (for example ``"400 days"``) the rows are grouped by
-    one-day event-time windows under a watermark, so a stateful stream releases a
-    day's state once the newest creation time seen is more than ``horizon`` past
-    it (Spark then drops rows arriving later than that). The streaming job below
-    uses no horizon: it sums per-batch partial counts instead, so a row counts in
-    its own day however late it arrives.
+    zone. The streaming job sums per-batch partial counts, so a row counts in its own
+    day however late it arrives.
     """
-    rows = reviews.filter(F.col("appid").isNotNull())
-    counts = [
-        F.count(F.lit(1)).alias("review_count"),
-        F.count_if(F.col("voted_up") == 1).alias("positive_reviews"),
-    ]
-    if horizon is None:
-        return rows.groupBy(utc_day("timestamp_created").alias("day"), "appid").agg(*counts)
-    window_start = F.unix_seconds(F.col("w.start"))
     return (
-        rows.withColumn("created_at", F.timestamp_seconds(F.col("timestamp_created")))
-        .withWatermark("created_at", horizon)
-        .groupBy(F.window("created_at", "1 day").alias("w"), "appid")
-        .agg(*counts)
-        .select(utc_day(window_start).alias("day"), "appid", "review_count", "positive_reviews")
+        reviews.filter(F.col("appid").isNotNull())
+        .groupBy(utc_day("timestamp_created").alias("day"), "appid")
+        .agg(F.count(F.lit(1)).alias("review_count"), F.count_if(F.col("voted_up") == 1).alias("positive_reviews"))
     )
 
 
@@ -148,13 +134,19 @@ def _snapshot(spark: SparkSession, out_dir: str) -> tuple[str | None, int]:
     return (f"{base}/upto={best}", best) if best is not None else (None, -1)
 
 
-def _changes(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> DataFrame | None:
-    """Change rows newer than the newest snapshot, plus that snapshot as one more batch."""
+def _changes(spark: SparkSession, out_dir: str, columns: Sequence[str], last: int | None = None) -> DataFrame | None:
+    """Change rows newer than the newest snapshot, plus that snapshot as one more batch.
+
+    With ``last``, batches after that one are left out.
+    """
     base = f"{out_dir.rstrip('/')}/changes"
     snap, upto = _snapshot(spark, out_dir)
     parts = []
     if path_exists(spark, base):
-        parts.append(spark.read.parquet(base).filter(F.col(BATCH_ID) > F.lit(upto)).select(*columns, BATCH_ID))
+        new = spark.read.parquet(base).filter(F.col(BATCH_ID) > F.lit(upto))
+        if last is not None:
+            new = new.filter(F.col(BATCH_ID) <= F.lit(last))
+        parts.append(new.select(*columns, BATCH_ID))
     if snap is not None:
         parts.append(spark.read.parquet(snap).select(*columns, F.lit(upto).alias(BATCH_ID)))
     if not parts:
@@ -171,21 +163,25 @@ def _latest_rows(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col("_b")[c].alias(c) for c in values]).select(*columns)
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_latest(
+    spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType, last: int | None = None
+) -> DataFrame:
     """Current output: for every key, its row from the newest micro-batch that emitted it.
 
     One aggregation over the newest snapshot and the change folders after it (max over
     a struct led by the batch id), so a key updated in many batches is combined map-side.
     """
-    changes = _changes(spark, out_dir, schema.fieldNames())
+    changes = _changes(spark, out_dir, schema.fieldNames(), last)
     if changes is None:
         return spark.createDataFrame([], schema)
     return _latest_rows(changes, keys, schema.fieldNames())
 
 
-def read_summed(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_summed(
+    spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType, last: int | None = None
+) -> DataFrame:
     """Current output of a delta stream: per key, the sum of every micro-batch's partial counts."""
-    changes = _changes(spark, out_dir, schema.fieldNames())
+    changes = _changes(spark, out_dir, schema.fieldNames(), last)
     if changes is None:
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
@@ -196,24 +192,33 @@ def read_summed(spark: SparkSession, out_dir: str, keys: Sequence[str], schema:
     )
 
 
-def compact_output(spark: SparkSession, out_dir: str, current: DataFrame) -> str | None:
-    """Write ``current`` (the output as read now) as a snapshot covering every batch so far.
+def last_batch(spark: SparkSession, out_dir: str) -> int | None:
+    """The newest micro-batch whose change folder is complete."""
+    base = f"{out_dir.rstrip('/')}/changes"
+    ids = [
+        int(name.split("=", 1)[1])
+        for name in list_children(spark, base)
+        if name.startswith(f"{BATCH_ID}=") and path_exists(spark, f"{base}/{name}/_SUCCESS")
+    ]
+    return max(ids, default=None)
+
+
+def compact_output(spark: SparkSession, out_dir: str, read: Callable[[int], DataFrame]) -> str | None:
+    """Write the output up to the newest complete micro-batch as a snapshot under its number.
 
-    Readers then start from the snapshot and only read change folders written after
-    it, so reading stays proportional to the output size rather than to the stream's
-    history. Nothing is deleted; older folders are simply no longer read.
+    ``read`` gives the output as of a micro-batch. The number is chosen first, so a batch
+    that lands meanwhile is in neither the snapshot nor what it is said to cover. Readers
+    then start from the snapshot and only read change folders written after it. Nothing is
+    deleted; older folders are simply no longer read.
     """
-    base = f"{out_dir.rstrip('/')}/changes"
-    if not path_exists(spark, base):
-        return None
-    upto = spark.read.parquet(base).agg(F.max(BATCH_ID)).first()[0]
-    if upto is None:
+    last = last_batch(spark, out_dir)
+    if last is None:
         return None
     snap, covered = _snapshot(spark, out_dir)
-    if covered >= int(upto):
+    if covered >= last:
         return snap
-    path = f"{out_dir.rstrip('/')}/snapshot/upto={int(upto)}"
-    current.write.mode("overwrite").parquet(path)
+    path = f"{out_dir.rstrip('/')}/snapshot/upto={last}"
+    read(last).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -283,15 +288,15 @@ def start_aggregate_stream(
     return run_stream(build(source), out_dir, checkpoint_dir, available_now=available_now, processing_time="0 seconds")
 
 
-def read_aggregate(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
+def read_aggregate(spark: SparkSession, name: str, out_dir: str, last: int | None = None) -> DataFrame:
     _, keys, schema, mode = STREAM_AGGREGATES[name]
     reader = read_summed if mode == "delta" else read_latest
-    return reader(spark, out_dir, keys, schema)
+    return reader(spark, out_dir, keys, schema, last)
 
 
 def compact_aggregate(spark: SparkSession, name: str, out_dir: str) -> str | None:
     """Snapshot the current output of the running aggregate ``name``."""
-    return compact_output(spark, out_dir, read_aggregate(spark, name, out_dir))
+    return compact_output(spark, out_dir, lambda last: read_aggregate(spark, name, out_dir, last))
 
 
 def start_latest_reviews_stream(
@@ -319,9 +324,9 @@ def start_latest_reviews_stream(
     )
 
 
-def read_latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_latest_reviews(spark: SparkSession, out_dir: str, last: int | None = None) -> DataFrame:
     """The maintained table: newest version per review over the snapshot and later changes."""
-    changes = _changes(spark, out_dir, REVIEW_COLUMNS)
+    changes = _changes(spark, out_dir, REVIEW_COLUMNS, last)
     if changes is None:
         return spark.createDataFrame([], REVIEW_SCHEMA)
     return latest_versions(changes.select(*REVIEW_COLUMNS))
@@ -329,7 +334,7 @@ def read_latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def compact_latest_reviews(spark: SparkSession, out_dir: str) -> str | None:
     """Snapshot the maintained latest-version table."""
-    return compact_output(spark, out_dir, read_latest_reviews(spark, out_dir))
+    return compact_output(spark, out_dir, lambda last: read_latest_reviews(spark, out_dir, last))
 
 
 def _ingest_batch(out_dir: str):

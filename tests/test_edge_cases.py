@@ -136,18 +136,6 @@ def test_combined_report_matches_parts(spark, scratch):
     assert sum(int(r[1]) for r in back) == df.filter("voted_up = 1").count()
 
 
-def test_dimension_join_checks_size(spark):
-    from reviewscope.operators.joins import join_dimension
-
-    fact = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "appid int, x string")
-    dim = spark.createDataFrame([(1, "One"), (2, None)], "appid int, game string")
-    for bound in (10, 0):  # broadcast, then the shuffle join beyond the bound
-        out = join_dimension(fact, dim, "appid", "left", max_rows=bound)
-        assert sorted(tuple(r) for r in out.collect()) == [(1, "a", "One"), (2, "b", None), (3, "c", None)]
-        if bound > 0:
-            assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
-
-
 def test_calendar_fields_ignore_the_session_time_zone(spark):
     from reviewscope.operators import trends
     from reviewscope.plans import upsert

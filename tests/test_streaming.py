@@ -123,6 +123,30 @@ def test_compaction_between_runs(spark, scratch, sample, name):
     assert _rows(jobs.read_aggregate(spark, name, out)) == _rows(build(sample))
 
 
+@pytest.mark.parametrize("name", ["counts_by_game", "daily_counts", "latest"])
+def test_compaction_while_a_batch_lands(spark, scratch, sample, name):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def land(part):
+        sample.filter(f"recommendationid % 2 = {part}").coalesce(1).write.parquet(f"{landing}/00{part}")
+        if name == "latest":
+            jobs.start_latest_reviews_stream(spark, f"{landing}/*", out, ckpt).awaitTermination()
+        else:
+            jobs.start_aggregate_stream(spark, name, f"{landing}/*", out, ckpt).awaitTermination()
+
+    def read(last=None):
+        return jobs.read_latest_reviews(spark, out, last) if name == "latest" else jobs.read_aggregate(spark, name, out, last)
+
+    def read_late(last):
+        land(1)  # the stream goes on between the choice of the batch and the reading
+        return read(last)
+
+    land(0)
+    jobs.compact_output(spark, out, read_late)
+    build = versions.latest_review_versions if name == "latest" else jobs.STREAM_AGGREGATES[name][0]
+    assert _rows(read()) == _rows(build(sample))
+
+
 def test_latest_reviews_compaction(spark, scratch, sample):
     landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
     _land(sample, landing, 2)

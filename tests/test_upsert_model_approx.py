@@ -19,28 +19,59 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_upsert_resume_and_reapply(spark, scratch):
-    rows = []
-    for i in range(60):
-        rid = i % 20
-        rows.append({"recommendationid": rid, "timestamp_updated": 1500000000 + (i // 20) * MONTH + rid, "voted_up": i % 2})
-    rows.append(dict(rows[-1]))  # exact repeat
-    df = reviews_df(spark, rows, base=True)
+def _versions(ids, months, votes=lambda i: i % 2):
+    return [
+        {"recommendationid": i, "timestamp_updated": 1500000000 + m * MONTH + i, "voted_up": votes(i + m)} for m in months for i in ids
+    ]
+
+
+def test_upsert_resumes_and_reapplies(spark, scratch):
+    rows = _versions(range(20), range(3))
+    df = reviews_df(spark, [*rows, dict(rows[-1])], base=True)  # with an exact repeat
     target = f"{scratch}/table"
-    first = upsert.upsert_reviews(df, target, max_batches=1)
+    first = upsert.upsert_reviews(df, target, "a", max_batches=1)
     assert len(first) == 1
-    rest = upsert.upsert_reviews(df, target)
+    rest = upsert.upsert_reviews(df, target, "a")
     assert len(rest) == 2 and not set(first) & set(rest)
     before = _rows(upsert.current_table(spark, target))
-    upsert.apply_batch(upsert.month_slice(df, first[0]), target, first[0])  # re-apply an old batch
-    assert _rows(upsert.current_table(spark, target)) == before
-    upsert.apply_batch(spark.read.parquet(f"{target}/incoming/batch={rest[-1]}"), target, rest[-1])
-    assert _rows(upsert.current_table(spark, target)) == before
+    assert before == _rows(versions.latest_review_versions(df))
+    for month in (first[0], rest[-1]):
+        upsert.apply_batch(spark, target, "a", month)
+        assert _rows(upsert.current_table(spark, target)) == before
     path = upsert.compact(spark, target)
     assert upsert.compact(spark, target) == path
-    assert _rows(spark.read.parquet(path)) == _rows(versions.latest_review_versions(df))
+    assert _rows(spark.read.parquet(path)) == before == _rows(upsert.current_table(spark, target))
+    assert upsert.upsert_reviews(df, target, "a") == []
+
+
+def test_upsert_takes_every_delivery(spark, scratch):
+    target = f"{scratch}/table"
+    deliveries = {
+        "first": _versions(range(3), [5, 6]),
+        "new reviews for an applied month": _versions(range(10, 13), [6]),
+        "an older month": _versions(range(20, 23), [1]),
+        "older and newer versions": _versions(range(2), [2, 9], votes=lambda i: 1),
+    }
+    every = []
+    for number, (name, rows) in enumerate(deliveries.items()):
+        every += rows
+        assert upsert.upsert_reviews(reviews_df(spark, rows, base=True), target, name)
+        want = _rows(versions.latest_review_versions(reviews_df(spark, every, base=True)))
+        assert _rows(upsert.current_table(spark, target)) == want, name
+        if number % 2 == 0:
+            upsert.compact(spark, target)
+            assert _rows(upsert.current_table(spark, target)) == want, name
+
+
+def test_upsert_ignores_an_unfinished_split(spark, scratch):
+    df = reviews_df(spark, _versions(range(7), range(4)), base=True)
+    target = f"{scratch}/table"
+    # A stop while the delivery was split left rows in a folder without its marker.
+    df.selectExpr("*", "'2017-07' AS batch").write.partitionBy("batch").parquet(f"{target}/log/a.00000000")
+    os.remove(f"{target}/log/a.00000000/_SUCCESS")
+    assert upsert.current_table(spark, target).isEmpty()
+    assert len(upsert.upsert_reviews(df, target, "a")) == 4
     assert _rows(upsert.current_table(spark, target)) == _rows(versions.latest_review_versions(df))
-    assert upsert.upsert_reviews(df, target) == []
 
 
 def _direct_fit(x, y):
@@ -119,19 +150,3 @@ def test_playtime_quartiles_rank_bound(spark, data_root):
         for p, col in ((0.25, "p25_minutes"), (0.5, "p50_minutes"), (0.75, "p75_minutes")):
             q = got.loc[appid][col]
             assert np.sum(v < q) / n <= p + 0.01 and np.sum(v <= q) / n >= p - 0.01
-
-
-def test_upsert_ignores_and_replaces_an_unfinished_batch(spark, scratch):
-    rows = [{"recommendationid": i % 7, "timestamp_updated": 1500000000 + (i // 7) * MONTH + i, "voted_up": i % 2} for i in range(28)]
-    df = reviews_df(spark, rows, base=True)
-    target = f"{scratch}/table"
-    keys = upsert.stage_batches(df, f"{target}/incoming")
-    upsert.upsert_reviews(df, target, max_batches=2)
-    # A stop during the third batch left rows in its folder but no commit marker.
-    junk = df.limit(3).selectExpr(*[c if c != "voted_up" else "99 AS voted_up" for c in df.columns])
-    junk.write.parquet(f"{target}/log/batch={keys[2]}")
-    os.remove(f"{target}/log/batch={keys[2]}/_SUCCESS")
-    assert keys[2] not in upsert.applied_batches(spark, target)
-    assert 99 not in {r.voted_up for r in upsert.current_table(spark, target).collect()}
-    assert upsert.upsert_reviews(df, target) == keys[2:]
-    assert _rows(upsert.current_table(spark, target)) == _rows(versions.latest_review_versions(df))
