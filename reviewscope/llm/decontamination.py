@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reviewscope.llm.text import ragged, slices, texts_of
 
@@ -173,7 +174,7 @@ def find_passages(
     schema = f"`{key}` {kept.dtypes[0][1]}, `{item}` {kind}, edits int, match_end long"
     out = spark.createDataFrame([], schema)
     for ids, index in _blocks(benchmark, item, item_text):
-        shared = spark.sparkContext.broadcast((pa.array(ids), index))
+        shared = spark.sparkContext.broadcast((pa.array(ids, to_arrow_type(benchmark.schema[item].dataType)), index))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             names, index = shared.value
