@@ -83,6 +83,15 @@ def length_report_counts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def split_histograms(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The positive and the negative histogram out of ``length_report_counts``."""
+    positive, negative = (
+        counts.filter(F.col("sentiment") == name).select("review_length", F.col("review_count").alias(f"{name}_reviews"))
+        for name in ("positive", "negative")
+    )
+    return positive, negative
+
+
 def top_review_lengths(reviews: DataFrame, voted_up: int = 1, k: int = 25) -> DataFrame:
     """The ``k`` most common lengths for one flag, ties by length ascending, NULL first."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewscope import tables
 from reviewscope.operators import cleaning, cohorts, games, lengths, model, profile, rows, trends, versions
 from reviewscope.plans import ingest, reports, study, upsert
-from reviewscope.session import work_path
+from reviewscope.session import materialize, work_path
 from reviewscope.sources import csv as csvio
 from reviewscope.sources import exports
 
@@ -167,14 +167,17 @@ def run_top_review_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lengths.top_review_lengths(_reviews(spark, tables_dir), voted_up=1, k=25)
 
 
+def _both_histograms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The positive and the negative histogram, from one pass over the reviews."""
+    return lengths.split_histograms(materialize(lengths.length_report_counts(_reviews(spark, tables_dir))))
+
+
 def run_join_length_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _reviews(spark, tables_dir)
-    return lengths.join_length_histograms(lengths.length_histogram_positive(r), lengths.length_histogram_negative(r))
+    return lengths.join_length_histograms(*_both_histograms(spark, tables_dir))
 
 
 def run_union_length_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _reviews(spark, tables_dir)
-    return lengths.union_length_histograms(lengths.length_histogram_positive(r), lengths.length_histogram_negative(r))
+    return lengths.union_length_histograms(*_both_histograms(spark, tables_dir))
 
 
 def run_length_stats_by_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

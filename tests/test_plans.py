@@ -27,7 +27,10 @@ def test_playtime_reads_only_needed_columns(spark, tables_dir):
     assert "review:string" not in plan and "ReadSchema: struct<recommendationid:bigint,appid:int,game:string" in plan
 
 
-@pytest.mark.parametrize("run", [q.run_combined_report, q.run_playtime_report, q.run_length_report, q.run_game_length_study])
+@pytest.mark.parametrize("run", [
+    q.run_combined_report, q.run_playtime_report, q.run_length_report, q.run_game_length_study,
+    q.run_join_length_histograms, q.run_union_length_histograms,
+])
 def test_multi_output_jobs_scan_once(spark, tables_dir, run):
     # Every output is derived from one checkpointed aggregate: no further source scans.
     plan = _plan(run(spark, tables_dir))
