@@ -1,11 +1,14 @@
 """Compresses token ids with an adaptive range coder whose model mixes three contexts.
 
 Ids are cut into blocks that start with a fresh model and carry a checksum, so that any block
-can be read alone. The blocks of one call are coded side by side, one id of each per step, with
-array operations. For every id, the last successor of the two ids before it (order 2) and of
-the one before it (order 1) are predicted. Counts kept for both predictions' confidence are
-added up into the chances that either is right. Other ids are coded by their frequency
-in the block (order 0), four bits at a time.
+can be read alone. A block is dealt to lanes, each a stretch of it with a range coder of its own.
+All lanes take one id per step, with array operations, and share one model that learns
+from all of them after each step.
+
+For every id the model mixes three predictions: the successor of the two ids before it
+(order 2), that of the one before it (order 1), and the frequencies of the ids so far that
+neither foretold (order 0). How far the first two are trusted follows from how often each was
+right where it had the same record.
 """
 
 from __future__ import annotations
@@ -15,130 +18,168 @@ import zlib
 
 import numpy as np
 
-BLOCK = 2048
-SLOTS = 2048  # successors remembered per order and block
-GAIN = np.uint16(20)  # weight of each id seen in order 0; BLOCK times this fits 16 bits
-MAGIC = b"TIDS1"
+BLOCK = 1 << 20
+LANES = 4096  # at most, in a block
+STEPS = 256  # ids of a lane, where the lanes suffice
+GAIN = 8  # weight of an id seen, where one never seen has 1
+MOST = 64  # weight of a prediction against order 0, at most; keeps ranges within 32 bits
+SLOT_BITS = 18
+MAGIC = b"TIDS2"
 WORD = np.uint64(32)
 LOW = np.uint64(0xFFFFFFFF)
 
 
-class _Coder:
-    """Range coders of many blocks at once; encodes, or decodes if given streams."""
-
-    def __init__(self, n: int, streams: list[np.ndarray] | None = None):
+class _Model:
+    """Predictions for the next id of each lane, learnt from all ids coded so far."""
+
+    def __init__(self, size: int):
+        self.count = np.ones(size, np.int64)
+        self.next = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(size, np.int64)
+        self.record = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(size, np.int64)
+        # By both records: how often order 2 was right, order 1 was, and neither was.
+        self.right = np.ones((16, 3), np.int64)
+        self._sum()
+
+    def _sum(self) -> None:
+        self.ends = np.cumsum(self.count)
+        total = self.ends[-1]
+        share = np.clip(total * self.right[:, :2] // self.right[:, 2:], 1, MOST * total)
+        self.first, self.second, self.total = share[:, 0], share[:, 0] + share[:, 1], share.sum(axis=1) + total
+
+    def predict(self, before: np.ndarray, last: np.ndarray) -> None:
+        pair = ((before << 16) | last).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        self.slots = (pair >> np.uint64(64 - SLOT_BITS)).astype(np.int64), last
+        self.guess = [n[s] for n, s in zip(self.next, self.slots)]
+        self.trust = [r[s] for r, s in zip(self.record, self.slots)]
+        self.case = self.trust[0] * 4 + self.trust[1]
+
+    def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
+        self.right += np.bincount(self.case * 3 + which, minlength=48).reshape(16, 3)
+        self.count += GAIN * np.bincount(ids[which == 2], minlength=len(self.count))
+        for next_, record, slots, guess, trust in zip(self.next, self.record, self.slots, self.guess, self.trust):
+            hit = ids == guess
+            next_[slots] = np.where(hit | (trust > 0), guess, ids)
+            record[slots] = np.where(hit, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
+        self._sum()
+
+
+class _Lanes:
+    """The range coders of a block's lanes."""
+
+    def __init__(self, n: int):
         self.low, self.span = np.zeros(n, np.uint64), np.full(n, 2**64 - 1, np.uint64)
-        self.out: list[tuple[np.ndarray, np.ndarray]] = []
-        self.data = None
-        if streams is not None:
-            self.data = np.concatenate([*streams, np.zeros(2, np.uint32)]).astype(np.uint64)
-            self.next = np.cumsum([0, *map(len, streams)])[:-1] + 2
-            self.code = (self.data[self.next - 2] << WORD) | self.data[self.next - 1]
-
-    def symbol(self, lanes: np.ndarray, weights: np.ndarray, symbol: np.ndarray | None) -> np.ndarray:
-        """Code one symbol in each lane, by the lane's row of weights; returns the symbols."""
-        top = np.cumsum(weights, axis=1, dtype=np.uint64)
-        low, part = self.low[lanes], self.span[lanes] // top[:, -1]
-        if self.data is not None:
-            at = np.minimum((self.code[lanes] - low) // part, top[:, -1] - np.uint64(1))
-            symbol = (top <= at[:, None]).sum(axis=1)
-        row = np.arange(len(lanes))
-        weight = weights[row, symbol].astype(np.uint64)
-        low = low + (top[row, symbol] - weight) * part
-        span = weight * part
-        full = np.flatnonzero(span <= LOW)
-        if len(full):
-            a, b, who = low[full], span[full], lanes[full]
-            # A range across a word boundary is cut at it, which settles the upper word.
-            b = np.where((a ^ (a + b - np.uint64(1))) >> WORD != 0, (~a + np.uint64(1)) & LOW, b)
-            if self.data is None:
-                self.out.append((who, (a >> WORD).astype(np.uint32)))
-            else:
-                self.code[who] = (self.code[who] << WORD) | self.data[self.next[who]]
-                self.next[who] += 1
-            low[full], span[full] = a << WORD, b << WORD
-        self.low[lanes], self.span[lanes] = low, span
-        return symbol
-
-    def streams(self) -> list[np.ndarray]:
-        n = np.arange(len(self.low))
-        ends = [(n, (self.low >> WORD).astype(np.uint32)), (n, (self.low & LOW).astype(np.uint32))]
-        lanes, words = (np.concatenate(x) for x in zip(*self.out, *ends))
-        order = np.argsort(lanes, kind="stable")
-        return np.split(words[order], np.cumsum(np.bincount(lanes))[:-1])
-
-
-def _run(coder: _Coder, sizes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
-    """Code ids (block, place), or read them where ``known`` is None. Blocks are longest first."""
-    n = len(sizes)
-    ids = np.zeros((n, int(sizes.max())), np.int64) if known is None else known
-    next_, sure = np.zeros((2, n, SLOTS), np.uint16), np.zeros((2, n, SLOTS), np.uint8)
-    right = np.full((2, n, 4, 3), 4, np.uint16)  # by order and confidence: order 2 right, order 1 right, neither
-    tree = [np.ones((n, 16**k, 16), np.uint16) for k in range(4)]
-    before, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    for t in range(ids.shape[1]):
-        lanes = np.arange(int((sizes > t).sum()))
-        k = len(lanes)
-        slots = ((before[:k] * 40503 + last[:k] * 30029) >> 3) % SLOTS, last[:k] % SLOTS
-        guess = [next_[o, lanes, slots[o]].astype(np.int64) for o in (0, 1)]
-        trust = [sure[o, lanes, slots[o]] for o in (0, 1)]
-        mixed = right[0, lanes, trust[0]] + right[1, lanes, trust[1]]
-        x = None if known is None else ids[:k, t]
-        which = None if x is None else np.where(x == guess[0], 0, np.where(x == guess[1], 1, 2))
-        which = coder.symbol(lanes, mixed, which)
-        if x is None:
-            x = np.where(which == 0, guess[0], guess[1])
+
+    def narrow(self, part: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Narrow each range to its symbol's; returns the lanes with a settled word, and the words."""
+        k = len(part)
+        self.low[:k] += start.astype(np.uint64) * part
+        self.span[:k] = size.astype(np.uint64) * part
+        full = np.flatnonzero(self.span[:k] <= LOW)
+        a, b = self.low[full], self.span[full]
+        # A range across a word boundary is cut at it, which settles the upper word.
+        b = np.where((a ^ (a + b - np.uint64(1))) >> WORD != 0, (~a + np.uint64(1)) & LOW, b)
+        self.low[full], self.span[full] = a << WORD, b << WORD
+        return full, a >> WORD
+
+
+def _shape(n: int) -> tuple[int, int]:
+    """(lanes, steps) of a block of n ids; only the last lane may be shorter."""
+    steps = max(STEPS, -(-n // LANES))
+    return -(-n // steps), min(steps, n)
+
+
+def _encode(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(words of each lane, all words lane by lane)."""
+    n, steps = _shape(len(ids))
+    table = np.zeros(n * steps, np.int64)
+    table[: len(ids)] = ids
+    table = np.ascontiguousarray(table.reshape(n, steps).T)
+    model, lanes, out = _Model(size), _Lanes(n), []
+    before = last = np.zeros(n, np.int64)
+    for t in range(steps):
+        k = n - (t >= len(ids) - (n - 1) * steps)
+        x = table[t, :k]
+        model.predict(before[:k], last[:k])
+        which = np.where(x == model.guess[0], 0, np.where(x == model.guess[1], 1, 2))
+        first, second = model.first[model.case], model.second[model.case]
+        count = model.count[x]
+        start = np.where(which == 2, second + model.ends[x] - count, first * which)
+        width = np.where(which == 2, count, np.where(which == 1, second - first, first))
+        out.append(lanes.narrow(lanes.span[:k] // model.total[model.case].astype(np.uint64), start, width))
+        model.learn(x, which)
+        before, last = last[:k], x
+    # Every range spans a whole word, so the next word with zeros after it lies within.
+    out.append((np.arange(n), (lanes.low + LOW) >> WORD))
+    who, words = (np.concatenate(x) for x in zip(*out))
+    order = np.argsort(who.astype(np.uint16), kind="stable")
+    return np.bincount(who, minlength=n), words[order]
+
+
+def _decode(n_ids: int, size: int, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    n, steps = _shape(n_ids)
+    words = np.append(words, 0).astype(np.uint64)
+    ends = np.cumsum(counts)
+    place = ends - counts
+
+    def read(who: np.ndarray) -> np.ndarray:
+        """The next word of each lane; zeros follow its last one."""
+        at = place[who]
+        place[who] = at + 1
+        return words[np.where(at < ends[who], at, len(words) - 1)]
+
+    table = np.zeros((steps, n), np.int64)
+    model, lanes = _Model(size), _Lanes(n)
+    code = (read(np.arange(n)) << WORD) | read(np.arange(n))
+    before = last = np.zeros(n, np.int64)
+    for t in range(steps):
+        k = n - (t >= n_ids - (n - 1) * steps)
+        model.predict(before[:k], last[:k])
+        first, second, total = model.first[model.case], model.second[model.case], model.total[model.case]
+        part = lanes.span[:k] // total.astype(np.uint64)
+        at = np.minimum(((code[:k] - lanes.low[:k]) // part).astype(np.int64), total - 1)
+        which = (at >= first).astype(np.int64) + (at >= second)
+        x = np.where(which == 0, *model.guess)
         rest = np.flatnonzero(which == 2)
-        if len(rest):
-            node = np.zeros(len(rest), np.int64)
-            for level in range(4):
-                part = None if known is None else (x[rest] >> (12 - 4 * level)) & 15
-                part = coder.symbol(rest, tree[level][rest, node], part)
-                tree[level][rest, node, part] += GAIN
-                node = node * 16 + part
-            x[rest] = node
-        ids[:k, t] = x
-        for o in (0, 1):
-            right[o, lanes, trust[o], which] += 2
-            hit = x == guess[o]
-            sure[o, lanes, slots[o]] = np.where(hit, np.minimum(trust[o] + 1, 3), 0)
-            next_[o, lanes, slots[o]] = x
-        before[:k], last[:k] = last[:k], x
-    return ids
+        # A damaged block may point anywhere; its checksum tells.
+        x[rest] = np.clip(np.searchsorted(model.ends, at[rest] - second[rest], side="right"), 0, size - 1)
+        count = model.count[x]
+        start = np.where(which == 2, second + model.ends[x] - count, first * which)
+        width = np.where(which == 2, count, np.where(which == 1, second - first, first))
+        full, _ = lanes.narrow(part, start, width)
+        code[full] = (code[full] << WORD) | read(full)
+        model.learn(x, which)
+        table[t, :k] = x
+        before, last = last[:k], x
+    return table.T.ravel()[:n_ids]
 
 
 def compress(ids: np.ndarray) -> bytes:
-    """Ids below 65,536 as bytes: a head, then each block's size, words and checksum, then the words."""
-    if not len(ids):
-        return MAGIC + struct.pack("<I", 0)
-    if ids.max() >= 1 << 16:
+    """Ids below 65,536 as bytes: a head, then each block's head, words per lane, and words."""
+    if len(ids) and ids.max() >= 1 << 16:
         raise ValueError("ids must be below 65536")
-    n = -(-len(ids) // BLOCK)
-    sizes = np.full(n, BLOCK)
-    sizes[-1] = len(ids) - BLOCK * (n - 1)
-    table = np.zeros(n * BLOCK, np.int64)
-    table[: len(ids)] = ids
-    coder = _Coder(n)
-    _run(coder, sizes, table.reshape(n, BLOCK)[:, : sizes.max()].copy())
-    streams = coder.streams()
-    raw = ids.astype("<u4")
-    heads = [(s, len(w), zlib.crc32(raw[k * BLOCK : k * BLOCK + s].tobytes())) for k, (s, w) in enumerate(zip(sizes.tolist(), streams))]
-    return b"".join([MAGIC, struct.pack("<I", n), np.array(heads, "<u4").tobytes(), *(w.astype("<u4").tobytes() for w in streams)])
+    out = [MAGIC, struct.pack("<I", -(-len(ids) // BLOCK))]
+    for k in range(0, len(ids), BLOCK):
+        part = ids[k : k + BLOCK]
+        size = int(part.max()) + 1
+        counts, words = _encode(part, size)
+        out += [struct.pack("<IIII", len(part), size, len(words), zlib.crc32(part.astype("<u4").tobytes()))]
+        out += [counts.astype("<u2").tobytes(), words.astype("<u4").tobytes()]
+    return b"".join(out)
 
 
 def decompress(data: bytes) -> np.ndarray:
     """The ids that ``compress`` was given; raises ValueError where a checksum doesn't hold."""
     if data[: len(MAGIC)] != MAGIC:
         raise ValueError("not a token block file")
-    at = len(MAGIC) + 4
-    (n,) = struct.unpack_from("<I", data, len(MAGIC))
-    if not n:
-        return np.zeros(0, np.uint32)
-    heads = np.frombuffer(data, "<u4", 3 * n, at).reshape(n, 3).astype(np.int64)
-    words = np.frombuffer(data, "<u4", -1, at + 12 * n)
-    streams = np.split(words, np.cumsum(heads[:, 1])[:-1])
-    ids = _run(_Coder(n, streams), heads[:, 0], None).astype("<u4")
-    blocks = [row[:size] for row, size in zip(ids, heads[:, 0].tolist())]
-    if any(zlib.crc32(b.tobytes()) != crc for b, crc in zip(blocks, heads[:, 2].tolist())):
-        raise ValueError("a block is damaged")
-    return np.concatenate(blocks)
+    (blocks,) = struct.unpack_from("<I", data, len(MAGIC))
+    at, out = len(MAGIC) + 4, [np.zeros(0, "<u4")]
+    for _ in range(blocks):
+        n, size, n_words, crc = struct.unpack_from("<IIII", data, at)
+        lanes = _shape(n)[0]
+        counts = np.frombuffer(data, "<u2", lanes, at + 16).astype(np.int64)
+        at += 16 + 2 * lanes
+        out.append(_decode(n, size, counts, np.frombuffer(data, "<u4", n_words, at)).astype("<u4"))
+        at += 4 * n_words
+        if zlib.crc32(out[-1].tobytes()) != crc:
+            raise ValueError("a block is damaged")
+    return np.concatenate(out)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewscope.llm import chat, decontamination, fertility, lines, packing, quality, samples, simhash, surrogates, token_files, toxicity
 from reviewscope.llm.components import connected_components
-from reviewscope.llm.range_coder import compress, decompress
+from reviewscope.llm.range_coder import BLOCK, compress, decompress
 from reviewscope.llm.token_ids import encoder
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -171,9 +171,11 @@ def test_packed_pieces_hold_every_id_once(spark):
 
 def test_range_coder_round_trip():
     r = np.random.default_rng(1)
-    for n in (0, 1, 2047, 2048, 2049, 7000):
+    for n in (0, 1, 255, 256, 257, 7000, BLOCK + 300):
         for ids in (r.integers(0, 65536, n), np.zeros(n, int), r.integers(0, 50, n)):
             assert (decompress(compress(ids.astype(np.uint32))) == ids).all()
+    text = np.tile(r.integers(0, 65536, 500), 100)
+    assert len(compress(text)) < len(text) / 2
     damaged = bytearray(compress(r.integers(0, 9, 3000).astype(np.uint32)))
     damaged[-20] ^= 1  # made up: one flipped bit
     with pytest.raises(ValueError):
