@@ -34,33 +34,49 @@ class _Model:
 
     def __init__(self, size: int):
         self.count = np.ones(size, np.int64)
-        self.next = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(size, np.int64)
-        self.record = np.zeros(1 << SLOT_BITS, np.int64), np.zeros(size, np.int64)
+        # An entry is four times the foretold id, plus its record: 0 to 3, up when right.
+        self.entries = np.zeros(1 << SLOT_BITS, np.int32), np.zeros(size, np.int32)
         # By both records: how often order 2 was right, order 1 was, and neither was.
         self.right = np.ones((16, 3), np.int64)
+        self.step, self.heard = 0, []
         self._sum()
 
     def _sum(self) -> None:
         self.ends = np.cumsum(self.count)
         total = self.ends[-1]
         share = np.clip(total * self.right[:, :2] // self.right[:, 2:], 1, MOST * total)
-        self.first, self.second, self.total = share[:, 0], share[:, 0] + share[:, 1], share.sum(axis=1) + total
-
-    def predict(self, before: np.ndarray, last: np.ndarray) -> None:
-        pair = ((before << 16) | last).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.slots = (pair >> np.uint64(64 - SLOT_BITS)).astype(np.int64), last
-        self.guess = [n[s] for n, s in zip(self.next, self.slots)]
-        self.trust = [r[s] for r, s in zip(self.record, self.slots)]
-        self.case = self.trust[0] * 4 + self.trust[1]
+        self.first, self.second, self.total = share[:, 0].copy(), share.sum(axis=1), share.sum(axis=1) + total
+
+    def predict(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where order 1, order 0 and nothing begin in each lane's range."""
+        pair = (before * 0x9E3779B1 + last * 0x85EBCA77) >> 12
+        self.slots = pair & ((1 << SLOT_BITS) - 1), last
+        self.found = [e.take(s) for e, s in zip(self.entries, self.slots)]
+        self.guess = [f >> 2 for f in self.found]
+        self.case = (self.found[0] & 3) * 4 + (self.found[1] & 3)
+        return self.first.take(self.case), self.second.take(self.case), self.total.take(self.case)
+
+    def place(self, ids: np.ndarray, which: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and width of each id in its lane's range."""
+        start, width = first * (which == 1), np.where(which == 1, second - first, first)
+        self.rest = np.flatnonzero(which == 2)
+        self.new = ids.take(self.rest)
+        width[self.rest] = count = self.count.take(self.new)
+        start[self.rest] = second.take(self.rest) + self.ends.take(self.new) - count
+        return start, width
 
     def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
         self.right += np.bincount(self.case * 3 + which, minlength=48).reshape(16, 3)
-        self.count += GAIN * np.bincount(ids[which == 2], minlength=len(self.count))
-        for next_, record, slots, guess, trust in zip(self.next, self.record, self.slots, self.guess, self.trust):
-            hit = ids == guess
-            next_[slots] = np.where(hit | (trust > 0), guess, ids)
-            record[slots] = np.where(hit, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
-        self._sum()
+        self.heard.append(self.new)
+        fresh = (ids << 2).astype(np.int32)
+        for entries, slots, found in zip(self.entries, self.slots, self.found):
+            missed = np.where(found & 3, found - 1, fresh)
+            entries[slots] = np.where((found ^ fresh) < 4, np.minimum(found + 1, found | 3), missed)
+        self.step += 1
+        if self.step <= 16 or self.step % 8 == 0:  # summing up all counts costs as much as many ids
+            self.count += GAIN * np.bincount(np.concatenate(self.heard), minlength=len(self.count))
+            self.heard = []
+            self._sum()
 
 
 class _Lanes:
@@ -72,8 +88,8 @@ class _Lanes:
     def narrow(self, part: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Narrow each range to its symbol's; returns the lanes with a settled word, and the words."""
         k = len(part)
-        self.low[:k] += start.astype(np.uint64) * part
-        self.span[:k] = size.astype(np.uint64) * part
+        self.low[:k] += start.view(np.uint64) * part
+        self.span[:k] = size.view(np.uint64) * part
         full = np.flatnonzero(self.span[:k] <= LOW)
         a, b = self.low[full], self.span[full]
         # A range across a word boundary is cut at it, which settles the upper word.
@@ -99,13 +115,9 @@ def _encode(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     for t in range(steps):
         k = n - (t >= len(ids) - (n - 1) * steps)
         x = table[t, :k]
-        model.predict(before[:k], last[:k])
-        which = np.where(x == model.guess[0], 0, np.where(x == model.guess[1], 1, 2))
-        first, second = model.first[model.case], model.second[model.case]
-        count = model.count[x]
-        start = np.where(which == 2, second + model.ends[x] - count, first * which)
-        width = np.where(which == 2, count, np.where(which == 1, second - first, first))
-        out.append(lanes.narrow(lanes.span[:k] // model.total[model.case].astype(np.uint64), start, width))
+        first, second, total = model.predict(before[:k], last[:k])
+        which = (2 - (x == model.guess[1])) * (x != model.guess[0])
+        out.append(lanes.narrow(lanes.span[:k] // total.view(np.uint64), *model.place(x, which, first, second)))
         model.learn(x, which)
         before, last = last[:k], x
     # Every range spans a whole word, so the next word with zeros after it lies within.
@@ -133,19 +145,15 @@ def _decode(n_ids: int, size: int, counts: np.ndarray, words: np.ndarray) -> np.
     before = last = np.zeros(n, np.int64)
     for t in range(steps):
         k = n - (t >= n_ids - (n - 1) * steps)
-        model.predict(before[:k], last[:k])
-        first, second, total = model.first[model.case], model.second[model.case], model.total[model.case]
-        part = lanes.span[:k] // total.astype(np.uint64)
+        first, second, total = model.predict(before[:k], last[:k])
+        part = lanes.span[:k] // total.view(np.uint64)
         at = np.minimum(((code[:k] - lanes.low[:k]) // part).astype(np.int64), total - 1)
         which = (at >= first).astype(np.int64) + (at >= second)
-        x = np.where(which == 0, *model.guess)
+        x = np.where(which == 0, *model.guess).astype(np.int64)
         rest = np.flatnonzero(which == 2)
         # A damaged block may point anywhere; its checksum tells.
         x[rest] = np.clip(np.searchsorted(model.ends, at[rest] - second[rest], side="right"), 0, size - 1)
-        count = model.count[x]
-        start = np.where(which == 2, second + model.ends[x] - count, first * which)
-        width = np.where(which == 2, count, np.where(which == 1, second - first, first))
-        full, _ = lanes.narrow(part, start, width)
+        full, _ = lanes.narrow(part, *model.place(x, which, first, second))
         code[full] = (code[full] << WORD) | read(full)
         model.learn(x, which)
         table[t, :k] = x
