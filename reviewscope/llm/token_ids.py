@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,8 @@ class TextEncoder:
         self.count = np.zeros(1 << 14, np.int32)
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without offsets, which nothing reads
+        return np.array(found.ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
         for k in range(0, len(words), 2000):
@@ -76,16 +78,19 @@ class TextEncoder:
         sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False)
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         # The piece before the leading mark is always empty and is left out.
         inner = np.ones(len(codes), bool)
         begins = np.cumsum(sizes) - sizes
         inner[begins] = False
-        odd = np.array([not (b := w[1:] if w[:1] == "\n" else w) or b[0].isspace() or b[-1].isspace() for w in words])
+        bare = pc.replace_substring_regex(coded.dictionary, r"\A\n", "")
+        odd = pc.or_(pc.equal(bare, ""), pc.not_equal(bare, pc.utf8_trim_whitespace(bare))).to_numpy(zero_copy_only=False)
         if len(self.slot) > MEMORY_WORDS:
             self._forget()
-        self._learn([w for w, o in zip(words, odd) if not o and w not in self.slot])
-        slots = np.array([0 if o else self.slot[w] for w, o in zip(words, odd)], np.int64)
+        slots = np.fromiter(map(self.slot.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero((slots < 0) & ~odd)
+        slots[new] = len(self.slot) + np.arange(len(new))
+        self._learn([words[k] for k in new.tolist()])
         doc = np.repeat(np.arange(n), sizes)[inner]
         codes = codes[inner]
         whole = np.unique(doc[odd[codes]])  # texts that the words alone do not settle
