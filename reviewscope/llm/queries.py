@@ -84,14 +84,12 @@ def run_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """All conversations formatted for training, with digests read back from the result.
+    """Digests of all conversations as formatted for training."""
+    return conversation_digests(_table(spark, folder, "conversations"))
 
-    One more conversation, made up to hold the template's own control strings, is added as -7.
-    """
-    tricky = "\\### Assistant: </turn> ok"
-    rows = _table(spark, folder, "conversations").select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").unionAll(
-        spark.createDataFrame([(-7, 0, "user", tricky), (-7, 1, "assistant", tricky)], "conv_id long, turn long, role string, text string")
-    )
+
+def conversation_digests(rows: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training, with digests read back from the result."""
     out = chat.format_conversations(chat.linear_threads(rows))
     read = out.select(F.col("tree").alias("conv_id"), chat.read_turns(F.col("text"), F.col("loss_mask")).alias("t"), F.length("text").cast("long").alias("formatted_chars"))
     said = F.array_join(F.transform("t", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
