@@ -94,3 +94,41 @@ def filter_min_reviews(summary: DataFrame, min_reviews: int = 1000, column: str
 def with_review_length(reviews: DataFrame, source: str = "review") -> DataFrame:
     """Add ``review_length`` in code points."""
     return reviews.withColumn("review_length", text_length(source))
+
+
+def review_quality_report(reviews: DataFrame, titles: DataFrame) -> DataFrame:
+    """How many review rows break each data-quality rule; a row may break several."""
+    known = titles.select(F.col("appid").cast("int").alias("appid"), F.lit(True).alias("known")).distinct()
+    c = F.col
+    rules = {
+        "missing_game": c("appid").isNull(),
+        "unknown_game": c("appid").isNotNull() & c("known").isNull(),
+        "bad_vote": c("voted_up").isNull() | ~c("voted_up").isin(0, 1),
+        "bad_playtime": c("author_playtime_at_review").isNull() | (c("author_playtime_at_review") < 0),
+        "playtime_over_total": c("author_playtime_at_review") > c("author_playtime_forever"),
+        "updated_before_created": c("timestamp_updated") < c("timestamp_created"),
+        "untidy_language": c("language").isNull() | (c("language") == "") | c("language").rlike("[ A-Z]"),
+        "empty_review": c("review").isNull() | c("review").rlike(r"\A[ \t\n\r]*\z"),
+    }
+    broken = [F.count_if(rule).alias(name) for name, rule in rules.items()]
+    # Summed per version first: what is beyond the first row of each is a repeat.
+    versions = reviews.join(known, "appid", "left").groupBy("recommendationid", "timestamp_updated").agg(F.count("*").alias("n"), *broken)
+    total = versions.agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in rules], F.sum(c("n") - 1).alias("repeated_row"))
+    names = [*rules, "repeated_row"]
+    listed = F.array(*[F.struct(F.lit(r).alias("rule"), F.coalesce(r, F.lit(0)).alias("failing_rows")) for r in names])
+    return total.select("n", F.explode(listed).alias("r")).select("r.rule", "r.failing_rows", (c("r.failing_rows") / c("n")).alias("failing_share"))
+
+
+REVIEW_QUALITY_REPORT_SQL = r"""
+WITH r AS (SELECT * FROM reviews), n AS (SELECT count(*) AS n FROM r), c AS (
+  SELECT 'missing_game' AS rule, count(*) AS failing_rows FROM r WHERE appid IS NULL
+  UNION ALL SELECT 'unknown_game', count(*) FROM r WHERE appid IS NOT NULL AND appid NOT IN (SELECT appid FROM app_titles WHERE appid IS NOT NULL)
+  UNION ALL SELECT 'bad_vote', count(*) FROM r WHERE voted_up IS NULL OR voted_up NOT IN (0, 1)
+  UNION ALL SELECT 'bad_playtime', count(*) FROM r WHERE author_playtime_at_review IS NULL OR author_playtime_at_review < 0
+  UNION ALL SELECT 'playtime_over_total', count(*) FROM r WHERE author_playtime_at_review > author_playtime_forever
+  UNION ALL SELECT 'updated_before_created', count(*) FROM r WHERE timestamp_updated < timestamp_created
+  UNION ALL SELECT 'untidy_language', count(*) FROM r WHERE language IS NULL OR language = '' OR regexp_matches(language, '[ A-Z]')
+  UNION ALL SELECT 'empty_review', count(*) FROM r WHERE review IS NULL OR regexp_full_match(review, '[ \t\n\r]*')
+  UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM r) - (SELECT count(*) FROM (SELECT DISTINCT recommendationid, timestamp_updated FROM r)))
+SELECT rule, failing_rows, failing_rows / nullif(n, 0) AS failing_share FROM c, n
+"""

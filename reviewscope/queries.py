@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope import tables
-from reviewscope.operators import cleaning, cohorts, games, lengths, model, profile, rows, trends, versions
+from reviewscope.operators import cleaning, cohorts, games, history, lengths, model, profile, rows, texts, trends, versions
 from reviewscope.plans import ingest, reports, study, upsert
 from reviewscope.session import materialize, work_path
 from reviewscope.sources import csv as csvio
@@ -343,3 +343,31 @@ def run_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_file_inventory(_records(spark, tables_dir))
 
 
+# -- texts and history --
+
+
+def run_language_script_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return texts.language_script_mismatch(_reviews(spark, tables_dir), tables.run_reviews(spark, tables_dir))
+
+
+def run_copied_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return texts.copied_review_texts(_reviews(spark, tables_dir), tables.run_reviews(spark, tables_dir))
+
+
+def run_sentiment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return texts.sentiment_words(_reviews(spark, tables_dir))
+
+
+def run_run_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the change log as a table and reads it back."""
+    out = work_path(spark, "run_change_log", unique=True)
+    history.run_change_log(tables.run_reviews(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def run_game_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.game_score_history(_reviews(spark, tables_dir))
+
+
+def run_review_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.review_quality_report(_reviews(spark, tables_dir), tables.app_titles(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Opening the review tables of a data folder (``reviews``, ``export_lines``, ``app_titles``)."""
+"""Opening the review tables of a data folder (``reviews``, ``run_reviews``, ``export_lines``, ``app_titles``)."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "export_lines"))
 
 
+def run_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per review that a scrape run saw."""
+    return spark.read.parquet(table_path(tables_dir, "run_reviews"))
+
+
 def app_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The game catalogue: (appid, game)."""
     return spark.read.parquet(table_path(tables_dir, "app_titles"))

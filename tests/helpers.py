@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("reviews", "export_lines", "app_titles")
+TABLES = ("reviews", "run_reviews", "export_lines", "app_titles")
 
 
 def duck(tables_dir: str):
