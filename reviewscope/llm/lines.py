@@ -1,10 +1,15 @@
-"""Drops lines that repeat an earlier line of the corpus, exactly or but for one word.
+"""Drops lines that repeat an earlier line of the corpus, exactly or but for a tenth of the words.
 
-Two different lines are one word apart if, and only if, deleting a word from one or both gives
+Short lines may differ in one word. Two different lines are one word apart if, and only if, deleting a word from one or both gives
 the same words with the gaps in the same place. So each line sends out the hashes of all its
 one-word deletions, equal ones meet in a join, and the words of each match are compared.
 Only lines that share half of their words with another line can be one word apart; the others
 are found first by their halves and send out nothing.
+
+Longer lines may differ in more words. An edit breaks at most RUN of a line's runs of RUN words, so
+with the runs of every line in one order, two lines within e edits share one of their first
+``RUN * e + 1``. Runs that many lines hold come last in that order, which keeps the groups small.
+A line is compared with the earliest ones of each group, and with the others only if none covers it.
 """
 
 from __future__ import annotations
@@ -14,14 +19,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of
 from reviewscope.session import materialize
 
 # Shorter lines are compared exactly: one word is too large a part of them.
-MIN_WORDS = 8
+MIN_WORDS = 4
+# One edit is allowed for so many words of the shorter line, and one at least.
+WORDS_AN_EDIT = 10
+# From here on a line may differ in more than one word.
+LONG = 2 * WORDS_AN_EDIT
+RUN = 3
+# Common runs are looked for in a part of the documents; they decide on speed alone.
+SAMPLE, COMMON_FROM, MOST_COMMON = 1 / 16, 5, 100_000
 BASE = 0x5851F42D4C957F2D
 
 
@@ -51,13 +63,58 @@ def _signed(values: np.ndarray, *tags: np.ndarray | int) -> pa.Array:
     return pa.array(np.asarray(values, np.uint64).view(np.int64))
 
 
+def _runs(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of every run of RUN words of the lines from a to b; these hashes are even."""
+    count = np.maximum(b - a - RUN + 1, 0)
+    start = ragged(a, count)
+    return np.repeat(np.arange(len(a)), count), _signed(sums.stretch(start, start + RUN), RUN).to_numpy() & ~1
+
+
+def _common_runs(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes in order, their ranks from 1 on) of runs that many long lines hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "__text"):
+            sums = _WordSums(split_lines(texts_of(part, "__text"))[1])
+            a, b = sums.at[:-1], sums.at[1:]
+            line, runs = _runs(sums, a[b - a >= LONG], b[b - a >= LONG])
+            order = np.lexsort((runs, line))
+            line, runs = line[order], runs[order]
+            new = np.append(True, (line[1:] != line[:-1]) | (runs[1:] != runs[:-1]))[: len(runs)]
+            yield pa.RecordBatch.from_arrays([pa.array(runs[new])], ["run"])
+
+    held = docs.select(F.col(text).alias("__text")).sample(SAMPLE, seed=1).mapInArrow(run, "run long").groupBy("run").count()
+    top = held.where(F.col("count") >= COMMON_FROM).orderBy("count", "run", ascending=False).limit(MOST_COMMON).collect()
+    runs = np.array([r.run for r in reversed(top)], np.int64)
+    order = np.argsort(runs)
+    return runs[order], order + 1
+
+
+def _first_runs(sums: _WordSums, a: np.ndarray, b: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> pa.ListArray:
+    """The runs by which each line meets those within its edits; none for lines under LONG words."""
+    size = b - a
+    line, runs = _runs(sums, a, np.where(size >= LONG, b, a))
+    rank = np.zeros(len(runs), np.int64)
+    if len(common[0]):
+        at = np.minimum(np.searchsorted(common[0], runs), len(common[0]) - 1)
+        rank = np.where(common[0][at] == runs, common[1][at], 0)
+    order = np.lexsort((runs, rank, line))
+    line, runs = line[order], runs[order]
+    place = np.arange(len(line)) - offsets_of(line, len(a))[line]
+    new = np.append(True, (line[1:] != line[:-1]) | (runs[1:] != runs[:-1]))[: len(runs)]
+    kept = new & (place <= RUN * (size[line] // WORDS_AN_EDIT))
+    return pa.ListArray.from_arrays(pa.array(offsets_of(line[kept], len(a)).astype(np.int32)), pa.array(runs[kept]))
+
+
 def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line, full, halves) of every line that holds a word; lines count from 0.
+    """(key, line, full, size, halves, runs) of every line that holds a word; lines count from 0.
 
     ``halves``: hashes of the first and last half, for the line itself as the longer of a
-    pair and as the shorter one; null for short lines.
+    pair and as the shorter one; for lines that can be one word from one under LONG words. These hashes are odd.
+    ``runs``: see _first_runs.
     """
     kept = docs.select(key, F.col(text).alias("__text"))
+    shared = docs.sparkSession.sparkContext.broadcast(_common_runs(docs, text))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "__text"):
@@ -68,20 +125,20 @@ def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
             some = b > a
             a, b, rows, number = a[some], b[some], rows[some], number[some]
             size = b - a
-            long = size >= MIN_WORDS
+            short = (size >= MIN_WORDS) & (size <= LONG)
             halves = []
             for longer in (size, size + 1):
                 half = longer // 2
                 halves += [_signed(sums.stretch(a, a + half), longer, 1), _signed(sums.stretch(b - half, b), longer, 2)]
-            flat = np.stack([h.to_numpy() for h in halves], axis=1)[long].ravel()
-            ends = np.append(0, np.cumsum(np.where(long, 4, 0))).astype(np.int32)
+            flat = np.stack([h.to_numpy() | 1 for h in halves], axis=1)[short].ravel()
+            ends = np.append(0, np.cumsum(np.where(short, 4, 0))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows)), pa.array(number.astype(np.int32)), _signed(sums.stretch(a, b), size),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                [key, "line", "full", "halves"],
+                 pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), _first_runs(sums, a, b, shared.value)],
+                [key, "line", "full", "size", "halves", "runs"],
             )
 
-    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, halves array<long>")
+    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, halves array<long>, runs array<long>")
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
@@ -120,43 +177,72 @@ def one_word_apart(a: str, b: str) -> bool:
     return x[k + (n >= m) :] == y[k + (m >= n) :]
 
 
+def few_words_apart(a: str, b: str) -> bool:
+    """Whether a becomes b by as many edits of words as the shorter one allows (case of A-Z aside).
+
+    The columns of the edit distance table are kept as bits of its steps up and down.
+    """
+    x, y = (t.encode().lower().split() for t in (a, b))
+    n, m = len(x), len(y)
+    most = max(1, min(n, m) // WORDS_AN_EDIT) if min(n, m) >= MIN_WORDS else 0
+    if abs(n - m) > most:
+        return False
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(x):
+        places[word] = places.get(word, 0) | 1 << i
+    mask = (1 << n) - 1
+    up, down, edits = mask, 0, n
+    for j, word in enumerate(y):
+        same = places.get(word, 0)
+        level = (((same & up) + up) ^ up) | same | down
+        right_up, right_down = down | (mask & ~(level | up)), up & level
+        edits += (right_up >> (n - 1) & 1) - (right_down >> (n - 1) & 1)
+        if edits - (m - 1 - j) > most:
+            return False
+        right_up, right_down = (right_up << 1 | 1) & mask, right_down << 1 & mask
+        up, down = right_down | (mask & ~(same | down | right_up)), right_up & (same | down)
+    return edits <= most
+
+
 def _verified(pairs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             a, b = part.column("words").to_pylist(), part.column("other").to_pylist()
-            yield part.select(["full"]).filter(pa.array([one_word_apart(x, y) for x, y in zip(a, b)], pa.bool_()))
+            yield part.select(["full"]).filter(pa.array([few_words_apart(x, y) for x, y in zip(a, b)], pa.bool_()))
 
     return pairs.select("full", "words", "other").mapInArrow(run, "full long")
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, lines): the numbers, from 0, of each document's lines that an earlier line covers.
+def _meeting(lines: DataFrame) -> DataFrame:
+    """(full, hash) of the halves and runs that different lines share."""
+    held = lines.groupBy("full").agg(F.min(F.concat("halves", "runs")).alias("hashes")).select("full", F.explode("hashes").alias("hash"))
+    group = Window.partitionBy("hash")
+    return held.withColumn("a", F.min("full").over(group)).withColumn("b", F.max("full").over(group)).where("a <> b").select("full", "hash")
 
-    Lines stand in the order of (key, number). A line goes if an earlier one has the same words,
-    or, from MIN_WORDS words on, all but one inserted, deleted or replaced; an earlier line
-    covers later ones even where it goes itself. Case of A-Z and white space do not count.
-    Lines without words always stay. Documents without such lines, null texts included, give
-    no row; rows that repeat a key are one document's lines twice.
-    """
-    lines = materialize(line_hashes(docs, key, text))
-    first = materialize(
-        lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("halves").alias("halves"))
-    )
-    half = first.where("halves is not null").select("full", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.min("full").alias("a"), F.max("full").alias("b")).where("a <> b").select("half")
-    near = half.join(shared, "half", "left_semi").select("full").distinct()
-    # The words of those lines alone, read at their first place.
-    sought = near.join(first, "full").groupBy(F.col(f"at.{key}").alias("__key")).agg(
-        F.collect_list(F.struct(F.col("at.line").alias("line"), "full", "at")).alias("sought")
+
+def _words(docs: DataFrame, first: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:
+    """(full, at, size, words) of the given lines alone, read at their first place."""
+    sought = lines.distinct().join(first, "full").groupBy(F.col(f"at.{key}").alias("__key")).agg(
+        F.collect_list(F.struct(F.col("at.line").alias("line"), "full", "at", "size")).alias("sought")
     )
     found = (
         docs.where(F.col(text).isNotNull())
         .join(sought, F.col(key) == F.col("__key"))
         .select(F.split(text, "\n").alias("lines"), F.explode("sought").alias("s"))
-        .select("s.full", "s.at", F.get("lines", F.col("s.line")).alias("words"))
+        .select("s.full", "s.at", "s.size", F.get("lines", F.col("s.line")).alias("words"))
         .where("words is not null")
     )
-    found = materialize(found.dropDuplicates(["full"]))
+    return materialize(found.dropDuplicates(["full"]))
+
+
+def _covered(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """Lines (full) of the pairs (full, earlier) whose words are close enough."""
+    texts = found.select(F.col("full").alias("earlier"), F.col("words").alias("other"))
+    return materialize(_verified(pairs.join(found, "full").join(texts, "earlier")).distinct())
+
+
+def _one_word_pairs(found: DataFrame) -> DataFrame:
+    """(full, earlier) for each line that is one word from an earlier one."""
     cut = _deletions(found)
     own = F.struct("at", "full")
     # The earliest line of each (rest, gap), and of each rest as a whole line or as a longer one.
@@ -170,9 +256,39 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     inserted = longer.where("w.at < at").select("full", F.col("w").alias("e")).unionAll(
         longer.where("w.at > at").groupBy(F.col("w.full").alias("full")).agg(F.min(own).alias("e"))
     )
-    pairs = replaced.unionAll(inserted).select("full", F.col("e.full").alias("earlier")).distinct()
-    texts = found.select(F.col("full").alias("earlier"), F.col("words").alias("other"))
-    covered = _verified(pairs.join(found, "full").join(texts, "earlier")).distinct().withColumn("near", F.lit(True))
+    return replaced.unionAll(inserted).select("full", F.col("e.full").alias("earlier")).distinct()
+
+
+def _pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(full, earlier) of lines that share a run and whose lengths allow a match."""
+    e = earlier.select("hash", F.struct("at", "full", "size").alias("e"))
+    near = F.abs(F.col("size") - F.col("e.size")) * WORDS_AN_EDIT <= F.least("size", "e.size")
+    return later.join(e, "hash").where((F.col("e.at") < F.col("at")) & near).select("full", F.col("e.full").alias("earlier")).distinct()
+
+
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, lines): the numbers, from 0, of each document's lines that an earlier line covers.
+
+    Lines stand in the order of (key, number). A line goes if an earlier one has the same words,
+    or, where both have MIN_WORDS words or more, becomes it by inserting, deleting or replacing
+    one word for every WORDS_AN_EDIT of the shorter line, or one at all; an earlier line
+    covers later ones even where it goes itself. Case of A-Z and white space do not count.
+    Lines without words always stay. Documents without such lines, null texts included, give
+    no row; rows that repeat a key are one document's lines twice.
+    """
+    lines = materialize(line_hashes(docs, key, text))
+    first = materialize(lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
+    shared = materialize(_meeting(lines))
+    runs = materialize(shared.where("hash % 2 = 0").join(first, "full"))
+    # The earliest line of each length in a group covers most of the others.
+    leads = runs.groupBy("hash", "size").agg(F.min(F.struct("at", "full")).alias("e")).select("hash", "size", "e.*")
+    pairs = materialize(_pairs(runs, leads))
+    sought = shared.where("hash % 2 <> 0").select("full").unionAll(pairs.select("full")).unionAll(pairs.select("earlier"))
+    found = _words(docs, first, sought, key, text)
+    covered = _covered(pairs.unionAll(_one_word_pairs(found.where(F.col("size") <= LONG))).distinct(), found)
+    pairs = materialize(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs, ["full", "earlier"], "left_anti"))
+    found = _words(docs, first, pairs.select("full").unionAll(pairs.select("earlier")), key, text)
+    covered = covered.unionAll(_covered(pairs, found)).withColumn("near", F.lit(True))
     verdict = first.join(covered, "full", "left").select("full", "at", "near")
     return (
         lines.join(verdict, "full")

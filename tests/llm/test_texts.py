@@ -127,6 +127,36 @@ def test_repeated_lines_against_all_pairs(spark):
     assert {row.doc_id: row.lines for row in lines.repeated_lines(_docs(spark, texts)).collect()} == want
 
 
+def test_longer_lines_may_differ_in_more_words(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SAMPLE", 1.0)  # so that some runs count as common
+    r = random.Random(6)
+    opening = [f"o{i}" for i in range(12)]
+    base = [opening * (i % 2) + [r.choice("abcdefghijklmnop") for _ in range(r.choice([4, 6, 18, 20, 21, 35, 60]))] for i in range(16)]
+    made = []
+    for _ in range(220):
+        words = list(r.choice(base))
+        for _ in range(r.randint(0, len(words) // 10 + 1)):
+            at = r.randrange(len(words))
+            words[at : at + r.randint(0, 1)] = r.choice([[], ["x"], ["y"]])
+        made.append(words)
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    def close(a, b):
+        least = min(len(a), len(b))
+        return a == b or (least >= 4 and edits(a, b) <= max(1, least // 10))
+
+    want = {i for i, a in enumerate(made) if any(close(a, b) for b in made[:i])}
+    got = {row.doc_id for row in lines.repeated_lines(_docs(spark, [" ".join(w) for w in made])).collect()}
+    assert got == want and 50 < len(want) < 215
+
+
 def test_edited_passages_are_found():
     r = random.Random(5)
     passages = [t[:250] for t in _random_texts(20)]
