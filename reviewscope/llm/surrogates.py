@@ -6,7 +6,7 @@ none gets a value that occurs in the texts. Surrogates follow from a secret key.
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,12 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 # What every match holds: cheap to look for in texts that have no private data.
 HINT = rf"[0-9@=:]|AKIA|{PATTERNS['name']}"
-MAX_ROUNDS = 60
+# What stands before a password, and how many letters or digits one needs to keep its form.
+LEAD = r"^[^=:]*[=:]\s?[\"']?"
+FEWEST_FREE = 6
+ALPHANUMERIC = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+# Draws in a value's own form before longer ones are made.
+SAME_LENGTH_ROUNDS = 8
 
 
 def _draw(key: str, most: int | Column, *parts: Column) -> Column:
@@ -70,6 +75,25 @@ def _same_form(value: Column, key: str, attempt: Column, keep: Column) -> Column
     return F.array_join(F.transform(F.split(value, ""), redrawn), "")
 
 
+def _drawn_text(value: Column, key: str, attempt: Column, length: Column, chars: str) -> Column:
+    """So many of the characters, none for lengths under 1."""
+    places = F.when(length > 0, F.sequence(F.lit(1), F.greatest(length, F.lit(1)))).otherwise(F.array().cast("array<int>"))
+    return F.array_join(F.transform(places, lambda i: F.substring(
+        F.lit(chars), _draw(key, len(chars), value, attempt, F.lit("more"), i).cast("int") + 1, F.lit(1))), "")
+
+
+def _password(value: Column, key: str, attempt: Column) -> Column:
+    """In the password's own form, or letters and digits if it has too few of them, as masked ones and other scripts do."""
+    lead, quote = F.regexp_extract(value, LEAD, 0), F.regexp_extract(value, "[\"']$", 0)
+    length = F.length(value) - F.length(lead) - F.length(quote)
+    free = F.length(F.regexp_replace(F.substring(value, F.length(lead) + 1, length), "[^A-Za-z0-9]", ""))
+    other = F.regexp_replace(F.substring(value, F.length(lead) + 1, length), r"[^\p{L}\p{N}]|[A-Za-z0-9]", "")
+    text = _drawn_text(value, key, attempt, length + attempt, ALPHANUMERIC)
+    more = _drawn_text(value, key, attempt, attempt - SAME_LENGTH_ROUNDS, ALPHANUMERIC)
+    same = F.substring(_same_form(value, key, attempt, F.length(lead)), F.length(lead) + 1, length)
+    return F.concat(lead, F.when((free < FEWEST_FREE) | (other != ""), text).otherwise(F.concat(same, more)), quote)
+
+
 def _luhn(digits: Column) -> Column:
     """Sum of the check-digit rule over a card number's digits, from the right."""
     numbers = F.transform(F.reverse(F.split(F.regexp_replace(digits, r"\D", ""), "")), lambda c, i: F.when(
@@ -92,7 +116,10 @@ def _surname(value: Column, key: str, attempt: Column) -> Column:
 def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column:
     free = lambda keep: _same_form(value, key, attempt, keep)
     user, domain = F.split_part(value, F.lit("@"), F.lit(1)), F.split_part(value, F.lit("@"), F.lit(2))
-    mail = F.concat(_same_form(user, key, F.concat_ws("/", attempt, domain), F.lit(0)), F.lit("@m"), _draw(key, 10**6, domain), F.lit(".example.net"))
+    # Later attempts add digits, so that some surrogate is always free.
+    more = _drawn_text(value, key, attempt, attempt - SAME_LENGTH_ROUNDS, "0123456789")
+    own = F.when(user.rlike("^[^a-z0-9]*$|[^\\x00-\\x7F]"), _drawn_text(value, key, attempt, F.length(user), "abcdefghijkmnpqrstuvwxyz"))
+    mail = F.concat(F.coalesce(own, _same_form(user, key, F.concat_ws("/", attempt, domain), F.lit(0))), more, F.lit("@m"), _draw(key, 10**6, domain), F.lit(".example.net"))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda c, i: (_draw(key, 254, value, attempt, i) + 1).cast("string")), ".")
     number = free(F.lit(1))
     # The last digit moves so that a valid card number stays valid.
@@ -100,14 +127,17 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
     card = F.concat(F.substring(number, F.lit(1), F.length(number) - 1), last.cast("string"))
     return (
         F.when(kind == "email", mail)
-        .when(kind == "password", free(F.length(F.regexp_extract(value, r"^[^=:]*[=:]\s?", 0))))
-        .when(kind == "access_key", free(F.lit(4)))
-        .when(kind == "ip", octets)
-        .when(kind == "phone", free(F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))))
-        .when(kind == "card", card)
-        .when(kind == "iban", free(F.lit(2)))
+        .when(kind == "password", _password(value, key, attempt))
         .when(kind == "surname", _surname(value, key, attempt))
-        .otherwise(free(F.lit(0)))
+        .otherwise(F.concat(
+            F.when(kind == "access_key", free(F.lit(4)))
+            .when(kind == "ip", octets)
+            .when(kind == "phone", free(F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))))
+            .when(kind == "card", card)
+            .when(kind == "iban", free(F.lit(2)))
+            .otherwise(free(F.lit(0))),
+            more,
+        ))
     )
 
 
@@ -120,7 +150,7 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
     values = materialize(values.distinct())
     originals = values.select(F.col("value").alias("surrogate")).distinct()
     open_, done = values, None
-    for attempt in range(MAX_ROUNDS):
+    for attempt in count():
         drawn = materialize(open_.select("kind", "value", _surrogate(F.col("kind"), F.col("value"), key, F.lit(attempt)).alias("surrogate")))
         taken = originals if done is None else originals.unionAll(done.select("surrogate"))
         fresh = drawn.join(taken, "surrogate", "left_anti")
@@ -129,7 +159,6 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
         open_ = materialize(open_.join(done, ["kind", "value"], "left_anti"))
         if open_.isEmpty():
             return done
-    raise RuntimeError("no free surrogate for some values; their form allows too few")
 
 
 def _given(word: Column, key: str) -> Column:

@@ -239,6 +239,24 @@ def test_surrogates_keep_form_and_identity(spark):
     assert not any(p in r.text for p in private for r in rows)
 
 
+def test_passwords_without_letters_to_redraw_get_surrogates(spark):
+    # All private data here is made up.
+    texts = ["Password: ********", "secret: пароль", "secret: пароль!", "иван@x.org", "pwd=......", "Password: ********"]
+    rows = surrogates.replace_private_data(_docs(spark, texts), "key").orderBy("doc_id").collect()
+    got = [r.text for r in rows]
+    assert [r.n_replaced for r in rows] == [1] * 6 and got[0] == got[5] and len(set(got)) == 5
+    assert got[0].startswith("Password: ") and got[1].startswith("secret: ") and got[4].startswith("pwd=")
+    assert not any(x in t for t in got for x in ("***", "пароль", "иван", "..."))
+
+
+def test_many_values_of_a_narrow_form_all_get_surrogates(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SAME_LENGTH_ROUNDS", 1)
+    monkeypatch.setattr(surrogates, "_same_form", lambda value, *_: value)  # as if no other value of the form were free
+    values = spark.createDataFrame([("ssn", "078-05-1120"), ("password", "pwd=abcdef"), ("email", "a@x.org")], "kind string, value string")  # made up
+    rows = surrogates.surrogate_table(values, "key").collect()
+    assert len({r.surrogate for r in rows} - {r.value for r in rows}) == 3
+
+
 def test_reply_trees_and_round_trip(spark):
     rows = [
         (1, 1, None, "user", "hi ### \\h </turn> \\", 0.0), (1, 2, 1, "assistant", "A\n\\\\x", 0.9), (1, 3, 1, "assistant", "B", 0.1),
