@@ -15,10 +15,38 @@ from reviewscope.session import materialize
 
 # Common given names by gender and script. A name is replaced by another of its own list.
 GIVEN = {
-    "latin_f": "Alice Amelia Anna Camille Carmen Charlotte Clara Elena Emily Emma Hannah Isabel Julia Karen Laura Linda Lucia Margaret Maria Marie Mary Olivia Patricia Sarah Sofia Susan",
-    "latin_m": "Adam Alexander Antonio Benjamin Carlos Charles Daniel David Edward George Hans Henry Jack James Jean John Jose Juan Lukas Michael Oliver Paul Peter Pierre Richard Robert Thomas William",
-    "cyrillic_f": "Анна Вера Галина Дарья Екатерина Елена Ирина Любовь Мария Наталья Ольга Светлана Татьяна Юлия",
-    "cyrillic_m": "Александр Алексей Андрей Борис Виктор Владимир Дмитрий Иван Михаил Николай Павел Пётр Сергей Юрий",
+    "latin_f": (
+        "Abigail Agnes Alexandra Alexis Alice Alicia Allison Amanda Amber Amelia Amy Ana Andrea Angela Anita Ann Anna Anne Annette Antonia Astrid Audrey Ava "
+        "Barbara Beatriz Beth Betty Beverly Birgit Brenda Brigitte Brittany Camille Carla Carmen Carol Caroline Carolyn Catherine Charlotte Cheryl Chloe "
+        "Christina Christine Cindy Clara Claudia Cristina Cynthia Danielle Deborah Debra Denise Diana Diane Donna Doris Dorothy Edith Eleanor Elena Elisabeth "
+        "Elizabeth Ella Ellen Emily Emma Erika Esther Eva Evelyn Fatima Florence Frances Francesca Gabriela Giulia Gloria Greta Hannah Heather Heidi Helen "
+        "Helena Ingrid Irene Isabel Isabella Jacqueline Jane Janet Janice Jennifer Jessica Joan Joanna Johanna Josephine Joyce Juana Judith Judy Julia Juliette "
+        "Karen Karin Katharina Katherine Kathleen Kathryn Katie Kelly Kimberly Kristen Laura Lauren Lena Leonie Linda Lisa Lori Louise Lucia Lucy Manon "
+        "Margaret Margarita Maria Marie Marilyn Marta Martha Martina Mary Megan Melanie Melissa Mia Michelle Monica Monika Nancy Natalie Nathalie Nicole Nina "
+        "Nora Olivia Pamela Patricia Paula Petra Pilar Rachel Rebecca Renate Rosa Rosemary Ruth Sabine Samantha Sandra Sara Sarah Sharon Shirley Silvia Simone "
+        "Sofia Sophia Sophie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Valentina Valerie Vanessa Veronica Victoria Wendy Yvonne Zoe"
+    ),
+    "latin_m": (
+        "Aaron Adam Alain Alan Albert Alberto Alejandro Alex Alexander Alfred Andreas Andrew Anthony Antonio Arthur Austin Benjamin Bernard Bernd Bernhard "
+        "Brandon Brian Bruce Bruno Bryan Carl Carlos Charles Christian Christoph Christopher Craig Daniel David Dennis Diego Dieter Dirk Donald Douglas Dylan "
+        "Eduardo Edward Enrique Eric Erik Ernst Ethan Eugene Felix Fernando Florian Francisco Frank Franz Fritz Gabriel Gary Georg George Gerald Gerhard "
+        "Giovanni Giuseppe Gregory Guillaume Hans Harold Harry Heinrich Helmut Henri Henry Howard Hugo Ian Jack Jacob Jacques James Jan Jason Javier Jean "
+        "Jeffrey Jeremy Jerry Jesse Joe Joel Johannes John Jonas Jonathan Jorge Jose Joseph Joshua Juan Juergen Julien Justin Karl Keith Kenneth Kevin Klaus "
+        "Kyle Larry Laurent Lawrence Leon Liam Logan Louis Luca Luis Lukas Manuel Marcel Marco Mario Markus Martin Matthew Matthias Max Maximilian Michael "
+        "Miguel Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Noah Oliver Oscar Otto Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Ralph "
+        "Raymond Ricardo Richard Robert Roger Roland Ronald Roy Russell Ryan Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steven Sven Terry Theodore "
+        "Thomas Timothy Tobias Tom Tyler Uwe Vincent Walter Wayne Werner William Wolfgang Zachary"
+    ),
+    "cyrillic_f": (
+        "Александра Алина Алла Алёна Анастасия Ангелина Анна Антонина Валентина Валерия Варвара Вера Вероника Виктория Галина Дарья Евгения Екатерина Елена "
+        "Елизавета Жанна Зинаида Зоя Инна Ирина Карина Кристина Ксения Лариса Лидия Любовь Людмила Маргарита Марина Мария Надежда Наталия Наталья Нина Оксана "
+        "Ольга Полина Раиса Римма Светлана София Софья Тамара Татьяна Ульяна Юлия Яна"
+    ),
+    "cyrillic_m": (
+        "Александр Алексей Анатолий Андрей Антон Аркадий Артур Артём Богдан Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир Владислав Вячеслав "
+        "Геннадий Георгий Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Матвей Михаил Никита Николай Олег Павел "
+        "Пётр Роман Руслан Семён Сергей Станислав Степан Тимофей Фёдор Эдуард Юрий Ярослав"
+    ),
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora г-н г-жа"
 SYLLABLES = {
@@ -29,9 +57,9 @@ SYLLABLES = {
 # can only begin where a word does, so that long texts are read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
-    "password": r"(?<!\p{L})(?i:password|passwd|pwd|secret|api_key|token)\s?[=:]\s?[^\s\"',;]{6,}",
+    "password": r"(?<!\p{L})(?i:password|passwd|pwd|secret|api_key|token)[\"']?\s?[=:]\s?(?:\"[^\"\n]{6,}\"|'[^'\n]{6,}'|[\"']?[^\s\"',;]{6,})",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "hex_key": r"\b(?=[a-f]*\d)[0-9a-f]{32,64}\b",
+    "hex_key": r"\b(?:(?=[a-f]*\d)[0-9a-f]{32,64}|(?=[A-F]*\d)[0-9A-F]{32,64})\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b|\b\d{3}-\d{3}-\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
@@ -135,6 +163,7 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: Column) -> Column
             .when(kind == "phone", free(F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))))
             .when(kind == "card", card)
             .when(kind == "iban", free(F.lit(2)))
+            .when((kind == "hex_key") & value.rlike("[A-F]"), F.upper(_same_form(F.lower(value), key, attempt, F.lit(0))))
             .otherwise(free(F.lit(0))),
             more,
         ))

@@ -257,6 +257,18 @@ def test_many_values_of_a_narrow_form_all_get_surrogates(spark, monkeypatch):
     assert len({r.surrogate for r in rows} - {r.value for r in rows}) == 3
 
 
+def test_quoted_secrets_upper_case_keys_and_more_names(spark):
+    # All private data here is made up.
+    key = "9233A8EC" * 5
+    texts = ['password = "hunter22"', f'TOKEN = "{key}"', f"see {key} there", "Jennifer Smith came", "{\"secret\": \"two words, one comma\"}", "pwd='******'"]
+    rows = surrogates.replace_private_data(_docs(spark, texts), "key").orderBy("doc_id").collect()
+    got = [r.text for r in rows]
+    assert [r.n_replaced for r in rows] == [1] * 6
+    assert not any(x in t for t in got for x in ("hunter22", key, "Jennifer", "Smith", "two words", "***"))
+    assert got[0].startswith('password = "') and got[0].endswith('"') and len(got[0]) == len(texts[0])
+    assert set(got[2].split()[1]) <= set("0123456789ABCDEF") and got[4].endswith('"}') and got[5].endswith("'")
+
+
 def test_reply_trees_and_round_trip(spark):
     rows = [
         (1, 1, None, "user", "hi ### \\h </turn> \\", 0.0), (1, 2, 1, "assistant", "A\n\\\\x", 0.9), (1, 3, 1, "assistant", "B", 0.1),
