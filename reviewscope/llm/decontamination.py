@@ -24,6 +24,8 @@ EDIT_RATE = 0.1
 # Benchmark characters that are indexed at a time; each block is one pass over the documents.
 BLOCK_CHARS = 4_000_000
 FILTER_BITS = 21
+# Lines of a passage from so many characters on, and windows of so many, tell it on their own.
+LINE_CHARS, WINDOW_CHARS = 40, 100
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,13 +147,21 @@ def align(passage: np.ndarray, text: np.ndarray, begin: int, width: int, budget:
     return int(row[k]), begin + k + len(passage)
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list, PassageIndex]]:
-    """Benchmark passages in blocks of bounded size; nulls hold none."""
+def passage_parts(passage: str) -> list[str]:
+    """The passage, its longer lines, and windows that overlap by half: what is left of it where lines are gone."""
+    last = max(0, len(passage) - WINDOW_CHARS)
+    windows = [passage[i : i + WINDOW_CHARS] for i in [*range(0, last, WINDOW_CHARS // 2), last]]
+    return list(dict.fromkeys([passage, *(t for t in passage.split("\n") if len(t) >= LINE_CHARS), *windows]))
+
+
+def _blocks(benchmark: DataFrame, item: str, text: str, parts: bool = False) -> Iterator[tuple[list, PassageIndex]]:
+    """Benchmark passages, or all their parts, in blocks of bounded size; nulls hold none."""
     ids, passages, size = [], [], 0
     for row in benchmark.where(F.col(text).isNotNull()).select(item, text).toLocalIterator():
-        ids.append(row[0])
-        passages.append(row[1])
-        size += len(row[1])
+        for passage in passage_parts(row[1]) if parts else [row[1]]:
+            ids.append(row[0])
+            passages.append(passage)
+            size += len(passage)
         if size >= BLOCK_CHARS:
             yield ids, PassageIndex(passages)
             ids, passages, size = [], [], 0
@@ -193,8 +203,8 @@ def find_passages(
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text holds none of the passages, in one pass per block."""
-    for _, index in _blocks(benchmark, item, item_text):
+    """The rows of ``docs`` whose text holds none of the passages and none of their parts, in one pass per block."""
+    for _, index in _blocks(benchmark, item, item_text, parts=True):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

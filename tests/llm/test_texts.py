@@ -172,6 +172,14 @@ def test_edited_passages_are_found():
         assert [(f[0], f[1]) for f in found] == [(0, i)] and found[0][2] <= index.edits[i]
 
 
+def test_documents_with_a_part_of_a_passage_go(spark):
+    a, b, c = (t[:150] for t in _random_texts(3, seed=12))
+    other = _random_texts(4, seed=13)
+    bench = spark.createDataFrame([(1, f"{a}\n{b[:60]}\nyes or no\n{c}")], "item_id int, text string")
+    texts = [other[0], f"{other[1]}\n{b[:30]}q{b[31:60]}\n{other[2]}", f"{other[2]} {c[10:]}", f"{other[3]}\nyes or no\n", f"x\n{a}"]
+    assert {r.doc_id for r in decontamination.without_passages(_docs(spark, texts), bench).collect()} == {0, 3}
+
+
 def test_cuts_are_the_cheapest():
     r = random.Random(2)
     for _ in range(200):
