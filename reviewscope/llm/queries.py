@@ -1,6 +1,6 @@
 """Each text operator applied to the tables of a folder, with production parameters.
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``conversations`` as Parquet;
+The folder holds ``documents``, ``benchmark``, ``labels``, ``conversations`` and ``pages`` as Parquet;
 tokenizer files lie in the folder named by the environment variable TOKENIZER_DIR.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewscope.llm import (
-    chat, decontamination, fertility, lines, packing, quality, samples, simhash, surrogates, token_files, toxicity,
+    chat, decontamination, extraction, fertility, lines, packing, quality, samples, simhash, surrogates, token_files, toxicity,
 )
 from reviewscope.session import work_path
 
@@ -98,3 +98,9 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
         "conv_id", F.size("t").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def run_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    found = extraction.extract_text(_table(spark, folder, "pages"), extraction.fit_extractor(spark))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
