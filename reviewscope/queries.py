@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope import tables
-from reviewscope.operators import cleaning, cohorts, games, history, lengths, model, profile, rows, texts, trends, versions
+from reviewscope.operators import (
+    affinity, cleaning, cohorts, games, history, lengths, model, prediction, profile, rows, texts, timelines, trends, versions,
+)
 from reviewscope.plans import ingest, reports, study, upsert
 from reviewscope.session import materialize, work_path
 from reviewscope.sources import csv as csvio
@@ -305,6 +307,41 @@ def run_helpfulness_by_length(spark: SparkSession, tables_dir: str) -> DataFrame
     return trends.helpfulness_by_length(_reviews(spark, tables_dir))
 
 
+# -- games and authors --
+
+
+def run_similar_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.similar_games(_reviews(spark, tables_dir))
+
+
+def run_suggest_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.suggest_games(_reviews(spark, tables_dir))
+
+
+# -- timelines --
+
+
+def run_score_before_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.score_before_review(_reviews(spark, tables_dir))
+
+
+def run_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.review_bursts(_reviews(spark, tables_dir))
+
+
+def run_score_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timelines.score_change_points(_reviews(spark, tables_dir))
+
+
+# -- predictions --
+
+
+def run_predict_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learns from the reviews before 2024 and scores the others."""
+    path = work_path(spark, "recommendation_model", unique=True)
+    return prediction.predict_recommendation(_reviews(spark, tables_dir), 1_704_067_200, path)
+
+
 # -- exports --
 
 
