@@ -64,6 +64,26 @@ def game_score_history(reviews: DataFrame) -> DataFrame:
     return counts.withColumn("positive_share", F.try_divide("positive_reviews", "review_count"))
 
 
+def review_survival(run_reviews: DataFrame) -> DataFrame:
+    """How many of a game's reviews of either flag were still online some runs after their first.
+
+    A review remains after k runs when the k-th run after its first, or a later one, saw it. All reviews
+    with the same game, flag, first and last run fare alike, so they are counted together.
+    """
+    seen = run_reviews.groupBy("recommendationid").agg(
+        F.min(F.struct("run_no", "appid", "voted_up")).alias("first"), F.max("run_no").alias("last")
+    ).where("first.appid is not null and first.voted_up in (0, 1)")
+    alike = seen.groupBy("first.appid", "first.voted_up", F.col("first.run_no").alias("first_run"), F.col("last").alias("last_run")).agg(F.count("*").alias("n"))
+    runs = run_reviews.select("run_no").distinct()
+    order = runs.select("run_no", F.row_number().over(Window.orderBy("run_no")).alias("at"), F.count("*").over(Window.partitionBy()).alias("runs"))  # one row per run
+    spans = alike.join(order.withColumnRenamed("run_no", "first_run"), "first_run").join(order.select(F.col("run_no").alias("last_run"), F.col("at").alias("end")), "last_run")
+    later = spans.where("at < runs").select("appid", "voted_up", "n", (F.col("end") - F.col("at")).alias("reach"), F.explode(F.expr("sequence(1, int(runs - at))")).alias("runs_later"))
+    counts = later.groupBy("appid", "voted_up", "runs_later").agg(
+        F.sum("n").alias("review_count"), F.sum(F.when(F.col("reach") >= F.col("runs_later"), F.col("n")).otherwise(0)).alias("remaining")
+    )
+    return counts.withColumn("remaining_share", F.col("remaining") / F.col("review_count"))
+
+
 RUN_CHANGE_LOG_SQL = """
 WITH r AS (SELECT DISTINCT recommendationid, run_no, appid, voted_up, review FROM run_reviews),
 runs AS (SELECT run_no, lag(run_no) OVER (ORDER BY run_no) AS before FROM (SELECT DISTINCT run_no FROM run_reviews)),
@@ -92,3 +112,14 @@ SELECT g.appid, g.month, count(k.appid) AS review_count, count(*) FILTER (k.vote
 FROM g LEFT JOIN k ON k.appid = g.appid AND k.month <= g.month AND (k.until IS NULL OR k.until > g.month)
 GROUP BY g.appid, g.month
 """
+
+REVIEW_SURVIVAL_SQL = """
+WITH runs AS (SELECT run_no, row_number() OVER (ORDER BY run_no) AS k FROM (SELECT DISTINCT run_no FROM run_reviews)),
+r AS (SELECT DISTINCT recommendationid, k, appid, voted_up FROM run_reviews JOIN runs USING (run_no)),
+f AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY recommendationid ORDER BY k) = 1),
+l AS (SELECT recommendationid, max(k) AS last FROM r GROUP BY ALL),
+s AS (SELECT appid, voted_up, (runs.k - f.k)::INT AS runs_later, last >= runs.k AS remains FROM f JOIN l USING (recommendationid) JOIN runs ON runs.k > f.k
+  WHERE appid IS NOT NULL AND voted_up IN (0, 1))
+SELECT appid, voted_up, runs_later, count(*) AS review_count, count(*) FILTER (remains) AS remaining, count(*) FILTER (remains) / count(*) AS remaining_share
+FROM s GROUP BY ALL
+"""

@@ -14,19 +14,21 @@ from reviewscope.sources.exports import classify_records
 OUTCOME = "outcome"
 
 
-def ingest_records(records: DataFrame, out_dir: str) -> None:
+def ingest_records(records: DataFrame, out_dir: str, *keep: str) -> None:
     """Classify every record once and write both tables in a single pass.
 
     The output folder holds ``outcome=valid`` (the 24 typed columns plus file_name and
     line_no) and ``outcome=rejected`` (file_name, line_no, line, reason). Header and
-    blank records reach neither. Earlier output at ``out_dir`` is replaced.
+    blank records reach neither. Both keep the record columns named in ``keep`` too. Earlier
+    output at ``out_dir`` is replaced.
     """
-    classified = classify_records(records)
+    classified = classify_records(records, *keep)
     ok = F.col("reason").isNull()
     out = classified.select(
         *[F.when(ok, F.col(c)).alias(c) for c in REVIEW_COLUMNS],
         "file_name",
         "line_no",
+        *keep,
         F.when(~ok, F.col("line")).alias("line"),
         "reason",
         F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias(OUTCOME),
@@ -54,9 +56,10 @@ def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.parquet(path).select(*schema.fieldNames())
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The typed review table written by :func:`ingest_records`."""
-    return _read_part(spark, f"{out_dir.rstrip('/')}/{OUTCOME}=valid", INGESTED_SCHEMA)
+def read_ingested(spark: SparkSession, out_dir: str, *keep: str) -> DataFrame:
+    """The typed review table written by :func:`ingest_records`, with the whole-number columns ``keep``."""
+    schema = T.StructType([*INGESTED_SCHEMA.fields, *(T.StructField(c, T.LongType()) for c in keep)])
+    return _read_part(spark, f"{out_dir.rstrip('/')}/{OUTCOME}=valid", schema)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:

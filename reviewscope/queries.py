@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewscope import tables
 from reviewscope.operators import (
-    affinity, cleaning, cohorts, games, history, lengths, model, prediction, profile, rows, texts, timelines, trends, versions,
+    affinity, cleaning, cohorts, games, history, lengths, model, prediction, profile, rings, rows, texts, timelines, trends, versions,
 )
-from reviewscope.plans import ingest, reports, study, upsert
+from reviewscope.plans import author_sketches, game_report, ingest, reports, search, study, upsert
 from reviewscope.session import materialize, work_path
 from reviewscope.sources import csv as csvio
 from reviewscope.sources import exports
@@ -318,6 +318,24 @@ def run_suggest_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     return affinity.suggest_games(_reviews(spark, tables_dir))
 
 
+def run_coordinated_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rings.coordinated_authors(_reviews(spark, tables_dir))
+
+
+def run_authors_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the daily sketches and answers from them."""
+    folder = work_path(spark, "author_sketches", unique=True)
+    author_sketches.add_reviews(_reviews(spark, tables_dir), folder)
+    return author_sketches.monthly_authors(spark, folder)
+
+
+def run_search_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the word index and answers three searches from it."""
+    folder = work_path(spark, "word_index", unique=True)
+    search.write_index(_reviews(spark, tables_dir), folder)
+    return search.search(spark, folder, ["crash refund", "cozy story music", "Ping region"])
+
+
 # -- timelines --
 
 
@@ -364,6 +382,11 @@ def run_export_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_quarantine(spark, out)
 
 
+def run_export_game_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_path(spark, "export_game_report", unique=True)
+    return game_report.export_game_report(_records(spark, tables_dir), tables.app_titles(spark, tables_dir), out)
+
+
 def run_export_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.export_profile(_records(spark, tables_dir))
 
@@ -402,6 +425,10 @@ def run_run_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def run_review_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.review_survival(tables.run_reviews(spark, tables_dir))
+
+
 def run_game_score_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.game_score_history(_reviews(spark, tables_dir))
 

@@ -89,14 +89,14 @@ def scan_records_typed(records: DataFrame, keep_position: bool = False) -> DataF
     return data_records(records).select(*typed_columns(), *extra)
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Data records with their typed columns and ``reason`` (NULL for valid records).
+def classify_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Data records with their typed columns, ``keep`` and ``reason`` (NULL for valid records).
 
     Each field is converted once; a numeric field is bad when its text is non-empty
     and the conversion gave NULL, so the validity check reuses the conversion.
     """
     texts = data_records(records).select(
-        "file_name", "line_no", "line", "_bad_quote", "_n_fields",
+        "file_name", "line_no", *keep, "line", "_bad_quote", "_n_fields",
         *[_field(i + 1).alias(f"_text{i}") for i in range(N_FIELDS)],
     )
     typed = texts.select(
@@ -108,7 +108,7 @@ def classify_records(records: DataFrame) -> DataFrame:
             text = F.col(f"_text{i}")
             numbers_ok = numbers_ok & (text.isNull() | (text == F.lit("")) | F.col(n).isNotNull())
     return typed.select(
-        *[n for n, _ in REVIEW_FIELDS], "file_name", "line_no", "line", _reason(numbers_ok).alias("reason")
+        *[n for n, _ in REVIEW_FIELDS], "file_name", "line_no", *keep, "line", _reason(numbers_ok).alias("reason")
     )
 
 
