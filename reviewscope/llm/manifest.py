@@ -25,18 +25,19 @@ LEVELS = 6
 RUN = 1 << LEVELS  # nodes that meet in one node after that many levels
 ROOTS = -1  # the tree of the group roots
 
-CLIMB = """
-WITH RECURSIVE climb (row, folded, proof, top, tree, stage, node) AS (
-  SELECT row, now, CAST('' AS BINARY), CAST(NULL AS BINARY), tree, 0, node FROM {leaves}
+# From a node to the one that it leads to: the hash folded with the siblings, and the siblings appended.
+STEP = """
+aggregate({n}.siblings, struct({hash} AS hash, {n}.place AS place), (a, s) -> struct(
+  sha2(if(a.place % 2 = 0, concat(a.hash, lower(hex(s))), concat(lower(hex(s)), a.hash)), 256) AS hash, a.place DIV 2 AS place)).hash,
+aggregate({n}.siblings, {proof}, (a, s) -> concat(a, s)), {n}.up_tree, {n}.up_stage, {n}.up_node
+"""
+CLIMB = f"""
+WITH RECURSIVE climb (key, leaf, top, folded, proof, tree, stage, node) AS (
+  SELECT key, leaf, CAST(NULL AS BINARY), {STEP.format(n="l", hash="l.now", proof="CAST('' AS BINARY)")} FROM {{leaves}} l
   UNION ALL
-  SELECT c.row,
-    aggregate(n.siblings, struct(c.folded AS hash, n.place AS place), (a, s) -> struct(
-      sha2(if(a.place % 2 = 0, concat(a.hash, lower(hex(s))), concat(lower(hex(s)), a.hash)), 256) AS hash, a.place DIV 2 AS place
-    )).hash,
-    aggregate(n.siblings, c.proof, (a, s) -> concat(a, s)),
-    if(n.tree = {roots} AND n.stage = 0, n.hash, c.top), n.up_tree, n.up_stage, n.up_node
-  FROM climb c JOIN {nodes} n ON n.tree = c.tree AND n.stage = c.stage AND n.node = c.node)
-SELECT row, folded, proof, top FROM climb WHERE tree IS NULL
+  SELECT key, leaf, if(n.tree = {ROOTS} AND n.stage = 0, n.hash, c.top), {STEP.format(n="n", hash="c.folded", proof="c.proof")}
+  FROM climb c JOIN {{nodes}} n ON n.tree = c.tree AND n.stage = c.stage AND n.node = c.node)
+SELECT key, leaf, lower(hex(top)) AS subroot, sha2(lower(hex(proof)), 256) AS proof_sha256, folded FROM climb WHERE tree IS NULL
 """
 
 
@@ -77,30 +78,29 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found["top"].append(row[0])
         kinds = {"siblings": pa.list_(pa.list_(pa.binary())), "top": pa.binary()}
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("tree", "size", "run", "nodes", "hashes")), *(pa.array(found[k], t) for k, t in kinds.items())],
-            ["tree", "size", "run", "nodes", "hashes", *found],
+            [*batch.columns, *(pa.array(found[k], t) for k, t in kinds.items())], [*batch.schema.names, *found]
         )
 
 
 def _store_trees(nodes: DataFrame, path: str) -> DataFrame:
-    """Write all levels over ``nodes`` (tree, size, node, place, hash); return (tree, hash) of the tops.
+    """Write all levels over ``nodes`` (tree, size, node, place, hash, key); return (tree, hash) of the tops.
 
     ``size`` is the number of nodes of the tree, ``place`` the node's place in it, and ``node``
     names it. Trees shrink to a 64th with each stage until one node is left.
     """
-    spark, stage = nodes.sparkSession, 0
-    tops = None
+    spark, stage, tops, kind = nodes.sparkSession, 0, None, dict(nodes.dtypes)["key"]
     while True:
         grouped = nodes.groupBy("tree", "size", F.expr(f"place DIV {RUN}").alias("run")).agg(
-            F.sort_array(F.collect_list(F.struct("place", "node", "hash"))).alias("n")
-        ).select("tree", "size", "run", F.col("n.node").alias("nodes"), F.col("n.hash").alias("hashes"))
-        schema = "tree long, size long, run long, nodes array<long>, hashes array<binary>, siblings array<array<binary>>, top binary"
+            F.sort_array(F.collect_list(F.struct("place", "node", "hash", "key"))).alias("n")
+        ).select("tree", "size", "run", F.col("n.node").alias("nodes"), F.col("n.key").alias("keys"), F.col("n.hash").alias("hashes"))
+        schema = f"tree long, size long, run long, nodes array<long>, keys array<{kind}>, hashes array<binary>, siblings array<array<binary>>, top binary"
         grouped.mapInArrow(_runs, schema).write.parquet(f"{path}/stage={stage}")
         runs = spark.read.parquet(f"{path}/stage={stage}")
         done = runs.where(F.col("size") <= RUN).select("tree", F.col("top").alias("hash"))
         tops = done if tops is None else tops.unionAll(done)
         nodes = runs.where(F.col("size") > RUN).select(
-            "tree", F.ceil(F.col("size") / RUN).alias("size"), F.col("run").alias("node"), F.col("run").alias("place"), F.col("top").alias("hash")
+            "tree", F.ceil(F.col("size") / RUN).alias("size"), F.col("run").alias("node"), F.col("run").alias("place"), F.col("top").alias("hash"),
+            F.lit(None).cast(kind).alias("key"),
         )
         if nodes.isEmpty():
             return tops
@@ -113,38 +113,29 @@ def write_manifest(docs: DataFrame, path: str, key: str = "doc_id", group: str =
     Rows that share a key stand in the order of their hashes; null keys and null groups come
     first. An empty table has no root. Other columns than ``columns`` do not count.
     """
-    spark = docs.sparkSession
     hashed = docs.select(F.col(group).alias("group"), F.col(key).alias("key"), leaf_hash(columns).alias("leaf"))
     ordered = _numbered(materialize(hashed), "group", "key", "leaf")
     # A group's tree is named by its first row, so trees are in group order too.
     trees = ordered.groupBy("group").agg(F.min("row").alias("tree"), F.count("*").alias("size"))
-    leaves = ordered.join(trees, ordered["group"].eqNullSafe(trees["group"])).select(
-        "row", "key", "leaf", "tree", "size", (F.col("row") - F.col("tree")).alias("node")
-    )
-    leaves.write.parquet(f"{path}/leaves")
-    leaves = spark.read.parquet(f"{path}/leaves")
-    tops = _store_trees(leaves.select("tree", "size", "node", F.col("node").alias("place"), F.unhex("leaf").alias("hash")), f"{path}/groups")
+    place = F.col("row") - F.col("tree")
+    leaves = ordered.join(trees, ordered["group"].eqNullSafe(trees["group"]))
+    tops = _store_trees(leaves.select("tree", "size", place.alias("node"), place.alias("place"), F.unhex("leaf").alias("hash"), "key"), f"{path}/groups")
     tops = _numbered(tops, "tree")
     count = tops.count()
-    above = tops.select(F.lit(ROOTS).cast("long").alias("tree"), F.lit(count).cast("long").alias("size"), F.col("tree").alias("node"), F.col("row").alias("place"), "hash")
+    above = tops.select(F.lit(ROOTS).cast("long").alias("tree"), F.lit(count).cast("long").alias("size"), F.col("tree").alias("node"), F.col("row").alias("place"), "hash", F.lit(None).cast("int").alias("key"))
     _store_trees(above, f"{path}/roots").write.parquet(f"{path}/root")
 
 
 def _nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored node with its siblings and the node that it leads to (none for the last)."""
-    def read(part: str) -> DataFrame:
-        runs = spark.read.parquet(f"{path}/{part}")
-        last = F.col("size") <= RUN
-        member = F.posexplode(F.arrays_zip("nodes", "hashes", "siblings")).alias("at", "m")
-        up = lambda done, more: F.when(last, done).otherwise(more)
-        ends = F.lit(None).cast("long") if part == "roots" else F.lit(ROOTS).cast("long")
-        return runs.select("*", member).select(
-            "tree", "stage", F.col("m.nodes").alias("node"), (F.col("run") * RUN + F.col("at")).alias("place"), F.col("m.hashes").alias("hash"),
-            F.col("m.siblings").alias("siblings"), up(ends, F.col("tree")).alias("up_tree"), up(F.lit(0), F.col("stage") + 1).alias("up_stage"),
-            up(F.col("tree"), F.col("run")).alias("up_node"),
-        )
-
-    return read("groups").unionAll(read("roots"))
+    """The stored nodes of a folder, each with its siblings and the node that it leads to (none from the root's run)."""
+    runs = spark.read.parquet(path)
+    last, above = F.col("size") <= RUN, F.when(F.col("tree") != ROOTS, F.lit(ROOTS))
+    up = lambda done, more: F.when(last, done).otherwise(more)
+    return runs.select("*", F.posexplode(F.arrays_zip("nodes", "keys", "hashes", "siblings")).alias("at", "m")).select(
+        "tree", "stage", F.col("m.nodes").alias("node"), F.col("m.keys").alias("key"), F.col("m.hashes").alias("hash"), F.col("m.siblings").alias("siblings"),
+        (F.col("run") * RUN + F.col("at")).alias("place"),
+        up(above, F.col("tree")).cast("long").alias("up_tree"), up(F.lit(0), F.col("stage") + 1).alias("up_stage"), up(F.col("tree"), F.col("run")).alias("up_node"),
+    )
 
 
 def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str = "doc_id", columns: tuple[str, ...] = COLUMNS) -> DataFrame:
@@ -155,24 +146,27 @@ def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str =
     A row missing from the copy has no folded root and isn't verified; rows that only the copy
     has are not reported. Of several copy rows with one key, the unaltered one counts for its leaf.
     """
-    stored = spark.read.parquet(f"{path}/leaves")
-    given = docs.select(F.col(key).alias("k"), leaf_hash(columns).alias("now"))
-    given = materialize(given.groupBy("k", "now").agg(F.count("*").alias("rows")))
-    same = given.select(F.col("k").alias("key"), F.col("now").alias("leaf"), F.lit(True).alias("same"))
-    found = stored.join(same, stored["key"].eqNullSafe(same["key"]) & (stored["leaf"] == same["leaf"]), "left").select(stored["*"], "same")
+    nodes = _nodes(spark, f"{path}/groups")
+    leaves = nodes.where("stage = 0").withColumn("leaf", F.lower(F.hex("hash")))
+    given = materialize(docs.select(F.col(key).alias("k"), leaf_hash(columns).alias("now")))
+    # Only leaves whose row is gone or altered need the copy's hash; as a rule they are few.
+    short = leaves.select("tree", "node", "key", "leaf")
+    lost = short.join(given, short["key"].eqNullSafe(given["k"]) & (short["leaf"] == given["now"]), "left_anti")
     other = given.groupBy("k").agg(F.min("now").alias("now"))
-    now = F.when(F.col("same"), F.col("leaf")).otherwise(F.col("now"))
-    leaves = materialize(found.join(other, found["key"].eqNullSafe(other["k"]), "left").select("row", "key", "leaf", "tree", "node", now.alias("now")))
+    lost = lost.join(other, lost["key"].eqNullSafe(other["k"]), "left").select("tree", "node", "now", F.lit(True).alias("lost"))
+    now = F.when(F.col("lost"), F.col("now")).otherwise(F.col("leaf"))
+    leaves = leaves.join(materialize(lost), ["tree", "node"], "left").withColumn("now", now)
+    above = nodes.where("stage > 0").drop("key").unionAll(_nodes(spark, f"{path}/roots").drop("key"))
 
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # the default stops at a million rows
     try:
-        climbed = materialize(spark.sql(CLIMB.replace("{roots}", str(ROOTS)), leaves=leaves, nodes=_nodes(spark, path)))
+        climbed = materialize(spark.sql(CLIMB, leaves=leaves, nodes=above))
     finally:
         spark.conf.set(limit, before)
     root = spark.read.parquet(f"{path}/root").select(F.lower(F.hex("hash")).alias("root"))  # one row
-    return leaves.join(climbed, "row").join(F.broadcast(root)).select(
-        F.col("key").alias(key), "leaf", F.lower(F.hex("top")).alias("subroot"), "root", F.sha2(F.lower(F.hex("proof")), 256).alias("proof_sha256"),
-        F.col("folded").alias("folded_root"), F.coalesce(F.col("folded") == F.col("root"), F.lit(False)).alias("verified"),
+    verified = F.coalesce(F.col("folded") == F.col("root"), F.lit(False))
+    return climbed.join(F.broadcast(root)).select(
+        F.col("key").alias(key), "leaf", "subroot", "root", "proof_sha256", F.col("folded").alias("folded_root"), verified.alias("verified")
     )

@@ -42,9 +42,12 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _scored(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, _table(spark, folder, "labels"))), 0.5)
 
 
-def run_private_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with surrogates in place of its private data."""
-    key = os.environ.get("SURROGATE_KEY", "set SURROGATE_KEY to a secret of your own")
+def run_private_data(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with surrogates in place of its private data.
+
+    The key is a secret; without one given, the environment variable SURROGATE_KEY must hold it.
+    """
+    key = key or os.environ["SURROGATE_KEY"]
     return surrogates.replace_private_data(_table(spark, folder, "documents"), key).select("doc_id", "text", "n_replaced")
 
 

@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.components import connected_components
@@ -23,21 +23,6 @@ from reviewscope.session import materialize
 # Fingerprints under one index key that are compared pair by pair; longer lists are linked
 # through shared midpoints instead, which finds the same components.
 LIST_SIZE = 64
-# Sets of three byte positions such that any four of the eight contain one: the positions
-# split into groups of 3, 3 and 2; a set lies in one group or takes two of one and one of the next.
-GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
-
-
-def _position_sets() -> list[tuple[int, ...]]:
-    at = {p: g for g, ps in enumerate(GROUPS) for p in ps}
-    found = []
-    for three in combinations(range(8), 3):
-        groups = sorted(at[p] for p in three)
-        inside = groups[0] == groups[2]
-        turned = any(groups.count(g) == 2 and groups.count((g + 1) % 3) == 1 for g in range(3))
-        if inside or turned:
-            found.append(three)
-    return found
 
 
 def simhash(text: bytes, shingle: int = 4) -> int:
@@ -90,8 +75,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if max_bits not in (0, 2, 4):
         raise ValueError("max_bits must be 0, 2 or 4")
-    sets = _position_sets()
-    mask = lambda three: sum(255 << (8 * p) for p in three)
+    sets = list(combinations(range(8), 8 - max_bits))  # linked fingerprints agree in all bytes of one
+    mask = lambda places: sum(255 << (8 * p) for p in places)
     signed = lambda v: v - (1 << 64) if v >> 63 else v
     keys = F.array(*[
         F.struct(F.lit(i).alias("at"), F.col("fp").bitwiseAND(F.lit(signed(mask(s)))).alias("bytes")) for i, s in enumerate(sets)
@@ -113,8 +98,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
         points = points.select("fp", "point", F.explode(F.expr("sequence(least(bit + 1, 64), 64)")).alias("bit")).withColumn(
             "point", F.col("point").bitwiseXOR(F.expr("if(bit < 64, shiftleft(1L, bit), 0L)"))
         )
-    least = points.groupBy("point").agg(F.min("fp").alias("b"), F.max("fp").alias("top")).where("b <> top")
-    met = points.join(least, "point").where("fp <> b").select(F.col("fp").alias("a"), "b")
+    # At most 2,081 fingerprints lie within two bits of a point.
+    met = points.select(F.col("fp").alias("a"), F.min("fp").over(Window.partitionBy("point")).alias("b")).where("a <> b")
     return near.select("a", "b").unionAll(met).distinct()
 
 

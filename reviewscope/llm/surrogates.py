@@ -6,6 +6,7 @@ none gets a value that occurs in the texts. Surrogates follow from a secret key.
 
 from __future__ import annotations
 
+import hmac
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -57,10 +58,10 @@ SYLLABLES = {
 # can only begin where a word does, so that long texts are read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
-    "password": r"(?<!\p{L})(?i:password|passwd|pwd|secret|api_key|token)[\"']?\s?[=:]\s?(?:\"[^\"\n]{6,}\"|'[^'\n]{6,}'|[\"']?[^\s\"',;]{6,})",
+    "password": r"(?<!\p{L})(?i:password|passwd|pwd|secret|api_key|token)[\"']?\s?[=:]\s?(?![\p{L}_][\w.]*+\()(?:\"[^\"\n]{6,}\"|'[^'\n]{6,}'|[\"']?[^\s\"',;]{6,})",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
     "hex_key": r"\b(?:(?=[a-f]*\d)[0-9a-f]{32,64}|(?=[A-F]*\d)[0-9A-F]{32,64})\b",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
+    "ip": r"(?<![\d.])(?<!\b(?i:version|release|build|firmware|ver\.?|v\.?)\s)(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b|\b\d{3}-\d{3}-\d{4}\b",
     "card": r"\b\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -191,24 +192,36 @@ def surrogate_table(values: DataFrame, key: str) -> DataFrame:
 
 
 def _given(word: Column, key: str) -> Column:
-    """Another given name of the same gender and script; different names never get the same one."""
+    """Another given name of the same gender and script; different names never get the same one.
+
+    The names of a list stand in a circle in the order of their keyed hashes, and each becomes the next.
+    """
     out = None
     for names in GIVEN.values():
-        names = names.split()
-        listed = F.array(*map(F.lit, names))
+        circle = sorted(names.split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
+        listed = F.array(*map(F.lit, circle))
         at = F.array_position(listed, word)
-        moved = F.element_at(listed, (F.pmod(at + _draw(key, len(names) - 1, F.lit(names[0])), F.lit(len(names))) + 1).cast("int"))
+        moved = F.element_at(listed, (F.pmod(at, F.lit(len(circle))) + 1).cast("int"))
         out = F.when(at > 0, moved) if out is None else out.when(at > 0, moved)
     return out.otherwise(word)
 
 
+def _with_names(gap: Column, given: Column, surnames: Column) -> Column:
+    """The text with every word replaced that is a key of one of the maps."""
+    words = F.regexp_extract_all(gap, F.lit(r"(\p{L}+|\P{L}+)"), F.lit(1))
+    put = F.transform(words, lambda w: F.coalesce(F.element_at(surnames, w), F.element_at(given, w), w))
+    return F.when(F.size(surnames) > 0, F.array_join(put, "")).otherwise(gap)
+
+
 def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows and columns, with ``text`` rewritten, and ``n_replaced``: its private values.
 
-    Case of e-mail addresses does not count. Names are found after a common given name or a
-    title; a surname has one surrogate wherever it stands. Texts without private data, empty and
+    Case of e-mail addresses does not count. Names are found in full, after a common given name or
+    a title; both parts are then replaced wherever they stand alone in the same text too. A surname
+    has one surrogate in all texts. A column ``n_replaced`` of the table itself is left out. Texts without private data, empty and
     null ones included, come back as they are. ``id_col`` may repeat or be null.
     """
+    docs = docs.drop("n_replaced")
     found = F.regexp_extract_all(F.col(text), F.lit(f"({ANY})"), F.lit(1))
     marked = docs.withColumn("__row", F.when(F.col(text).rlike(HINT) & F.col(text).rlike(ANY), F.sha2(F.concat_ws("\x1f", F.col(id_col).cast("string"), text), 256)))
     clean = marked.where("__row is null").drop("__row").withColumn("n_replaced", F.lit(0))
@@ -222,8 +235,12 @@ def replace_private_data(docs: DataFrame, key: str, id_col: str = "doc_id", text
     named = mentions.join(surrogate_table(mentions.select("kind", "value"), key), ["kind", "value"])
     lead = F.substring_index("found", " ", 1)
     put = F.when(F.col("kind") == "surname", F.concat_ws(" ", _given(lead, key), "surrogate")).otherwise(F.col("surrogate"))
-    by_row = named.groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("place", put.alias("put")))).alias("__put"))
-    gaps = F.split(F.col(text), ANY, -1)
+    known = lambda word, new: F.map_from_entries(F.collect_set(F.when(F.col("kind") == "surname", F.struct(word, new))))
+    by_row = named.groupBy("__row").agg(
+        F.sort_array(F.collect_list(F.struct("place", put.alias("put")))).alias("__put"),
+        known(lead.alias("word"), _given(lead, key).alias("new")).alias("__given"), known("value", "surrogate").alias("__surnames"),
+    )
+    gaps = F.transform(F.split(F.col(text), ANY, -1), lambda gap: _with_names(gap, F.col("__given"), F.col("__surnames")))
     woven = F.zip_with(gaps, F.col("__put.put"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     changed = held.join(by_row, "__row").select(
         *[F.array_join(woven, "").alias(c) if c == text else F.col(c) for c in docs.columns], F.size("__put").alias("n_replaced")

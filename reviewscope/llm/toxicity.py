@@ -106,9 +106,14 @@ def _chance(scored: DataFrame) -> DataFrame:
     return scored.withColumn("chance", vector_to_array("probability")[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS, key: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """Fit on at most ``rows`` labelled documents: folds 2 to 4 for the trees, 1 for calibration."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS, key: str = "doc_id", text: str = "text") -> ToxicityModel | None:
+    """Fit on at most ``rows`` labelled documents: folds 2 to 4 for the trees, 1 for calibration.
+
+    None if either has no rows, as when a table is empty. Repeated documents count each time.
+    """
     sample = materialize(labelled_sample(docs, labels, label, rows, key, text))
+    if sample.where("fold > 1").isEmpty() or sample.where("fold = 1").isEmpty():
+        return None
     lexicon = mine_lexicon(sample.where("fold > 1"))
     features = materialize(_assembled(toxicity_features(sample, lexicon, keep=("label", "fold"))))
     trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(features.where("fold > 1"))
@@ -116,12 +121,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     return ToxicityModel(lexicon, trees, IsotonicRegression(featuresCol="chance", labelCol="label").fit(chances))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, score) of every row; score is the chance of label 1, also for empty and null texts.
 
     A twentieth of the score is the trees' own, so that texts on one calibration step keep
-    their order.
+    their order. Without a model every score is 0. Repeated rows stay, each with the same score.
     """
+    if model is None:
+        return docs.select(key, F.lit(0.0).alias("score"))
     scored = _chance(model.trees.transform(_assembled(toxicity_features(docs, model.lexicon, text, (key,)))))
     level = model.calibration.transform(scored.select(key, "chance"))
     return level.select(key, (0.95 * F.col("prediction") + 0.05 * F.col("chance")).alias("score"))

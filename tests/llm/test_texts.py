@@ -306,3 +306,33 @@ def test_classifiers_on_held_out_rows(spark):
     for scores, truth, threshold in ((good, [not b for b in bad], 0.3), (rude, toxic, 0.5)):
         rows = scores.where(samples.fold("doc_id") == 0).collect()
         assert np.mean([(s.score >= threshold) == truth[s.doc_id] for s in rows]) > 0.95 and all(0 <= s.score <= 1 for s in rows)
+
+
+def test_names_that_stand_alone_go_too(spark):
+    # Invented people and code.
+    texts = [
+        "Jennifer Smith came. Later Smith's dog left and Jennifer stayed.", "Ask Dr. Smith, not Jennifer.", "token = get_token(request) in version 10.2.3.4",
+    ]
+    rows = surrogates.replace_private_data(_docs(spark, texts).withColumn("n_replaced", F.lit("own")), "key").orderBy("doc_id").collect()
+    first, last = rows[0].text.split()[:2]
+    assert rows[0].text == f"{first} {last} came. Later {last}'s dog left and {first} stayed." and {first, last}.isdisjoint({"Jennifer", "Smith"})
+    assert rows[1].text == f"Ask Dr. {last}, not Jennifer."
+    assert rows[2].text == texts[2] and [r.n_replaced for r in rows] == [1, 1, 0]
+
+
+def test_given_names_follow_a_keyed_circle(spark):
+    names = surrogates.GIVEN["latin_f"].split()
+    given = lambda key: {r.v: r.s for r in spark.createDataFrame([(n,) for n in names], "v string").select("v", surrogates._given(F.col("v"), key).alias("s")).collect()}
+    one, other = given("one"), given("other")
+    assert set(one.values()) == set(names) and all(a != b for a, b in one.items())
+    assert sum(one[n] == other[n] for n in names) < 10
+    steps = {(names.index(b) - names.index(a)) % len(names) for a, b in one.items()}
+    assert len(steps) > len(names) / 3  # a known pair tells nothing of the others
+
+
+def test_toxicity_without_labels(spark):
+    docs = _docs(spark, ODD)
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, none)
+    assert model is None and {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
+    assert toxicity.fit_toxicity(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")) is None
