@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of
-from reviewscope.session import materialize
+from reviewscope.llm.steps import settle
 
 # Shorter lines are compared exactly: one word is too large a part of them.
 MIN_WORDS = 4
@@ -127,11 +127,11 @@ def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
             size = b - a
             short = (size >= MIN_WORDS) & (size <= LONG)
             halves = []
-            for longer in (size, size + 1):
-                half = longer // 2
-                halves += [_signed(sums.stretch(a, a + half), longer, 1), _signed(sums.stretch(b - half, b), longer, 2)]
-            flat = np.stack([h.to_numpy() | 1 for h in halves], axis=1)[short].ravel()
-            ends = np.append(0, np.cumsum(np.where(short, 4, 0))).astype(np.int32)
+            for half in (size // 2, (size + 1) // 2):
+                halves += [_signed(sums.stretch(a, a + half), half, 1), _signed(sums.stretch(b - half, b), half, 2)]
+            new = np.stack([short, short, short & (size % 2 == 1), short & (size % 2 == 1)], axis=1)  # both are the same for an even size
+            flat = np.stack([h.to_numpy() | 1 for h in halves], axis=1)[new]
+            ends = np.append(0, np.cumsum(new.sum(axis=1))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows)), pa.array(number.astype(np.int32)), _signed(sums.stretch(a, b), size),
                  pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), _first_runs(sums, a, b, shared.value)],
@@ -232,13 +232,13 @@ def _words(docs: DataFrame, first: DataFrame, lines: DataFrame, key: str, text:
         .select("s.full", "s.at", "s.size", F.get("lines", F.col("s.line")).alias("words"))
         .where("words is not null")
     )
-    return materialize(found.dropDuplicates(["full"]))
+    return settle(found.dropDuplicates(["full"]))
 
 
 def _covered(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """Lines (full) of the pairs (full, earlier) whose words are close enough."""
     texts = found.select(F.col("full").alias("earlier"), F.col("words").alias("other"))
-    return materialize(_verified(pairs.join(found, "full").join(texts, "earlier")).distinct())
+    return settle(_verified(pairs.join(found, "full").join(texts, "earlier")).distinct())
 
 
 def _one_word_pairs(found: DataFrame) -> DataFrame:
@@ -247,7 +247,7 @@ def _one_word_pairs(found: DataFrame) -> DataFrame:
     own = F.struct("at", "full")
     # The earliest line of each (rest, gap), and of each rest as a whole line or as a longer one.
     meet = cut.groupBy("rest", "gap").agg(F.min(own).alias("e"), F.max(own).alias("l"))
-    meet = materialize(meet.where("e.full <> l.full").unionAll(
+    meet = settle(meet.where("e.full <> l.full").unionAll(
         meet.join(meet.where("gap = -1").select("rest"), "rest", "left_semi").where("e.full = l.full")
     ))
     replaced = cut.join(meet.where("gap >= 0").select("rest", "gap", "e"), ["rest", "gap"]).where("full <> e.full").select("full", "e")
@@ -276,20 +276,20 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Lines without words always stay. Documents without such lines, null texts included, give
     no row; rows that repeat a key are one document's lines twice.
     """
-    lines = materialize(line_hashes(docs, key, text))
-    first = materialize(lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
-    shared = materialize(_meeting(lines))
-    runs = materialize(shared.where("hash % 2 = 0").join(first, "full"))
+    lines = settle(line_hashes(docs, key, text))
+    first = settle(lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
+    shared = settle(_meeting(lines))
+    runs = settle(shared.where("hash % 2 = 0").join(first, "full"))
     # The earliest line of each length in a group covers most of the others.
     leads = runs.groupBy("hash", "size").agg(F.min(F.struct("at", "full")).alias("e")).select("hash", "size", "e.*")
-    pairs = materialize(_pairs(runs, leads))
+    pairs = settle(_pairs(runs, leads))
     sought = shared.where("hash % 2 <> 0").select("full").unionAll(pairs.select("full")).unionAll(pairs.select("earlier"))
     found = _words(docs, first, sought, key, text)
     covered = _covered(pairs.unionAll(_one_word_pairs(found.where(F.col("size") <= LONG))).distinct(), found)
-    pairs = materialize(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs, ["full", "earlier"], "left_anti"))
+    pairs = settle(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs, ["full", "earlier"], "left_anti"))
     found = _words(docs, first, pairs.select("full").unionAll(pairs.select("earlier")), key, text)
     covered = covered.unionAll(_covered(pairs, found)).withColumn("near", F.lit(True))
-    verdict = first.join(covered, "full", "left").select("full", "at", "near")
+    verdict = settle(first.join(covered, "full", "left").select("full", "at", "near"))
     return (
         lines.join(verdict, "full")
         .where(F.col("near") | (F.struct(key, "line") > F.col("at")))
