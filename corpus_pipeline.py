@@ -7,15 +7,27 @@ the shared folder named by spark.checkpoint.dir, so a lost executor costs no ear
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewscope.llm import decontamination, fertility, lines, packing, queries, simhash
 from reviewscope.session import work_path
 
 
+ROW = "row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a key of their own content, led by their id, so that null and repeated ids are told apart."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\x00")) for c in docs.columns]
+    own = F.lpad(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 20, "0")
+    return docs.withColumn(ROW, F.concat(own, F.lit("-"), F.md5(F.concat_ws("\x1f", *values))))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdict = fertility.fertility_rules(docs, fertility.vocabulary_path())
-    return docs.join(verdict.where("kept").select("doc_id"), "doc_id", "left_semi")
+    keyed = _keyed(docs)
+    verdict = fertility.fertility_rules(keyed, fertility.vocabulary_path(), key=ROW)
+    return keyed.join(verdict.where("kept").select(ROW), ROW, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +36,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = simhash.near_duplicates(docs, shingle=4, max_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-duplicates, once if its row repeats."""
+    keyed = _keyed(docs)
+    first = simhash.near_duplicates(keyed, shingle=4, max_bits=4, key=ROW).where(F.col(ROW) == F.col("component_id"))
+    return keyed.join(first.select(ROW).distinct(), ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
