@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of
-from reviewscope.llm.steps import settle
+from reviewscope.llm.steps import Step, settle
 
 # Shorter lines are compared exactly: one word is too large a part of them.
 MIN_WORDS = 4
@@ -276,14 +276,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Lines without words always stay. Documents without such lines, null texts included, give
     no row; rows that repeat a key are one document's lines twice.
     """
-    lines = settle(line_hashes(docs, key, text))
-    first = settle(lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
-    shared = settle(_meeting(lines))
-    runs = settle(shared.where("hash % 2 = 0").join(first, "full"))
+    hashed = Step(line_hashes(docs, key, text))
+    lines = settle(hashed.rows.select(key, "line", "full"))
+    first = settle(hashed.rows.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
+    shared = Step(_meeting(hashed.rows))
+    hashed.drop()
+    runs = settle(shared.rows.where("hash % 2 = 0").join(first, "full"))
+    halves = settle(shared.rows.where("hash % 2 <> 0").select("full").distinct())
+    shared.drop()
     # The earliest line of each length in a group covers most of the others.
     leads = runs.groupBy("hash", "size").agg(F.min(F.struct("at", "full")).alias("e")).select("hash", "size", "e.*")
     pairs = settle(_pairs(runs, leads))
-    sought = shared.where("hash % 2 <> 0").select("full").unionAll(pairs.select("full")).unionAll(pairs.select("earlier"))
+    sought = halves.unionAll(pairs.select("full")).unionAll(pairs.select("earlier"))
     found = _words(docs, first, sought, key, text)
     covered = _covered(pairs.unionAll(_one_word_pairs(found.where(F.col("size") <= LONG))).distinct(), found)
     pairs = settle(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs, ["full", "earlier"], "left_anti"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewscope.session import materialize
+from reviewscope.llm.steps import free_finished, settle
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 LEVELS = 6
@@ -51,7 +51,7 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """The rows with ``row``, their number from 0 in the given order (nulls first)."""
     ids = F.monotonically_increasing_id()
     dealt = rows.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
-    dealt = materialize(dealt.withColumn("row", ids.bitwiseAND((1 << 33) - 1)).withColumn("part", F.spark_partition_id()))
+    dealt = settle(dealt.withColumn("row", ids.bitwiseAND((1 << 33) - 1)).withColumn("part", F.spark_partition_id()))
     sizes = dealt.groupBy("part").agg(F.count("*").alias("size"))  # a row for each partition
     starts = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("start"))
     return dealt.join(F.broadcast(starts), "part").withColumn("row", F.col("row") + F.col("start")).drop("part", "start")
@@ -94,6 +94,7 @@ def _store_trees(nodes: DataFrame, path: str) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("place", "node", "hash", "key"))).alias("n")
         ).select("tree", "size", "run", F.col("n.node").alias("nodes"), F.col("n.key").alias("keys"), F.col("n.hash").alias("hashes"))
         schema = f"tree long, size long, run long, nodes array<long>, keys array<{kind}>, hashes array<binary>, siblings array<array<binary>>, top binary"
+        free_finished(spark)
         grouped.mapInArrow(_runs, schema).write.parquet(f"{path}/stage={stage}")
         runs = spark.read.parquet(f"{path}/stage={stage}")
         done = runs.where(F.col("size") <= RUN).select("tree", F.col("top").alias("hash"))
@@ -114,7 +115,7 @@ def write_manifest(docs: DataFrame, path: str, key: str = "doc_id", group: str =
     first. An empty table has no root. Other columns than ``columns`` do not count.
     """
     hashed = docs.select(F.col(group).alias("group"), F.col(key).alias("key"), leaf_hash(columns).alias("leaf"))
-    ordered = _numbered(materialize(hashed), "group", "key", "leaf")
+    ordered = _numbered(settle(hashed), "group", "key", "leaf")
     # A group's tree is named by its first row, so trees are in group order too.
     trees = ordered.groupBy("group").agg(F.min("row").alias("tree"), F.count("*").alias("size"))
     place = F.col("row") - F.col("tree")
@@ -148,21 +149,21 @@ def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str =
     """
     nodes = _nodes(spark, f"{path}/groups")
     leaves = nodes.where("stage = 0").withColumn("leaf", F.lower(F.hex("hash")))
-    given = materialize(docs.select(F.col(key).alias("k"), leaf_hash(columns).alias("now")))
+    given = settle(docs.select(F.col(key).alias("k"), leaf_hash(columns).alias("now")))
     # Only leaves whose row is gone or altered need the copy's hash; as a rule they are few.
     short = leaves.select("tree", "node", "key", "leaf")
     lost = short.join(given, short["key"].eqNullSafe(given["k"]) & (short["leaf"] == given["now"]), "left_anti")
     other = given.groupBy("k").agg(F.min("now").alias("now"))
     lost = lost.join(other, lost["key"].eqNullSafe(other["k"]), "left").select("tree", "node", "now", F.lit(True).alias("lost"))
     now = F.when(F.col("lost"), F.col("now")).otherwise(F.col("leaf"))
-    leaves = leaves.join(materialize(lost), ["tree", "node"], "left").withColumn("now", now)
+    leaves = leaves.join(settle(lost), ["tree", "node"], "left").withColumn("now", now)
     above = nodes.where("stage > 0").drop("key").unionAll(_nodes(spark, f"{path}/roots").drop("key"))
 
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")  # the default stops at a million rows
     try:
-        climbed = materialize(spark.sql(CLIMB, leaves=leaves, nodes=above))
+        climbed = settle(spark.sql(CLIMB, leaves=leaves, nodes=above))
     finally:
         spark.conf.set(limit, before)
     root = spark.read.parquet(f"{path}/root").select(F.lower(F.hex("hash")).alias("root"))  # one row
