@@ -156,7 +156,7 @@ def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str =
     other = given.groupBy("k").agg(F.min("now").alias("now"))
     lost = lost.join(other, lost["key"].eqNullSafe(other["k"]), "left").select("tree", "node", "now", F.lit(True).alias("lost"))
     now = F.when(F.col("lost"), F.col("now")).otherwise(F.col("leaf"))
-    leaves = leaves.join(settle(lost), ["tree", "node"], "left").withColumn("now", now)
+    leaves = settle(leaves.join(settle(lost), ["tree", "node"], "left").withColumn("now", now))
     above = nodes.where("stage > 0").drop("key").unionAll(_nodes(spark, f"{path}/roots").drop("key"))
 
     limit = "spark.sql.cteRecursionRowLimit"

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 Fingerprints within ``max_bits`` of each other agree in at least ``8 - max_bits`` of their
-eight bytes. An index from byte positions and values to fingerprints brings such pairs
-together, equal bytes are tallied, and pairs with enough of them are verified bit by bit.
+eight bytes. An index from sets of so many byte positions and their values to fingerprints brings
+exactly the pairs with enough equal bytes together, and these are verified bit by bit.
 """
 
 from __future__ import annotations
@@ -60,10 +60,6 @@ def fingerprints(docs: DataFrame, shingle: int = 4, key: str = "doc_id", text: s
     return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, fp long")
 
 
-def _byte(column, position: int):
-    return F.shiftrightunsigned(column, 8 * position).bitwiseAND(255)
-
-
 def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints ``fp`` exactly as all pairs within
     ``max_bits`` (0, 2 or 4) would.
@@ -86,11 +82,14 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
     lists = materialize(lists)
     short = index.join(lists.where(F.col("n") <= LIST_SIZE), ["at", "bytes"]).select("at", "bytes", "fp")
     grouped = short.groupBy("at", "bytes").agg(F.sort_array(F.collect_list("fp")).alias("fps"))
-    pairs = grouped.select("fps", F.explode("fps").alias("a")).select(
-        "a", F.explode(F.filter("fps", lambda b: b > F.col("a"))).alias("b")
+    # A pair that agrees in more bytes than it must shares several keys, and counts under the first alone:
+    # there it differs in every byte that comes before the key's last one and isn't in the key.
+    between = F.array(*[F.array(*[F.lit(signed(mask([p]))) for p in range(max(s, default=0)) if p not in s]).cast("array<long>") for s in sets])
+    differ = lambda a, b: F.forall(F.element_at(between, F.col("at") + 1), lambda byte: a.bitwiseXOR(b).bitwiseAND(byte) != 0)
+    bits = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits
+    near = grouped.select("at", "fps", F.explode("fps").alias("a")).select(
+        "a", F.explode(F.filter("fps", lambda b: (b > F.col("a")) & bits(F.col("a"), b) & differ(F.col("a"), b))).alias("b")
     )
-    equal = sum((_byte(F.col("a"), p) == _byte(F.col("b"), p)).cast("int") for p in range(8))
-    near = pairs.where(equal >= 8 - max_bits).where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
 
     long = index.join(lists.where(F.col("n") > LIST_SIZE).select("at", "bytes"), ["at", "bytes"], "left_semi").select("fp").distinct()
     points = long.select("fp", F.col("fp").alias("point"), F.lit(-1).alias("bit"))
