@@ -157,7 +157,8 @@ def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str =
     lost = lost.join(other, lost["key"].eqNullSafe(other["k"]), "left").select("tree", "node", "now", F.lit(True).alias("lost"))
     now = F.when(F.col("lost"), F.col("now")).otherwise(F.col("leaf"))
     leaves = settle(leaves.join(settle(lost), ["tree", "node"], "left").withColumn("now", now))
-    above = nodes.where("stage > 0").drop("key").unionAll(_nodes(spark, f"{path}/roots").drop("key"))
+    # A 64th of the rows: stored on their own, Spark sees their size and sends them to the leaves while they are few.
+    above = settle(nodes.where("stage > 0").drop("key").unionAll(_nodes(spark, f"{path}/roots").drop("key")))
 
     limit = "spark.sql.cteRecursionRowLimit"
     before = spark.conf.get(limit)
