@@ -203,15 +203,15 @@ def last_batch(spark: SparkSession, out_dir: str) -> int | None:
     return max(ids, default=None)
 
 
-def compact_output(spark: SparkSession, out_dir: str, read: Callable[[int], DataFrame]) -> str | None:
-    """Write the output up to the newest complete micro-batch as a snapshot under its number.
+def compact_output(spark: SparkSession, out_dir: str, read: Callable[[int], DataFrame], upto: int | None = None) -> str | None:
+    """Write the output up to micro-batch ``upto``, or the newest complete one, as a snapshot under its number.
 
     ``read`` gives the output as of a micro-batch. The number is chosen first, so a batch
     that lands meanwhile is in neither the snapshot nor what it is said to cover. Readers
     then start from the snapshot and only read change folders written after it. Nothing is
     deleted; older folders are simply no longer read.
     """
-    last = last_batch(spark, out_dir)
+    last = last_batch(spark, out_dir) if upto is None else upto
     if last is None:
         return None
     snap, covered = _snapshot(spark, out_dir)
