@@ -4,7 +4,7 @@ Every row is a leaf. Leaves of one group (a language) stand in key order under t
 root, and the group roots, in group order, stand under the table's root. A node's hash is the
 SHA-256 of the hashes of its one or two children, as lowercase hex text.
 
-The nodes are stored six levels to a step: a node row knows its siblings on those levels and
+The nodes are stored twelve levels to a step: a node row knows its siblings on those levels and
 the node that it leads to. A recursive query then climbs from every leaf to the root with few
 joins, appends the siblings it meets and folds the copy's hash with them.
 """
@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 from reviewscope.llm.steps import free_finished, settle
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
-LEVELS = 6
+LEVELS = 12  # a step's upper nodes are a 4096th of its nodes, and each step moves every leaf's siblings once
 RUN = 1 << LEVELS  # nodes that meet in one node after that many levels
 ROOTS = -1  # the tree of the group roots
 
 # From a node to the one that it leads to: the hash folded with the siblings, and the siblings appended.
 STEP = """
-aggregate({n}.siblings, struct({hash} AS hash, {n}.place AS place), (a, s) -> struct(
-  sha2(if(a.place % 2 = 0, concat(a.hash, lower(hex(s))), concat(lower(hex(s)), a.hash)), 256) AS hash, a.place DIV 2 AS place)).hash,
+aggregate({n}.siblings, struct(lower(hex({hash})) AS hash, {n}.place AS place), (a, s) -> struct(
+  sha2(if(a.place % 2 = 0, concat(a.hash, lower(hex(s))), concat(lower(hex(s)), a.hash)), 256) AS hash, a.place DIV 2 AS place), a -> unhex(a.hash)),
 aggregate({n}.siblings, {proof}, (a, s) -> concat(a, s)), {n}.up_tree, {n}.up_stage, {n}.up_node
 """
 CLIMB = f"""
@@ -37,7 +37,7 @@ WITH RECURSIVE climb (key, leaf, top, folded, proof, tree, stage, node) AS (
   UNION ALL
   SELECT key, leaf, if(n.tree = {ROOTS} AND n.stage = 0, n.hash, c.top), {STEP.format(n="n", hash="c.folded", proof="c.proof")}
   FROM climb c JOIN {{nodes}} n ON n.tree = c.tree AND n.stage = c.stage AND n.node = c.node)
-SELECT key, leaf, lower(hex(top)) AS subroot, sha2(lower(hex(proof)), 256) AS proof_sha256, folded FROM climb WHERE tree IS NULL
+SELECT key, lower(hex(leaf)) AS leaf, lower(hex(top)) AS subroot, sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded FROM climb WHERE tree IS NULL
 """
 
 
@@ -63,7 +63,7 @@ def _digest(children: list[bytes]) -> bytes:
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes every run of nodes up to its top; gives the siblings of each node on the way."""
-    for batch in batches:
+    for batch in (b.slice(k, 64) for b in batches for k in range(0, len(b), 64)):
         found = {"siblings": [], "top": []}
         for size, hashes in zip(batch.column("size").to_pylist(), batch.column("hashes").to_pylist()):
             levels = LEVELS if size > RUN else (size - 1).bit_length()
@@ -86,7 +86,7 @@ def _store_trees(nodes: DataFrame, path: str) -> DataFrame:
     """Write all levels over ``nodes`` (tree, size, node, place, hash, key); return (tree, hash) of the tops.
 
     ``size`` is the number of nodes of the tree, ``place`` the node's place in it, and ``node``
-    names it. Trees shrink to a 64th with each stage until one node is left.
+    names it. Trees shrink to a 4096th with each stage until one node is left.
     """
     spark, stage, tops, kind = nodes.sparkSession, 0, None, dict(nodes.dtypes)["key"]
     while True:
@@ -114,13 +114,13 @@ def write_manifest(docs: DataFrame, path: str, key: str = "doc_id", group: str =
     Rows that share a key stand in the order of their hashes; null keys and null groups come
     first. An empty table has no root. Other columns than ``columns`` do not count.
     """
-    hashed = docs.select(F.col(group).alias("group"), F.col(key).alias("key"), leaf_hash(columns).alias("leaf"))
+    hashed = docs.select(F.col(group).alias("group"), F.col(key).alias("key"), F.unhex(leaf_hash(columns)).alias("leaf"))
     ordered = _numbered(settle(hashed), "group", "key", "leaf")
     # A group's tree is named by its first row, so trees are in group order too.
     trees = ordered.groupBy("group").agg(F.min("row").alias("tree"), F.count("*").alias("size"))
     place = F.col("row") - F.col("tree")
     leaves = ordered.join(trees, ordered["group"].eqNullSafe(trees["group"]))
-    tops = _store_trees(leaves.select("tree", "size", place.alias("node"), place.alias("place"), F.unhex("leaf").alias("hash"), "key"), f"{path}/groups")
+    tops = _store_trees(leaves.select("tree", "size", place.alias("node"), place.alias("place"), F.col("leaf").alias("hash"), "key"), f"{path}/groups")
     tops = _numbered(tops, "tree")
     count = tops.count()
     above = tops.select(F.lit(ROOTS).cast("long").alias("tree"), F.lit(count).cast("long").alias("size"), F.col("tree").alias("node"), F.col("row").alias("place"), "hash", F.lit(None).cast("int").alias("key"))
@@ -148,8 +148,8 @@ def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str =
     has are not reported. Of several copy rows with one key, the unaltered one counts for its leaf.
     """
     nodes = _nodes(spark, f"{path}/groups")
-    leaves = nodes.where("stage = 0").withColumn("leaf", F.lower(F.hex("hash")))
-    given = settle(docs.select(F.col(key).alias("k"), leaf_hash(columns).alias("now")))
+    leaves = nodes.where("stage = 0").withColumnRenamed("hash", "leaf")
+    given = settle(docs.select(F.col(key).alias("k"), F.unhex(leaf_hash(columns)).alias("now")))
     # Only leaves whose row is gone or altered need the copy's hash; as a rule they are few.
     short = leaves.select("tree", "node", "key", "leaf")
     lost = short.join(given, short["key"].eqNullSafe(given["k"]) & (short["leaf"] == given["now"]), "left_anti")
@@ -157,7 +157,7 @@ def check_documents(spark: SparkSession, path: str, docs: DataFrame, key: str =
     lost = lost.join(other, lost["key"].eqNullSafe(other["k"]), "left").select("tree", "node", "now", F.lit(True).alias("lost"))
     now = F.when(F.col("lost"), F.col("now")).otherwise(F.col("leaf"))
     leaves = settle(leaves.join(settle(lost), ["tree", "node"], "left").withColumn("now", now))
-    # A 64th of the rows: stored on their own, Spark sees their size and sends them to the leaves while they are few.
+    # A 4096th of the rows: stored on their own, Spark sees their size and sends them to the leaves while they are few.
     above = settle(nodes.where("stage > 0").drop("key").unionAll(_nodes(spark, f"{path}/roots").drop("key")))
 
     limit = "spark.sql.cteRecursionRowLimit"

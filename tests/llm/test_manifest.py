@@ -42,7 +42,7 @@ def _expected(rows):
     }
 
 
-@pytest.mark.parametrize("sizes", [{"en": 1}, {"en": 130, "é": 65, "z": 64, None: 3, "": 1}, {"en": 4100, "fr": 2}, {f"l{i}": 1 for i in range(70)}])
+@pytest.mark.parametrize("sizes", [{"en": 1}, {"en": 130, "é": 65, "z": 64, None: 3, "": 1}, {"en": 4200, "fr": 2}, {f"l{i}": 1 for i in range(70)}])
 def test_manifest_equals_a_plain_tree(spark, scratch, sizes):
     rows = [(1000 * g - i, [None, "s"][i % 2], lang, i or None, "tëxt" * (i % 3)) for g, (lang, n) in enumerate(sizes.items(), 9) for i in range(n)]
     docs = spark.createDataFrame(rows, SCHEMA)
