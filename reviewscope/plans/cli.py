@@ -30,6 +30,14 @@ def _reviews(spark, args):
     return load_reviews(spark, args.input, **opts)
 
 
+def _show_or_write(rows, output: str | None, most: int) -> None:
+    """Write the rows as headed CSV, or show the first ``most`` where no output is given."""
+    if output:
+        rows.write.mode("overwrite").option("header", "true").option("escape", '"').csv(output)
+    else:
+        rows.show(most, truncate=60)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="reviewscope")
     sub = p.add_subparsers(dest="job", required=True)
@@ -55,7 +63,15 @@ def main(argv: list[str] | None = None) -> int:
     job("dataset-profile", out_required=False)
     job("export-ingest")
     job("latest-versions")
-    for name in ("stream-aggregate", "stream-latest", "stream-ingest"):
+    job("top-titles", out_required=False).add_argument("--k", type=int, default=15)
+    job("preview", out_required=False).add_argument("--rows", type=int, default=5)
+    job("file-inventory", out_required=False)
+    job("upsert").add_argument("--delivery", required=True, help="names the delivery; one that was applied before changes nothing")
+    sub.add_parser("compact", help="merge an upserted table's log into a snapshot").add_argument("table")
+    sp = sub.add_parser("compact-stream", help="merge a stream's change folders into a snapshot")
+    sp.add_argument("stream_output")
+    sp.add_argument("--name", help="the running aggregate; without it, the latest reviews")
+    for name in ("stream-aggregate", "stream-latest", "stream-ingest", "stream-alerts"):
         sp = sub.add_parser(name, help="run a stream over a landing folder of Parquet files")
         sp.add_argument("landing")
         sp.add_argument("output")
@@ -115,6 +131,10 @@ def main(argv: list[str] | None = None) -> int:
             q = jobs.start_aggregate_stream(spark, args.name, args.landing, args.output, args.checkpoint, **common)
         elif args.job == "stream-latest":
             q = jobs.start_latest_reviews_stream(spark, args.landing, args.output, args.checkpoint, **common)
+        elif args.job == "stream-alerts":
+            from reviewscope.streaming.alerts import start_score_alerts
+
+            q = start_score_alerts(spark, args.landing, args.output, args.checkpoint, **common)
         else:
             q = jobs.start_export_stream(spark, args.landing, args.output, args.checkpoint, **common)
         q.awaitTermination()
@@ -122,6 +142,33 @@ def main(argv: list[str] | None = None) -> int:
         from reviewscope.operators.versions import latest_review_versions
 
         latest_review_versions(_reviews(spark, args)).write.mode("overwrite").parquet(args.output)
+    elif args.job == "top-titles":
+        from reviewscope.operators.games import top_games_by_rows
+
+        _show_or_write(top_games_by_rows(_reviews(spark, args), args.k), args.output, args.k)
+    elif args.job == "preview":
+        from reviewscope.operators.rows import limit_rows
+
+        rows = limit_rows(_reviews(spark, args), args.rows, ["recommendationid", "timestamp_updated"])
+        rows.printSchema()
+        _show_or_write(rows, args.output, args.rows)
+    elif args.job == "file-inventory":
+        from reviewscope.sources.csv import file_inventory
+
+        _show_or_write(file_inventory(spark, args.input).orderBy("file_path"), args.output, 1000)
+    elif args.job == "upsert":
+        from reviewscope.plans.upsert import upsert_reviews
+
+        print(f"months applied: {len(upsert_reviews(_reviews(spark, args), args.output, args.delivery))}")
+    elif args.job == "compact":
+        from reviewscope.plans.upsert import compact
+
+        print(f"snapshot: {compact(spark, args.table)}")
+    elif args.job == "compact-stream":
+        from reviewscope.streaming import jobs
+
+        out = args.stream_output
+        print(f"snapshot: {jobs.compact_aggregate(spark, args.name, out) if args.name else jobs.compact_latest_reviews(spark, out)}")
     print(f"{args.job} finished in {time.time() - t0:.2f} s")
     if owned:
         spark.stop()
