@@ -6,9 +6,10 @@ one-word deletions, equal ones meet in a join, and the words of each match are c
 Only lines that share half of their words with another line can be one word apart; the others
 are found first by their halves and send out nothing.
 
-Longer lines may differ in more words. An edit breaks at most RUN of a line's runs of RUN words, so
-with the runs of every line in one order, two lines within e edits share one of their first
-``RUN * e + 1``. Runs that many lines hold come last in that order, which keeps the groups small.
+Longer lines may differ in more words. An edit breaks at most one of several runs of RUN words that do
+not overlap. So with the runs of every line in one order, and of each line as many from the front as
+hold e + 1 that do not overlap, two lines within e edits share one of these. Runs that many lines hold
+come last in that order, which keeps the groups small.
 A line is compared with the earliest ones of each group, and with the others only if none covers it.
 """
 
@@ -31,10 +32,13 @@ MIN_WORDS = 4
 WORDS_AN_EDIT = 10
 # From here on a line may differ in more than one word.
 LONG = 2 * WORDS_AN_EDIT
-RUN = 3
+RUN = 4  # LONG words hold more runs that do not overlap than they may have edits
 # Common runs are looked for in a part of the documents; they decide on speed alone.
 SAMPLE, COMMON_FROM, MOST_COMMON = 1 / 16, 5, 100_000
 BASE = 0x5851F42D4C957F2D
+# Bits by which lines that nobody asks for stay out of a join: so many for each line sought, and at most in all.
+BITS_A_LINE, MOST_BITS = 8, 1 << 28
+NEVER = np.iinfo(np.int64).max
 
 
 class _WordSums:
@@ -90,28 +94,67 @@ def _common_runs(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
     return runs[order], order + 1
 
 
-def _first_runs(sums: _WordSums, a: np.ndarray, b: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> pa.ListArray:
-    """The runs by which each line meets those within its edits; none for lines under LONG words."""
+def _disjoint(rank: np.ndarray) -> np.ndarray:
+    """Where runs begin that do not overlap, taken in order of their rank; NEVER marks words where none begins."""
+    free = np.concatenate([np.full(RUN, NEVER), rank, np.full(RUN, NEVER)])
+    left, taken = np.flatnonzero(free < NEVER), [np.zeros(0, np.int64)]
+    near = [d for d in range(1 - RUN, RUN) if d]
+    while len(left):
+        own, first = free[left], np.ones(len(left), bool)
+        for d in near:
+            first &= own < free[left + d]
+        new = left[first]
+        taken.append(new - RUN)
+        free[new] = NEVER
+        for d in near:
+            free[new + d] = NEVER
+        left = left[free[left] < NEVER]
+    return np.sort(np.concatenate(taken))
+
+
+def _first_runs(sums: _WordSums, a: np.ndarray, b: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of the runs by which lines of LONG words or more meet those within their edits."""
     size = b - a
     line, runs = _runs(sums, a, np.where(size >= LONG, b, a))
-    rank = np.zeros(len(runs), np.int64)
+    order = (runs.view(np.uint64) >> np.uint64(2)).view(np.int64)
     if len(common[0]):
         at = np.minimum(np.searchsorted(common[0], runs), len(common[0]) - 1)
-        rank = np.where(common[0][at] == runs, common[1][at], 0)
-    order = np.lexsort((runs, rank, line))
-    line, runs = line[order], runs[order]
-    place = np.arange(len(line)) - offsets_of(line, len(a))[line]
-    new = np.append(True, (line[1:] != line[:-1]) | (runs[1:] != runs[:-1]))[: len(runs)]
-    kept = new & (place <= RUN * (size[line] // WORDS_AN_EDIT))
-    return pa.ListArray.from_arrays(pa.array(offsets_of(line[kept], len(a)).astype(np.int32)), pa.array(runs[kept]))
+        order = np.where(common[0][at] == runs, (1 << 62) + (common[1][at] << 16), order)
+    order &= ~0xFFFF
+    start = ragged(a, np.bincount(line, minlength=len(a)))
+    rank = np.full(sums.at[-1], NEVER)
+    rank[start] = order | (start * 40503 & 0xFFFF)  # equal runs of a line are taken in a mixed order
+    taken = _disjoint(rank)
+    ranks, owner = rank[taken], np.searchsorted(a, taken, side="right") - 1
+    by_rank = np.lexsort((ranks, owner))
+    ranks, owner = ranks[by_rank], owner[by_rank]
+    enough = np.arange(len(owner)) - offsets_of(owner, len(a))[owner] == size[owner] // WORDS_AN_EDIT
+    last = np.full(len(a), NEVER)
+    last[owner[enough]] = ranks[enough] | 0xFFFF
+    kept = order <= last[line]
+    return line[kept], runs[kept]
+
+
+def _half_lines(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, hash) of the first and last half of lines that can be one word from one under LONG words.
+
+    A line is the longer of a pair or the shorter one, which have different halves if its size is odd.
+    These hashes are odd.
+    """
+    some = np.flatnonzero((b - a >= MIN_WORDS) & (b - a <= LONG))
+    a, b = a[some], b[some]
+    lines, hashes = [], []
+    for half, given in (((b - a) // 2, slice(None)), ((b - a + 1) // 2, (b - a) % 2 == 1)):
+        for begin, side in ((a, 1), (b - half, 2)):
+            lines.append(some[given])
+            hashes.append(_signed(sums.stretch(begin, begin + half), half, side).to_numpy()[given] | 1)
+    return np.concatenate(lines), np.concatenate(hashes)
 
 
 def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line, full, size, halves, runs) of every line that holds a word; lines count from 0.
+    """(key, line, full, size, hashes) of every line that holds a word; lines count from 0.
 
-    ``halves``: hashes of the first and last half, for the line itself as the longer of a
-    pair and as the shorter one; for lines that can be one word from one under LONG words. These hashes are odd.
-    ``runs``: see _first_runs.
+    ``hashes``: see _half_lines and _first_runs. Of equal lines that are read together, only one has them.
     """
     kept = docs.select(key, F.col(text).alias("__text"))
     shared = docs.sparkSession.sparkContext.broadcast(_common_runs(docs, text))
@@ -124,21 +167,21 @@ def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
             number = np.arange(len(rows)) - offsets_of(rows, len(part))[rows]
             some = b > a
             a, b, rows, number = a[some], b[some], rows[some], number[some]
-            size = b - a
-            short = (size >= MIN_WORDS) & (size <= LONG)
-            halves = []
-            for half in (size // 2, (size + 1) // 2):
-                halves += [_signed(sums.stretch(a, a + half), half, 1), _signed(sums.stretch(b - half, b), half, 2)]
-            new = np.stack([short, short, short & (size % 2 == 1), short & (size % 2 == 1)], axis=1)  # both are the same for an even size
-            flat = np.stack([h.to_numpy() | 1 for h in halves], axis=1)[new]
-            ends = np.append(0, np.cumsum(new.sum(axis=1))).astype(np.int32)
+            full = _signed(sums.stretch(a, b), b - a)
+            new = np.sort(np.unique(full.to_numpy(), return_index=True)[1])
+            found = _half_lines(sums, a[new], b[new]), _first_runs(sums, a[new], b[new], shared.value)
+            owner, hashes = (np.concatenate(x) for x in zip(*found))
+            order = np.lexsort((hashes, owner))
+            owner, hashes = new[owner[order]], hashes[order]
+            once = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))[: len(owner)]
+            ends = pa.array(offsets_of(owner[once], len(a)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows)), pa.array(number.astype(np.int32)), _signed(sums.stretch(a, b), size),
-                 pa.array(size.astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), _first_runs(sums, a, b, shared.value)],
-                [key, "line", "full", "size", "halves", "runs"],
+                [part.column(0).take(pa.array(rows)), pa.array(number.astype(np.int32)), full,
+                 pa.array((b - a).astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(hashes[once]))],
+                [key, "line", "full", "size", "hashes"],
             )
 
-    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, halves array<long>, runs array<long>")
+    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, hashes array<long>")
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
@@ -185,7 +228,8 @@ def few_words_apart(a: str, b: str) -> bool:
     x, y = (t.encode().lower().split() for t in (a, b))
     n, m = len(x), len(y)
     most = max(1, min(n, m) // WORDS_AN_EDIT) if min(n, m) >= MIN_WORDS else 0
-    if abs(n - m) > most:
+    # Every word that only one of them has takes an edit.
+    if abs(n - m) > most or len(set(x).difference(y)) > most or len(set(y).difference(x)) > most:
         return False
     places: dict[bytes, int] = {}
     for i, word in enumerate(x):
@@ -215,24 +259,29 @@ def _verified(pairs: DataFrame) -> DataFrame:
 
 def _meeting(lines: DataFrame) -> DataFrame:
     """(full, hash) of the halves and runs that different lines share."""
-    held = lines.groupBy("full").agg(F.min(F.concat("halves", "runs")).alias("hashes")).select("full", F.explode("hashes").alias("hash"))
     group = Window.partitionBy("hash")
-    return held.withColumn("a", F.min("full").over(group)).withColumn("b", F.max("full").over(group)).where("a <> b").select("full", "hash")
+    held = lines.select("full", F.explode("hashes").alias("hash"))
+    held = held.withColumn("a", F.min("full").over(group)).withColumn("b", F.max("full").over(group))
+    return held.where("a <> b").select("full", "hash").dropDuplicates(["hash", "full"])
 
 
-def _words(docs: DataFrame, first: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:
-    """(full, at, size, words) of the given lines alone, read at their first place."""
-    sought = lines.distinct().join(first, "full").groupBy(F.col(f"at.{key}").alias("__key")).agg(
-        F.collect_list(F.struct(F.col("at.line").alias("line"), "full", "at", "size")).alias("sought")
-    )
-    found = (
-        docs.where(F.col(text).isNotNull())
-        .join(sought, F.col(key) == F.col("__key"))
-        .select(F.split(text, "\n").alias("lines"), F.explode("sought").alias("s"))
-        .select("s.full", "s.at", "s.size", F.get("lines", F.col("s.line")).alias("words"))
-        .where("words is not null")
+def _words(docs: DataFrame, sought: DataFrame, key: str, text: str) -> DataFrame:
+    """(full, at, size, words) of the sought lines (full, at, size), read at their first place.
+
+    Each place sought sets a bit. Lines whose bit is not set take no part in the join.
+    """
+    n_bits = min(MOST_BITS, BITS_A_LINE * sought.count() + 1)
+    bit = lambda *place: F.pmod(F.xxhash64(*place), F.lit(n_bits)) + 1
+    places = sought.select(F.col(f"at.{key}").alias("__key"), F.col("at.line").alias("__line"), "full", "at", "size")
+    marks = places.select(bit("__key", "__line").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("marks")
     )
-    return settle(found.dropDuplicates(["full"]))
+    lines = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("__key"), F.posexplode(F.split(text, "\n")).alias("__line", "words"))
+    lines = lines.withColumn("bit", bit("__key", "__line")).withColumn("bucket", F.bitmap_bucket_number("bit"))
+    lines = lines.withColumn("bit", F.bitmap_bit_position("bit")).join(F.broadcast(marks), "bucket")
+    marked = F.expr("getbit(cast(conv(hex(substring(marks, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) = 1")
+    found = lines.where(marked).select("__key", "__line", "words").join(places, ["__key", "__line"])
+    return found.select("full", "at", "size", "words").dropDuplicates(["full"])
 
 
 def _covered(pairs: DataFrame, found: DataFrame) -> DataFrame:
@@ -277,23 +326,25 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     no row; rows that repeat a key are one document's lines twice.
     """
     hashed = Step(line_hashes(docs, key, text))
-    lines = settle(hashed.rows.select(key, "line", "full"))
-    first = settle(hashed.rows.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
     shared = Step(_meeting(hashed.rows))
+    lines = settle(hashed.rows.select(key, "line", "full", "size"))
     hashed.drop()
-    runs = settle(shared.rows.where("hash % 2 = 0").join(first, "full"))
-    halves = settle(shared.rows.where("hash % 2 <> 0").select("full").distinct())
+    first = settle(lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
+    met = Step(shared.rows.join(first, "full"))
     shared.drop()
+    found = Step(_words(docs, met.rows.select("full", "at", "size").distinct(), key, text))
+    runs = met.rows.where("hash % 2 = 0")
     # The earliest line of each length in a group covers most of the others.
     leads = runs.groupBy("hash", "size").agg(F.min(F.struct("at", "full")).alias("e")).select("hash", "size", "e.*")
-    pairs = settle(_pairs(runs, leads))
-    sought = halves.unionAll(pairs.select("full")).unionAll(pairs.select("earlier"))
-    found = _words(docs, first, sought, key, text)
-    covered = _covered(pairs.unionAll(_one_word_pairs(found.where(F.col("size") <= LONG))).distinct(), found)
-    pairs = settle(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs, ["full", "earlier"], "left_anti"))
-    found = _words(docs, first, pairs.select("full").unionAll(pairs.select("earlier")), key, text)
-    covered = covered.unionAll(_covered(pairs, found)).withColumn("near", F.lit(True))
-    verdict = settle(first.join(covered, "full", "left").select("full", "at", "near"))
+    pairs = Step(_pairs(runs, leads).unionAll(_one_word_pairs(found.rows.where(F.col("size") <= LONG))).distinct())
+    covered = _covered(pairs.rows, found.rows)
+    others = Step(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs.rows, ["full", "earlier"], "left_anti"))
+    pairs.drop()
+    met.drop()
+    near = covered.unionAll(_covered(others.rows, found.rows)).withColumn("near", F.lit(True))
+    others.drop()
+    found.drop()
+    verdict = settle(first.join(near, "full", "left").select("full", "at", "near"))
     return (
         lines.join(verdict, "full")
         .where(F.col("near") | (F.struct(key, "line") > F.col("at")))
