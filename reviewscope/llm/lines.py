@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of
@@ -51,7 +51,8 @@ class _WordSums:
         with np.errstate(over="ignore"):
             self.up = np.cumprod(np.append(np.uint64(1), np.full(n, BASE, np.uint64)))
             self.down = np.cumprod(np.append(np.uint64(1), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)))
-            self.sums = np.append(np.uint64(0), np.cumsum(hash_strings(words)[codes] * self.down[: n - 1]))
+            self.words = hash_strings(words)[codes]
+        self.sums = np.append(np.uint64(0), np.cumsum(self.words * self.down[: n - 1]))
 
     def stretch(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (self.sums[b] - self.sums[a]) * self.up[a]
@@ -61,6 +62,13 @@ class _WordSums:
         return self.stretch(a, gap) + self.stretch(gap + 1, b) * self.down[gap - a]
 
 
+def _odd_words(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> list[pa.Array]:
+    """128 bits for the words from a to b, each set if an odd number of them falls on it; an edit turns two at most."""
+    bit, upper = np.uint64(1) << (sums.words & np.uint64(63)), sums.words >> np.uint64(6) & np.uint64(1)
+    so_far = [np.append(np.uint64(0), np.bitwise_xor.accumulate(bit * (upper == side))) for side in (0, 1)]
+    return [pa.array((x[a] ^ x[b]).view(np.int64)) for x in so_far]
+
+
 def _signed(values: np.ndarray, *tags: np.ndarray | int) -> pa.Array:
     for tag in tags:
         values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(tag).astype(np.uint64)
@@ -152,8 +160,9 @@ def _half_lines(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarr
 
 
 def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line, full, size, hashes) of every line that holds a word; lines count from 0.
+    """(key, line, full, size, odd_0, odd_1, hashes) of every line that holds a word; lines count from 0.
 
+    ``odd_0`` and ``odd_1``: see _odd_words.
     ``hashes``: see _half_lines and _first_runs. Of equal lines that are read together, only one has them.
     """
     kept = docs.select(key, F.col(text).alias("__text"))
@@ -177,11 +186,11 @@ def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
             ends = pa.array(offsets_of(owner[once], len(a)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows)), pa.array(number.astype(np.int32)), full,
-                 pa.array((b - a).astype(np.int32)), pa.ListArray.from_arrays(ends, pa.array(hashes[once]))],
-                [key, "line", "full", "size", "hashes"],
+                 pa.array((b - a).astype(np.int32)), *_odd_words(sums, a, b), pa.ListArray.from_arrays(ends, pa.array(hashes[once]))],
+                [key, "line", "full", "size", "odd_0", "odd_1", "hashes"],
             )
 
-    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, hashes array<long>")
+    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, odd_0 long, odd_1 long, hashes array<long>")
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
@@ -270,6 +279,7 @@ def _words(docs: DataFrame, sought: DataFrame, key: str, text: str) -> DataFrame
 
     Each place sought sets a bit. Lines whose bit is not set take no part in the join.
     """
+    sought = settle(sought)
     n_bits = min(MOST_BITS, BITS_A_LINE * sought.count() + 1)
     bit = lambda *place: F.pmod(F.xxhash64(*place), F.lit(n_bits)) + 1
     places = sought.select(F.col(f"at.{key}").alias("__key"), F.col("at.line").alias("__line"), "full", "at", "size")
@@ -290,6 +300,15 @@ def _covered(pairs: DataFrame, found: DataFrame) -> DataFrame:
     return settle(_verified(pairs.join(found, "full").join(texts, "earlier")).distinct())
 
 
+def _compared(docs: DataFrame, pairs: DataFrame, first: DataFrame, key: str, text: str) -> DataFrame:
+    """Lines (full) of the pairs whose words, read from the documents, are close enough."""
+    lines = pairs.select("full").unionAll(pairs.select(F.col("earlier").alias("full"))).distinct()
+    found = Step(_words(docs, first.join(lines, "full").select("full", "at", "size"), key, text))
+    covered = _covered(pairs, found.rows)
+    found.drop()
+    return covered
+
+
 def _one_word_pairs(found: DataFrame) -> DataFrame:
     """(full, earlier) for each line that is one word from an earlier one."""
     cut = _deletions(found)
@@ -308,11 +327,30 @@ def _one_word_pairs(found: DataFrame) -> DataFrame:
     return replaced.unionAll(inserted).select("full", F.col("e.full").alias("earlier")).distinct()
 
 
+def _may_match(size: str, other: str, odd: list[str], others: list[str]) -> Column:
+    """Whether lines may be within their edits by their sizes and by the bits of their words."""
+    least = F.least(size, other)
+    turned = F.bit_count(F.col(odd[0]).bitwiseXOR(F.col(others[0]))) + F.bit_count(F.col(odd[1]).bitwiseXOR(F.col(others[1])))
+    return (F.abs(F.col(size) - F.col(other)) * WORDS_AN_EDIT <= least) & (turned * WORDS_AN_EDIT <= 2 * least)
+
+
+def _near(runs: DataFrame) -> DataFrame:
+    """``runs`` with the line ``e`` of which each may be a copy, where there is one."""
+    bits = [f"odd_{k}" for k in (0, 1)]
+    return runs.where((F.col("e.at") < F.col("at")) & _may_match("size", "e.size", bits, [f"e.{b}" for b in bits]))
+
+
+def _first_pairs(runs: DataFrame) -> DataFrame:
+    """(full, earlier) of each line and the earliest line that shares a run with it, of all lengths and of its own."""
+    e = F.min(F.struct("at", "full", "size", "odd_0", "odd_1"))
+    leads = F.array(e.over(Window.partitionBy("hash")), e.over(Window.partitionBy("hash", "size")))
+    return _near(runs.withColumn("leads", leads).withColumn("e", F.explode("leads"))).select("full", F.col("e.full").alias("earlier"))
+
+
 def _pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """(full, earlier) of lines that share a run and whose lengths allow a match."""
-    e = earlier.select("hash", F.struct("at", "full", "size").alias("e"))
-    near = F.abs(F.col("size") - F.col("e.size")) * WORDS_AN_EDIT <= F.least("size", "e.size")
-    return later.join(e, "hash").where((F.col("e.at") < F.col("at")) & near).select("full", F.col("e.full").alias("earlier")).distinct()
+    """(full, earlier) of lines that share a run and may match."""
+    e = earlier.select("hash", F.struct("at", "full", "size", "odd_0", "odd_1").alias("e"))
+    return _near(later.join(e, "hash")).select("full", F.col("e.full").alias("earlier")).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -327,24 +365,28 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     hashed = Step(line_hashes(docs, key, text))
     shared = Step(_meeting(hashed.rows))
-    lines = settle(hashed.rows.select(key, "line", "full", "size"))
+    values = ["size", "odd_0", "odd_1"]
+    lines = settle(hashed.rows.select(key, "line", "full"))
+    first = Step(hashed.rows.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), *[F.min(c).alias(c) for c in values]))
     hashed.drop()
-    first = settle(lines.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), F.min("size").alias("size")))
-    met = Step(shared.rows.join(first, "full"))
+    met = Step(shared.rows.join(first.rows, "full"))
     shared.drop()
-    found = Step(_words(docs, met.rows.select("full", "at", "size").distinct(), key, text))
-    runs = met.rows.where("hash % 2 = 0")
-    # The earliest line of each length in a group covers most of the others.
-    leads = runs.groupBy("hash", "size").agg(F.min(F.struct("at", "full")).alias("e")).select("hash", "size", "e.*")
-    pairs = Step(_pairs(runs, leads).unionAll(_one_word_pairs(found.rows.where(F.col("size") <= LONG))).distinct())
-    covered = _covered(pairs.rows, found.rows)
+    halves, runs = met.rows.where("hash % 2 <> 0"), met.rows.where("hash % 2 = 0")
+    found = Step(_words(docs, halves.select("full", "at", "size").distinct(), key, text))
+    short = Step(_one_word_pairs(found.rows))
+    covered = _covered(short.rows, found.rows)
+    found.drop()
+    short.drop()
+    # The earliest line of a group covers most of the others.
+    pairs = Step(_first_pairs(runs).distinct())
+    covered = settle(covered.unionAll(_compared(docs, pairs.rows, first.rows, key, text)).distinct())
     others = Step(_pairs(runs.join(covered, "full", "left_anti"), runs).join(pairs.rows, ["full", "earlier"], "left_anti"))
     pairs.drop()
     met.drop()
-    near = covered.unionAll(_covered(others.rows, found.rows)).withColumn("near", F.lit(True))
+    near = covered.unionAll(_compared(docs, others.rows, first.rows, key, text)).withColumn("near", F.lit(True))
     others.drop()
-    found.drop()
-    verdict = settle(first.join(near, "full", "left").select("full", "at", "near"))
+    verdict = settle(first.rows.join(near, "full", "left").select("full", "at", "near"))
+    first.drop()
     return (
         lines.join(verdict, "full")
         .where(F.col("near") | (F.struct(key, "line") > F.col("at")))
