@@ -34,6 +34,17 @@ def test_groups_equal_all_pairs(spark, monkeypatch, pivots):
     assert got == {(a, g, sizes[g], len(games[a])) for a, g in group.items() if sizes[g] > 1}
 
 
+def test_unlike_sets_that_meet_are_no_candidates(spark):
+    r = random.Random(4)
+    sets = [(i, r.sample(range(30), 10)) for i in range(300)] + [(300, list(range(10))), (301, list(range(1, 11)))]
+    share = lambda a, b: len({*a} & {*b}) / len({*a} | {*b})
+    alike = {(a, b) for (a, x), (b, y) in combinations(sets, 2) if share(x, y) >= 0.6}
+    df = spark.createDataFrame(sets, "id long, games array<long>")
+    pairs = {tuple(p) for p in rings.candidate_pairs(df, 0.6).collect()}
+    assert (300, 301) in pairs and len(pairs) < 500  # of 45,451
+    assert len(alike & {tuple(p) for p in rings.similar_sets(df, 0.6).collect()}) > 0.95 * len(alike)
+
+
 def test_groups_of_a_long_chain(spark):
     chain = spark.range(1, 100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = rings.group_linked(chain).collect()
