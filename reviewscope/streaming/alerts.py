@@ -1,22 +1,21 @@
 """Alerts while reviews stream in: weeks in which a game's score swings away from its earlier score.
 
-The stream's state holds the newest version of every review. A version that replaces an older one
+The stream keeps the newest version of every review. A version that replaces an older one
 withdraws what that one had counted, so rows may arrive late, repeated or edited. Each micro-batch
 adds its changes to the weekly counts and then judges only the games that it touched.
 
-The output folder holds two logs of micro-batches, ``weeks`` (changes of weekly counts) and
-``alerts`` (alerts raised, changed or withdrawn). A replayed batch overwrites its own part of both.
+The output folder holds three logs of micro-batches: ``versions`` (new versions, each with the one that it
+replaces), ``weeks`` (changes of weekly counts) and ``alerts`` (alerts raised, changed or withdrawn). A
+replayed batch overwrites its own part of them, and reads only what earlier batches left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from reviewscope.functions.columns import utc_day
 from reviewscope.streaming import jobs
@@ -32,37 +31,31 @@ ALERTS_SCHEMA = (
 VERSION_SCHEMA = (
     T.StructType().add("timestamp_updated", T.LongType()).add("appid", T.IntegerType()).add("week_start", T.DateType()).add("voted_up", T.IntegerType())
 )
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+VERSIONS_SCHEMA = T.StructType().add("recommendationid", T.LongType()).add("new", VERSION_SCHEMA)
 MERGE_EVERY = 50  # micro-batches after which the logs are merged into a snapshot
 
 
-class NewestVersions(StatefulProcessor):
-    """Turns arriving versions of one review into changes of its game's weekly counts."""
+def newer_versions(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """(recommendationid, new, old): reviews of which a newer version arrived than the known one, if any."""
+    newest = arrived.groupBy("recommendationid").agg(F.max(F.struct(*VERSION_SCHEMA.fieldNames())).alias("new"))
+    before = known.select(F.col("recommendationid").alias("id"), F.col("new").alias("old"))
+    both = newest.join(before, F.col("recommendationid").eqNullSafe(F.col("id")), "left")
+    return both.where("old IS NULL OR new > old").select("recommendationid", "new", "old")
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getValueState("known", VERSION_SCHEMA)
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        new = max(rows, key=lambda r: r.timestamp_updated)
-        old = self.known.get()
-        if old is not None and old[0] >= new.timestamp_updated:
-            return
-        version = (new.timestamp_updated, new.appid, new.week_start, new.voted_up)
-        self.known.update(version)
-        for change, counted in ((-1, old), (1, version)):
-            if counted is not None and counted[1] is not None and counted[3] in (0, 1):
-                yield Row(appid=counted[1], week_start=counted[2], review_count=change, positive_reviews=change * counted[3])
-
-    def close(self) -> None:
-        pass
+def week_changes(versions: DataFrame) -> DataFrame:
+    """What new versions add to the weekly counts of games, less what the old ones had counted."""
+    one = lambda name, sign: F.struct(F.col(name).alias("version"), F.lit(sign).cast("long").alias("sign"))
+    counted = versions.select(F.inline(F.array(one("new", 1), one("old", -1)))).select("version.*", "sign")
+    sums = F.sum("sign").alias("review_count"), F.sum(F.col("sign") * F.col("voted_up")).alias("positive_reviews")
+    return counted.where("appid IS NOT NULL AND voted_up IN (0, 1)").groupBy(*WEEK).agg(*sums).where("review_count <> 0 OR positive_reviews <> 0")
 
 
 def versions_with_week(reviews: DataFrame) -> DataFrame:
     """The columns that alerts depend on; weeks begin on Monday, 00:00 UTC."""
     day = utc_day("timestamp_created")
     return reviews.select(
-        "recommendationid", F.col("timestamp_updated").cast("long").alias("timestamp_updated"), F.col("appid").cast("int").alias("appid"),
+        F.col("recommendationid").cast("long").alias("recommendationid"), F.col("timestamp_updated").cast("long").alias("timestamp_updated"), F.col("appid").cast("int").alias("appid"),
         F.date_sub(day, F.weekday(day)).alias("week_start"), F.col("voted_up").cast("int").alias("voted_up"),
     )
 
@@ -82,19 +75,21 @@ def score_swings(weeks: DataFrame, min_reviews: int = 5, swing: float = 0.2) ->
 
 
 def _alert_writer(out_dir: str, min_reviews: int, swing: float):
-    weeks_dir, alerts_dir = f"{out_dir.rstrip('/')}/weeks", f"{out_dir.rstrip('/')}/alerts"
+    versions_dir, weeks_dir, alerts_dir = (f"{out_dir.rstrip('/')}/{log}" for log in ("versions", "weeks", "alerts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        versions = lambda last: jobs.read_latest(spark, versions_dir, ["recommendationid"], VERSIONS_SCHEMA, last)
         weeks = lambda last: jobs.read_summed(spark, weeks_dir, WEEK, WEEKS_SCHEMA, last)
         alerts = lambda last: jobs.read_latest(spark, alerts_dir, WEEK, ALERTS_SCHEMA, last)
         if batch_id and batch_id % MERGE_EVERY == 0:
+            jobs.compact_output(spark, versions_dir, versions, upto=batch_id - 1)
             jobs.compact_output(spark, weeks_dir, weeks, upto=batch_id - 1)
             jobs.compact_output(spark, alerts_dir, alerts, upto=batch_id - 1)
 
-        part = f"{weeks_dir}/changes/{jobs.BATCH_ID}={batch_id}"
-        sums = [F.sum(c).alias(c) for c in ("review_count", "positive_reviews")]
-        batch.groupBy(*WEEK).agg(*sums).where("review_count <> 0 OR positive_reviews <> 0").write.mode("overwrite").parquet(part)
+        arrived, part = (f"{log}/changes/{jobs.BATCH_ID}={batch_id}" for log in (versions_dir, weeks_dir))
+        newer_versions(batch, versions(batch_id - 1)).write.mode("overwrite").parquet(arrived)
+        week_changes(spark.read.parquet(arrived)).write.mode("overwrite").parquet(part)
         games = spark.read.schema(WEEKS_SCHEMA).parquet(part).select("appid").distinct()
         now = score_swings(weeks(batch_id).join(games, "appid", "left_semi"), min_reviews, swing)
         before = alerts(batch_id - 1).where("review_count IS NOT NULL").join(games, "appid", "left_semi")
@@ -119,16 +114,9 @@ def start_score_alerts(
 ):
     """Start the alerts over a landing folder; started again with the same folders, it goes on where it stopped."""
     arriving = versions_with_week(jobs.read_landing(spark, landing_dir, files_per_batch=files_per_batch))
-    changes = arriving.groupBy("recommendationid").transformWithState(NewestVersions(), WEEKS_SCHEMA, "Update", "None")
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    writer = writer.foreachBatch(_alert_writer(out_dir, min_reviews, swing))
+    writer = arriving.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(_alert_writer(out_dir, min_reviews, swing))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)  # state of this kind needs it; a started stream keeps its own settings
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(STORE, before)
+    return writer.start()
 
 
 def read_score_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -45,6 +45,14 @@ def test_alerts_follow_late_and_edited_reviews(spark, scratch, monkeypatch):
     assert _arrive(spark, scratch, "f", older) == [(10, week(2), 5, 0.4, 7 / 8)]
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_order_of_equally_new_versions_does_not_matter(spark, scratch, order):
+    _arrive(spark, scratch, "a", _votes(1, 0, [1, 1, 1, 1, 1]))
+    for vote in order:
+        got = _arrive(spark, scratch, f"b{vote}", _votes(11, 2, [vote] * 5))
+    assert got == []  # of two versions of one time, the same one counts whichever came first
+
+
 def test_swing_is_compared_exactly(spark):
     day = datetime.date(2017, 7, 10)
     rows = [(1, day, 10, 5), (1, day + datetime.timedelta(7), 10, 7), (2, day, 10, 5), (2, day + datetime.timedelta(7), 100, 69)]
