@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of
+from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of, vocabulary_of
 from reviewscope.session import materialize
 
 MIN_WORDS = 50
@@ -74,11 +73,6 @@ class PieceCounter:
         return self.flat[0], self.start[0][at], self.count[0][at]
 
 
-@lru_cache(maxsize=2)
-def _counter(path: str) -> PieceCounter:
-    return PieceCounter(path)
-
-
 def repeated_window_words(rows: np.ndarray, codes: np.ndarray, n: int) -> np.ndarray:
     """Words of each text that stand in a three-word window found at least twice in it."""
     covered = np.zeros(len(codes), bool)
@@ -122,7 +116,7 @@ def _measure(texts: pa.Array, vocabulary: str) -> dict[str, np.ndarray]:
     n = len(texts)
     rows, codes, words = split_words(texts)
     chars = pc.utf8_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-    counter = _counter(vocabulary)
+    counter = vocabulary_of(PieceCounter, vocabulary)
     flat, start, count = counter.ids(words.to_pylist())
     tokens = count[codes]
     ids = flat[ragged(start[codes], tokens)].astype(np.int64)

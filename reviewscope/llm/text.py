@@ -6,7 +6,8 @@ slice size (or by the longest single text) and never by the partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,15 @@ import pyarrow.compute as pc
 SLICE_BYTES = 3 << 20
 
 
+@lru_cache(maxsize=1)
+def vocabulary_of[T](make: Callable[[str], T], path: str) -> T:
+    """``make(path)``, kept by the worker until it needs another one.
+
+    Vocabularies remember the words they have seen, and a worker serves many steps: it holds one at a time.
+    """
+    return make(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts add up to about ``limit`` bytes (one row at least)."""
     for batch in batches:
@@ -25,6 +35,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         for a, b in zip(edges, edges[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # a worker that waits for its next task needs little
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:

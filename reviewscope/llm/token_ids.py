@@ -9,14 +9,13 @@ encoded whole.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reviewscope.llm.text import ragged
+from reviewscope.llm.text import ragged, vocabulary_of
 
 # Words a worker remembers before it starts anew; memory only, never the result.
 MEMORY_WORDS = 1_000_000
@@ -115,7 +114,6 @@ class TextEncoder:
         return np.roll(ids, -1), lengths
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer file, made once."""
-    return TextEncoder(path)
+    """The worker's encoder for a tokenizer file."""
+    return vocabulary_of(TextEncoder, path)

@@ -1,7 +1,9 @@
 """The text operators against brute-force versions and exact round trips, on rows made up here."""
 
+import gc
 import os
 import random
+import weakref
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -12,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reviewscope.llm import chat, decontamination, fertility, lines, packing, quality, samples, simhash, surrogates, token_files, toxicity
+from reviewscope.llm import chat, decontamination, fertility, lines, packing, quality, samples, simhash, surrogates, text, token_files, toxicity
 from reviewscope.llm.components import connected_components
 from reviewscope.llm.range_coder import BLOCK, compress, decompress
 from reviewscope.llm.token_ids import encoder
@@ -343,3 +345,10 @@ def test_toxicity_without_labels(spark):
     model = toxicity.fit_toxicity(docs, none)
     assert model is None and {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
     assert toxicity.fit_toxicity(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")) is None
+
+
+def test_a_worker_holds_one_vocabulary():
+    first = weakref.ref(text.vocabulary_of(fertility.PieceCounter, fertility.vocabulary_path()))
+    assert encoder(BPE) is encoder(BPE)
+    gc.collect()
+    assert first() is None
