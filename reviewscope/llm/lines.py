@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewscope.llm.text import hash_strings, offsets_of, ragged, slices, split_lines, split_words, texts_of
@@ -39,6 +39,7 @@ BASE = 0x5851F42D4C957F2D
 # Bits by which lines that nobody asks for stay out of a join: so many for each line sought, and at most in all.
 BITS_A_LINE, MOST_BITS = 8, 1 << 28
 NEVER = np.iinfo(np.int64).max
+MARKS = [f"marks_{k}" for k in range(4)]  # columns of _word_marks
 
 
 class _WordSums:
@@ -51,7 +52,8 @@ class _WordSums:
         with np.errstate(over="ignore"):
             self.up = np.cumprod(np.append(np.uint64(1), np.full(n, BASE, np.uint64)))
             self.down = np.cumprod(np.append(np.uint64(1), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)))
-            self.words = hash_strings(words)[codes]
+            self.codes, self.hashes = codes.astype(np.int64), hash_strings(words)
+            self.words = self.hashes[codes]
         self.sums = np.append(np.uint64(0), np.cumsum(self.words * self.down[: n - 1]))
 
     def stretch(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -62,11 +64,27 @@ class _WordSums:
         return self.stretch(a, gap) + self.stretch(gap + 1, b) * self.down[gap - a]
 
 
-def _odd_words(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> list[pa.Array]:
-    """128 bits for the words from a to b, each set if an odd number of them falls on it; an edit turns two at most."""
-    bit, upper = np.uint64(1) << (sums.words & np.uint64(63)), sums.words >> np.uint64(6) & np.uint64(1)
-    so_far = [np.append(np.uint64(0), np.bitwise_xor.accumulate(bit * (upper == side))) for side in (0, 1)]
-    return [pa.array((x[a] ^ x[b]).view(np.int64)) for x in so_far]
+def _word_marks(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> list[pa.Array]:
+    """256 bits for the words of each line from a to b of LONG words or more; others have nulls.
+
+    The first, second, third ... of equal words each fall on a bit of their own, and a bit is set
+    if an odd number falls on it. So an edit turns two bits at most.
+    """
+    some = b - a >= LONG
+    size = (b - a)[some]
+    line = np.repeat(np.arange(len(size)), size)
+    key = np.sort(line * (len(sums.hashes) + 1) + sums.codes[ragged(a[some], size)])
+    new = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    nth = np.arange(len(key)) - np.repeat(new, np.diff(np.append(new, len(key))))
+    place = sums.hashes[key - line * (len(sums.hashes) + 1)] + nth.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    place = (place ^ (place >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)
+    bit, quarter, found = np.uint64(1) << (place & np.uint64(63)), place >> np.uint64(6), []
+    for k in range(len(MARKS)):
+        marks = np.zeros(len(a), np.uint64)
+        if len(size):
+            marks[some] = np.bitwise_xor.reduceat(bit * (quarter == k), np.cumsum(size) - size)
+        found.append(pa.array(marks.view(np.int64), mask=~some))
+    return found
 
 
 def _signed(values: np.ndarray, *tags: np.ndarray | int) -> pa.Array:
@@ -160,9 +178,9 @@ def _half_lines(sums: _WordSums, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarr
 
 
 def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, line, full, size, odd_0, odd_1, hashes) of every line that holds a word; lines count from 0.
+    """(key, line, full, size, MARKS, hashes) of every line that holds a word; lines count from 0.
 
-    ``odd_0`` and ``odd_1``: see _odd_words.
+    ``MARKS``: see _word_marks.
     ``hashes``: see _half_lines and _first_runs. Of equal lines that are read together, only one has them.
     """
     kept = docs.select(key, F.col(text).alias("__text"))
@@ -186,11 +204,12 @@ def line_hashes(docs: DataFrame, key: str, text: str) -> DataFrame:
             ends = pa.array(offsets_of(owner[once], len(a)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows)), pa.array(number.astype(np.int32)), full,
-                 pa.array((b - a).astype(np.int32)), *_odd_words(sums, a, b), pa.ListArray.from_arrays(ends, pa.array(hashes[once]))],
-                [key, "line", "full", "size", "odd_0", "odd_1", "hashes"],
+                 pa.array((b - a).astype(np.int32)), *_word_marks(sums, a, b), pa.ListArray.from_arrays(ends, pa.array(hashes[once]))],
+                [key, "line", "full", "size", *MARKS, "hashes"],
             )
 
-    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, odd_0 long, odd_1 long, hashes array<long>")
+    marks = ", ".join(f"{c} long" for c in MARKS)
+    return kept.mapInArrow(run, f"`{key}` {kept.dtypes[0][1]}, line int, full long, size int, {marks}, hashes array<long>")
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
@@ -266,10 +285,10 @@ def _verified(pairs: DataFrame) -> DataFrame:
     return pairs.select("full", "words", "other").mapInArrow(run, "full long")
 
 
-def _meeting(lines: DataFrame) -> DataFrame:
-    """(full, hash) of the halves and runs that different lines share."""
+def _meeting(lines: DataFrame, odd: bool) -> DataFrame:
+    """(full, hash) of the halves (odd hashes) or the runs (even ones) that different lines share."""
     group = Window.partitionBy("hash")
-    held = lines.select("full", F.explode("hashes").alias("hash"))
+    held = lines.select("full", F.explode(F.filter("hashes", lambda h: h % 2 != 0 if odd else h % 2 == 0)).alias("hash"))
     held = held.withColumn("a", F.min("full").over(group)).withColumn("b", F.max("full").over(group))
     return held.where("a <> b").select("full", "hash").dropDuplicates(["hash", "full"])
 
@@ -327,29 +346,28 @@ def _one_word_pairs(found: DataFrame) -> DataFrame:
     return replaced.unionAll(inserted).select("full", F.col("e.full").alias("earlier")).distinct()
 
 
-def _may_match(size: str, other: str, odd: list[str], others: list[str]) -> Column:
-    """Whether lines may be within their edits by their sizes and by the bits of their words."""
-    least = F.least(size, other)
-    turned = F.bit_count(F.col(odd[0]).bitwiseXOR(F.col(others[0]))) + F.bit_count(F.col(odd[1]).bitwiseXOR(F.col(others[1])))
-    return (F.abs(F.col(size) - F.col(other)) * WORDS_AN_EDIT <= least) & (turned * WORDS_AN_EDIT <= 2 * least)
-
-
 def _near(runs: DataFrame) -> DataFrame:
-    """``runs`` with the line ``e`` of which each may be a copy, where there is one."""
-    bits = [f"odd_{k}" for k in (0, 1)]
-    return runs.where((F.col("e.at") < F.col("at")) & _may_match("size", "e.size", bits, [f"e.{b}" for b in bits]))
+    """``runs`` with the line ``e`` of which each may be a copy, where there is one.
+
+    An edit turns two marks, or one and the size by one.
+    """
+    least = F.least("size", "e.size")
+    turned = F.abs(F.col("size") - F.col("e.size"))
+    for c in MARKS:
+        turned += F.bit_count(F.col(c).bitwiseXOR(F.col(f"e.{c}")))
+    return runs.where((F.col("e.at") < F.col("at")) & (turned * WORDS_AN_EDIT <= 2 * (least - least % WORDS_AN_EDIT)))
 
 
 def _first_pairs(runs: DataFrame) -> DataFrame:
     """(full, earlier) of each line and the earliest line that shares a run with it, of all lengths and of its own."""
-    e = F.min(F.struct("at", "full", "size", "odd_0", "odd_1"))
+    e = F.min(F.struct("at", "full", "size", *MARKS))
     leads = F.array(e.over(Window.partitionBy("hash")), e.over(Window.partitionBy("hash", "size")))
     return _near(runs.withColumn("leads", leads).withColumn("e", F.explode("leads"))).select("full", F.col("e.full").alias("earlier"))
 
 
 def _pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """(full, earlier) of lines that share a run and may match."""
-    e = earlier.select("hash", F.struct("at", "full", "size", "odd_0", "odd_1").alias("e"))
+    e = earlier.select("hash", F.struct("at", "full", "size", *MARKS).alias("e"))
     return _near(later.join(e, "hash")).select("full", F.col("e.full").alias("earlier")).distinct()
 
 
@@ -364,19 +382,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     no row; rows that repeat a key are one document's lines twice.
     """
     hashed = Step(line_hashes(docs, key, text))
-    shared = Step(_meeting(hashed.rows))
-    values = ["size", "odd_0", "odd_1"]
+    # One after the other, so that the disk holds the hashes of one kind at a time.
+    shared = [Step(_meeting(hashed.rows, odd)) for odd in (True, False)]
+    values = ["size", *MARKS]
     lines = settle(hashed.rows.select(key, "line", "full"))
     first = Step(hashed.rows.groupBy("full").agg(F.min(F.struct(key, "line")).alias("at"), *[F.min(c).alias(c) for c in values]))
     hashed.drop()
-    met = Step(shared.rows.join(first.rows, "full"))
-    shared.drop()
-    halves, runs = met.rows.where("hash % 2 <> 0"), met.rows.where("hash % 2 = 0")
-    found = Step(_words(docs, halves.select("full", "at", "size").distinct(), key, text))
+    halves = first.rows.join(shared[0].rows.select("full").distinct(), "full", "left_semi")
+    found = Step(_words(docs, halves.select("full", "at", "size"), key, text))
+    shared[0].drop()
     short = Step(_one_word_pairs(found.rows))
     covered = _covered(short.rows, found.rows)
     found.drop()
     short.drop()
+    met = Step(shared[1].rows.join(first.rows, "full"))
+    shared[1].drop()
+    runs = met.rows
     # The earliest line of a group covers most of the others.
     pairs = Step(_first_pairs(runs).distinct())
     covered = settle(covered.unionAll(_compared(docs, pairs.rows, first.rows, key, text)).distinct())

@@ -347,6 +347,16 @@ def test_toxicity_without_labels(spark):
     assert toxicity.fit_toxicity(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")) is None
 
 
+def test_lines_with_too_many_edits_are_not_compared(spark):
+    words = [f"w{i}" for i in range(80)]
+    # 8 edits are allowed; one word that comes in again and again counts each time.
+    texts = [" ".join(words[: 80 - n] + ["the"] * n) for n in (0, 14, 6)]
+    held = lines.line_hashes(_docs(spark, texts), "doc_id", "text").withColumn("at", F.struct("doc_id", "line"))
+    ids = {row.full: row.doc_id for row in held.collect()}
+    pairs = lines._first_pairs(held.withColumn("hash", F.explode("hashes"))).distinct().collect()
+    assert {ids[p.full] for p in pairs if ids[p.earlier] == 0} == {2}
+
+
 def test_a_worker_holds_one_vocabulary():
     first = weakref.ref(text.vocabulary_of(fertility.PieceCounter, fertility.vocabulary_path()))
     assert encoder(BPE) is encoder(BPE)
