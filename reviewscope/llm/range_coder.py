@@ -19,13 +19,15 @@ import zlib
 import numpy as np
 
 BLOCK = 1 << 20
-LANES = 4096  # at most, in a block
-STEPS = 256  # ids of a lane, where the lanes suffice
+LANES = 16384  # at most, in a block
+STEPS = 96  # ids of a lane, where the lanes suffice; fewer make a step's operations longer and so cheaper an id
 GAIN = 8  # weight of an id seen, where one never seen has 1
 MOST = 64  # weight of a prediction against order 0, at most; keeps ranges within 32 bits
 SLOT_BITS = 18
-MAGIC = b"TIDS2"
-WORD = np.uint64(32)
+FINDER_BITS = 16
+MAGIC = b"TIDS3"
+SHAPES = {MAGIC: (LANES, STEPS), b"TIDS2": (4096, 256)}  # files of the earlier format stay readable
+ONE, WORD = np.uint64(1), np.uint64(32)
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -46,32 +48,55 @@ class _Model:
         total = self.ends[-1]
         share = np.clip(total * self.right[:, :2] // self.right[:, 2:], 1, MOST * total)
         self.first, self.second, self.total = share[:, 0].copy(), share.sum(axis=1), share.sum(axis=1) + total
+        self.finder = None
+
+    def find(self, at: np.ndarray) -> np.ndarray:
+        """The ids whose order 0 ranges hold these places."""
+        if self.finder is None:
+            # The id at the start of each of equal stretches; most stretches lie within one id's range.
+            self.shift = max(0, int(self.ends[-1]).bit_length() - FINDER_BITS)
+            begins = (self.ends + ((1 << self.shift) - 1)) >> self.shift
+            self.finder = np.cumsum(np.bincount(begins, minlength=begins[-1] + 2))
+        stretch = at >> self.shift
+        ids = self.finder.take(stretch, mode="wrap")
+        split = (ids != self.finder.take(stretch + 1, mode="wrap")).nonzero()[0]
+        ids[split] = np.searchsorted(self.ends, at.take(split), side="right")
+        return ids
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where order 1, order 0 and nothing begin in each lane's range."""
         pair = (before * 0x9E3779B1 + last * 0x85EBCA77) >> 12
         self.slots = pair & ((1 << SLOT_BITS) - 1), last
-        self.found = [e.take(s) for e, s in zip(self.entries, self.slots)]
+        self.found = [e.take(s, mode="wrap") for e, s in zip(self.entries, self.slots)]
         self.guess = [f >> 2 for f in self.found]
-        self.case = (self.found[0] & 3) * 4 + (self.found[1] & 3)
-        return self.first.take(self.case), self.second.take(self.case), self.total.take(self.case)
+        self.case = ((self.found[0] & 3) * 4 + (self.found[1] & 3)).astype(np.int64)
+        return tuple(x.take(self.case, mode="wrap") for x in (self.first, self.second, self.total))
+
+    def compare(self, ids: np.ndarray) -> list[np.ndarray]:
+        """For order 2 and order 1: 1 where it foretold the id, else 0."""
+        self.fresh = ids.astype(np.int32) << 2
+        self.hits = [((f ^ self.fresh) < 4).astype(np.int32) for f in self.found]
+        return self.hits
 
     def place(self, ids: np.ndarray, which: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Begin and width of each id in its lane's range."""
-        start, width = first * (which == 1), np.where(which == 1, second - first, first)
-        self.rest = np.flatnonzero(which == 2)
-        self.new = ids.take(self.rest)
-        width[self.rest] = count = self.count.take(self.new)
-        start[self.rest] = second.take(self.rest) + self.ends.take(self.new) - count
+        by_last = which == 1
+        start, width = first * by_last, first + (second - 2 * first) * by_last
+        self.rest = (which == 2).nonzero()[0]
+        self.new = ids.take(self.rest, mode="wrap")
+        width[self.rest] = count = self.count.take(self.new, mode="wrap")
+        start[self.rest] = second.take(self.rest, mode="wrap") + self.ends.take(self.new, mode="wrap") - count
         return start, width
 
-    def learn(self, ids: np.ndarray, which: np.ndarray) -> None:
+    def learn(self, which: np.ndarray) -> None:
+        """Learn from the ids last compared and placed."""
         self.right += np.bincount(self.case * 3 + which, minlength=48).reshape(16, 3)
         self.heard.append(self.new)
-        fresh = (ids << 2).astype(np.int32)
-        for entries, slots, found in zip(self.entries, self.slots, self.found):
-            missed = np.where(found & 3, found - 1, fresh)
-            entries[slots] = np.where((found ^ fresh) < 4, np.minimum(found + 1, found | 3), missed)
+        for entries, slots, found, hit in zip(self.entries, self.slots, self.found, self.hits):
+            # Sums instead of choices: random branches would cost more than all of them.
+            learnt = np.minimum(found + 2 * hit - 1, found | 3)
+            learnt += (self.fresh - learnt) * ((found & 3 | hit) == 0)
+            entries[slots] = learnt
         self.step += 1
         if self.step <= 16 or self.step % 8 == 0:  # summing up all counts costs as much as many ids
             self.count += GAIN * np.bincount(np.concatenate(self.heard), minlength=len(self.count))
@@ -90,17 +115,19 @@ class _Lanes:
         k = len(part)
         self.low[:k] += start.view(np.uint64) * part
         self.span[:k] = size.view(np.uint64) * part
-        full = np.flatnonzero(self.span[:k] <= LOW)
+        full = (self.span[:k] <= LOW).nonzero()[0]
         a, b = self.low[full], self.span[full]
         # A range across a word boundary is cut at it, which settles the upper word.
-        b = np.where((a ^ (a + b - np.uint64(1))) >> WORD != 0, (~a + np.uint64(1)) & LOW, b)
+        across = ((a ^ (a + b - ONE)) > LOW).nonzero()[0]
+        b[across] = (~a[across] + ONE) & LOW
         self.low[full], self.span[full] = a << WORD, b << WORD
         return full, a >> WORD
 
 
-def _shape(n: int) -> tuple[int, int]:
+def _shape(n: int, magic: bytes = MAGIC) -> tuple[int, int]:
     """(lanes, steps) of a block of n ids; only the last lane may be shorter."""
-    steps = max(STEPS, -(-n // LANES))
+    most, least = SHAPES[magic]
+    steps = max(least, -(-n // most))
     return -(-n // steps), min(steps, n)
 
 
@@ -116,9 +143,10 @@ def _encode(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         k = n - (t >= len(ids) - (n - 1) * steps)
         x = table[t, :k]
         first, second, total = model.predict(before[:k], last[:k])
-        which = (2 - (x == model.guess[1])) * (x != model.guess[0])
+        by_two, by_one = model.compare(x)
+        which = (2 - by_one) * (1 - by_two)
         out.append(lanes.narrow(lanes.span[:k] // total.view(np.uint64), *model.place(x, which, first, second)))
-        model.learn(x, which)
+        model.learn(which)
         before, last = last[:k], x
     # Every range spans a whole word, so the next word with zeros after it lies within.
     out.append((np.arange(n), (lanes.low + LOW) >> WORD))
@@ -127,8 +155,8 @@ def _encode(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.bincount(who, minlength=n), words[order]
 
 
-def _decode(n_ids: int, size: int, counts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    n, steps = _shape(n_ids)
+def _decode(n_ids: int, size: int, counts: np.ndarray, words: np.ndarray, magic: bytes) -> np.ndarray:
+    n, steps = _shape(n_ids, magic)
     words = np.append(words, 0).astype(np.uint64)
     ends = np.cumsum(counts)
     place = ends - counts
@@ -137,7 +165,7 @@ def _decode(n_ids: int, size: int, counts: np.ndarray, words: np.ndarray) -> np.
         """The next word of each lane; zeros follow its last one."""
         at = place[who]
         place[who] = at + 1
-        return words[np.where(at < ends[who], at, len(words) - 1)]
+        return words.take(at, mode="clip") * (at < ends[who])
 
     table = np.zeros((steps, n), np.int64)
     model, lanes = _Model(size), _Lanes(n)
@@ -149,13 +177,14 @@ def _decode(n_ids: int, size: int, counts: np.ndarray, words: np.ndarray) -> np.
         part = lanes.span[:k] // total.view(np.uint64)
         at = np.minimum(((code[:k] - lanes.low[:k]) // part).astype(np.int64), total - 1)
         which = (at >= first).astype(np.int64) + (at >= second)
-        x = np.where(which == 0, *model.guess).astype(np.int64)
-        rest = np.flatnonzero(which == 2)
+        x = (model.guess[1] + (model.guess[0] - model.guess[1]) * (which == 0)).astype(np.int64)
+        rest = (which == 2).nonzero()[0]
         # A damaged block may point anywhere; its checksum tells.
-        x[rest] = np.clip(np.searchsorted(model.ends, at[rest] - second[rest], side="right"), 0, size - 1)
+        x[rest] = model.find(np.clip(at.take(rest) - second.take(rest), 0, model.ends[-1] - 1))
+        model.compare(x)
         full, _ = lanes.narrow(part, *model.place(x, which, first, second))
         code[full] = (code[full] << WORD) | read(full)
-        model.learn(x, which)
+        model.learn(which)
         table[t, :k] = x
         before, last = last[:k], x
     return table.T.ravel()[:n_ids]
@@ -177,16 +206,17 @@ def compress(ids: np.ndarray) -> bytes:
 
 def decompress(data: bytes) -> np.ndarray:
     """The ids that ``compress`` was given; raises ValueError where a checksum doesn't hold."""
-    if data[: len(MAGIC)] != MAGIC:
+    magic = data[: len(MAGIC)]
+    if magic not in SHAPES:
         raise ValueError("not a token block file")
     (blocks,) = struct.unpack_from("<I", data, len(MAGIC))
     at, out = len(MAGIC) + 4, [np.zeros(0, "<u4")]
     for _ in range(blocks):
         n, size, n_words, crc = struct.unpack_from("<IIII", data, at)
-        lanes = _shape(n)[0]
+        lanes = _shape(n, magic)[0]
         counts = np.frombuffer(data, "<u2", lanes, at + 16).astype(np.int64)
         at += 16 + 2 * lanes
-        out.append(_decode(n, size, counts, np.frombuffer(data, "<u4", n_words, at)).astype("<u4"))
+        out.append(_decode(n, size, counts, np.frombuffer(data, "<u4", n_words, at), magic).astype("<u4"))
         at += 4 * n_words
         if zlib.crc32(out[-1].tobytes()) != crc:
             raise ValueError("a block is damaged")

@@ -1,5 +1,6 @@
 """The text operators against brute-force versions and exact round trips, on rows made up here."""
 
+import base64
 import gc
 import os
 import random
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reviewscope.llm import chat, decontamination, fertility, lines, packing, quality, samples, simhash, surrogates, text, token_files, toxicity
 from reviewscope.llm.components import connected_components
-from reviewscope.llm.range_coder import BLOCK, compress, decompress
-from reviewscope.llm.token_ids import encoder
+from reviewscope.llm.range_coder import BLOCK, _Model, compress, decompress
+from reviewscope.llm.token_ids import TextEncoder, encoder
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -65,6 +66,16 @@ def test_token_ids_equal_the_tokenizer():
     assert [p.tolist() for p in parts] == [code.tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    endings = ["", ".", "...", "'", "'.", '!")', "_", "$$$", "<|"]
+    texts = [f"so {word}{end} {word}" for word in ("quarrystone", "é", "naïveté", "ª", "don't", "x2", "a×", "e\u0301") for end in endings]
+    code = TextEncoder(BPE)
+    ids, sizes = code.encode(pa.array(texts, pa.large_string()))
+    parts = np.split(ids, np.cumsum(sizes)[:-1])
+    assert [p.tolist() for p in parts] == [code.tokenizer.encode(t, add_special_tokens=False).ids + [0] for t in texts]
+    assert [w for w in code.slot if "quarrystone" in w] == ["quarrystone"]
+
+
 def test_fingerprints_follow_their_definition():
     for text in ["The cat SAT on the mat again", "two words", "", "É a b c d", *_random_texts(3)]:
         words = text.encode().lower().split()
@@ -229,6 +240,20 @@ def test_range_coder_round_trip():
         decompress(bytes(damaged))
 
 
+def test_range_coder_finds_the_id_of_every_place():
+    r = np.random.default_rng(2)
+    for count in (np.ones(1, int), r.integers(1, 9, 300), r.zipf(1.2, 60000).clip(1, 10**6)):
+        model = _Model(len(count))
+        model.ends = np.cumsum(count)
+        at = np.concatenate([model.ends - 1, model.ends - count, r.integers(0, model.ends[-1], 5000)])
+        assert (model.find(at) == np.searchsorted(model.ends, at, side="right")).all()
+
+
+def test_blocks_of_the_earlier_format_stay_readable():
+    stored = "VElEUzIBAAAALAEAAAMAAAACAAAAM57gJgEAAQAAAAAAuFin4g=="
+    assert decompress(base64.b64decode(stored)).tolist() == [0, 1, 2] * 100
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = [*ODD, *_random_texts(20)]
     token_files.write_token_files(_docs(spark, texts), f"{scratch}/ids", BPE)
