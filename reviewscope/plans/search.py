@@ -12,7 +12,6 @@ from reviewscope.operators.versions import latest_versions
 from reviewscope.session import materialize
 
 WORD = r"\p{L}+"
-BUCKETS = 64  # folders of the index, by the word's hash; a search reads those of its words
 
 
 def words(text: str | Column) -> Column:
@@ -20,21 +19,22 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), F.lit(0))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).cast("int")
-
-
 def write_index(reviews: DataFrame, folder: str) -> None:
     """Index the latest version of every review that holds a word, in the new folder ``folder``.
 
-    A posting says how often a word occurs in a review and how many words that has. A word's
-    postings may fill several files, so a word of most reviews makes no large task.
+    A posting says how often a word occurs in a review and how many words that has. Each file
+    holds the postings of some of the reviews, sorted by word, so a search reads only the few
+    pages of a file that have its words, and a word of most reviews makes no large task.
     """
     latest = latest_versions(reviews.select("recommendationid", "timestamp_updated", "review"))
-    texts = latest.select("recommendationid", words("review").alias("w")).where("size(w) > 0").select("recommendationid", "w", F.size("w").alias("length"))
-    texts = materialize(texts)
-    postings = texts.select("recommendationid", "length", F.explode("w").alias("word")).groupBy("recommendationid", "length", "word").agg(F.count("*").cast("int").alias("times"))
-    postings.withColumn("bucket", _bucket()).hint("rebalance", "bucket").sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{folder}/postings")
+    sorted_words = materialize(latest.select("recommendationid", F.sort_array(words("review")).alias("w")))
+    texts = sorted_words.select("recommendationid", "w", F.size("w").alias("length")).where("length > 0")
+    # Equal words are neighbours in ``w``; ``ends`` has the place after the last of each.
+    ends = F.filter(F.transform("w", lambda _, i: i + 1), lambda end: ~F.get("w", end).eqNullSafe(F.get("w", end - 1)))
+    times = lambda end, i: end - F.coalesce(F.get("ends", i - 1), F.lit(0))
+    counted = F.transform("ends", lambda end, i: F.struct(F.get("w", end - 1).alias("word"), times(end, i).alias("times")))
+    postings = texts.withColumn("ends", ends).select("recommendationid", "length", F.inline(counted))
+    postings.sortWithinPartitions("word").write.parquet(f"{folder}/postings")
     texts.agg(F.count("*").alias("reviews"), F.avg("length").alias("mean_length")).write.parquet(f"{folder}/totals")
 
 
@@ -43,12 +43,15 @@ def search(spark: SparkSession, folder: str, searches: Sequence[str], k: int = 1
 
     Rare words weigh more (BM25 with k1 = 1.2 and b = 0.75). Words are matched whole, each counts once
     in a search, and a search without known words has no rows.
+
+    More different words in one call than ``spark.sql.parquet.pushdown.inFilterThreshold`` (10) read the
+    index from the first of them to the last in the alphabet.
     """
     asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
     asked = materialize(asked.select("search", F.explode(F.array_distinct(words("search"))).alias("word")))
-    sought = [r[0] for r in asked.select(_bucket()).distinct().collect()]  # of the few words of the searches
-    stored = spark.read.schema("recommendationid long, length int, word string, times int, bucket int").parquet(f"{folder}/postings")
-    hits = stored.where(F.col("bucket").isin(sought)).join(F.broadcast(asked.select("word").distinct()), "word")
+    sought = [r[0] for r in asked.select("word").distinct().collect()]  # the few words of the searches
+    stored = spark.read.schema("recommendationid long, length int, word string, times int").parquet(f"{folder}/postings")
+    hits = stored.where(F.col("word").isin(sought))
     found = hits.groupBy("word").agg(F.count("*").alias("n"))
     n, f, length = F.col("n"), F.col("times"), F.col("length")
     weight = F.log(1 + (F.col("reviews") - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / F.col("mean_length"))

@@ -74,6 +74,19 @@ def test_search_ranks_and_forgets_case(spark, scratch):
     assert [i for i, _ in ranks["МЕДЛЕННЫЙ медленный"]] == [6] and "nothing" not in ranks  # only A to Z lose their case
 
 
+def test_index_keeps_the_words_of_a_review_together(spark, scratch):
+    """Reviews are counted where they lie, so no posting is shuffled."""
+    texts = ["b a B, a\nb", "a", "Ab ab aB", "", " 12!", None, "é E e É"]
+    rows = [{"recommendationid": i, "review": t} for i, t in enumerate(texts)]
+    rows += [dict(rows[0]), {"recommendationid": 1, "review": "c a c", "timestamp_updated": 1600000000}]  # a repeat and a later version
+    search.write_index(reviews_df(spark, rows), scratch)
+    stored = spark.read.parquet(f"{scratch}/postings")
+    got = sorted((r.recommendationid, r.word, r.times, r.length) for r in stored.collect())
+    assert got == [(0, "a", 2, 5), (0, "b", 3, 5), (1, "a", 1, 3), (1, "c", 2, 3), (2, "ab", 3, 3), (6, "e", 2, 4), (6, "É", 1, 4), (6, "é", 1, 4)]
+    assert stored.select("recommendationid", "_metadata.file_path").distinct().count() == 4
+    assert tuple(spark.read.parquet(f"{scratch}/totals").first()) == (4, 3.75)
+
+
 def test_export_report_counts_each_review_once(spark, scratch):
     def line(**values):
         given = dict.fromkeys(REVIEW_COLUMNS, "") | {"appid": 10, "voted_up": 1, "author_playtime_at_review": 60, "author_steamid": 5, "timestamp_updated": 9} | values
