@@ -102,7 +102,8 @@ def _merged(spark: SparkSession, table_dir: str, snapshot: str | None, batches:
     paths = [snapshot] * (snapshot is not None) + [f"{_log(table_dir)}/{b}" for b in sorted(batches)]
     if not paths:
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    return latest_versions(spark.read.schema(REVIEW_SCHEMA).parquet(*paths))
+    rows = spark.read.schema(REVIEW_SCHEMA).parquet(*paths)
+    return rows if len(paths) == 1 else latest_versions(rows)  # a snapshot, like a batch, has each review once
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:

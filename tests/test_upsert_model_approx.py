@@ -63,6 +63,22 @@ def test_upsert_takes_every_delivery(spark, scratch):
             assert _rows(upsert.current_table(spark, target)) == want, name
 
 
+def test_one_snapshot_or_batch_is_read_without_a_merge(spark, scratch):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    rows = _versions(range(9), [3]) + [{"recommendationid": 3, "timestamp_updated": 1500000000 + 3 * MONTH + 4, "review": None, "appid": None}]
+    df, target = reviews_df(spark, [*rows, *rows], base=True), f"{scratch}/table"  # each row twice, one review in two versions
+    later = reviews_df(spark, _versions(range(5, 12), [4]), base=True)
+    assert len(upsert.upsert_reviews(df, target, "a")) == 1
+    one_batch = upsert.current_table(spark, target)
+    assert "Exchange" not in plan(one_batch) and _rows(one_batch) == _rows(versions.latest_review_versions(df))
+    upsert.upsert_reviews(later, target, "b")
+    merged, want = upsert.current_table(spark, target), _rows(versions.latest_review_versions(df.union(later)))
+    assert "Exchange" in plan(merged) and _rows(merged) == want
+    upsert.compact(spark, target)
+    snapshot = upsert.current_table(spark, target)
+    assert "Exchange" not in plan(snapshot) and _rows(snapshot) == want
+
+
 def test_upsert_ignores_an_unfinished_split(spark, scratch):
     df = reviews_df(spark, _versions(range(7), range(4)), base=True)
     target = f"{scratch}/table"
