suggest_games: an author's candidate games are added up, checked and ranked in one place

Symptom: For every author, all candidate games were shuffled twice, which was most of the job's shuffle.
Evidence: On 0.09 GB, 74 MB were shuffled by author and game to add up scores and leave out reviewed games, then 83 MB by author to rank them.
Fix: Reviewed games are added to the candidates as rows that rule them out, and everything is shuffled once, by author. Scores, exclusion and ranking follow without another shuffle or join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 618 s, shuffle 2.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 906 -> 151 MB; at 6 GB of input CPU 3019 -> 2033 s, shuffle 17.71 -> 8.32 GB, spill 8.22 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 96 -> 48 s, peak JVM execution memory of a task 2552 -> 738 MB; with hot keys, at 1 GB of input CPU 640 -> 480 s, shuffle 2.04 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -54,10 +54,13 @@ def suggest_games(reviews: DataFrame, k: int = 5, offers: int = 10, min_shared:
     """
     liked = materialize(fans(reviews))
     offered = materialize(most_similar(liked, offers, min_shared)).select("appid", F.col("similar_appid").alias("offer"), F.col("similarity").cast("decimal(38,18)").alias("s"))
-    scores = liked.join(offered, "appid").groupBy("author_steamid", "offer").agg(F.round(F.sum("s"), 9).cast("double").alias("score"))
+    proposed = liked.join(offered, "appid").select("author_steamid", "offer", "s")
     known = reviews.select("author_steamid", F.col("appid").alias("offer")).where("author_steamid is not null and offer is not null").distinct()
+    # A reviewed game comes along without a similarity, which rules it out. So an author's rows meet once, to be added up and ranked.
+    candidates = proposed.union(known.withColumn("s", F.lit(None))).repartition("author_steamid").groupBy("author_steamid", "offer")
+    scores = candidates.agg(F.round(F.sum("s"), 9).cast("double").alias("score"), F.every(F.col("s").isNotNull()).alias("new")).where("new")
     best = Window.partitionBy("author_steamid").orderBy(F.desc("score"), "offer")
-    ranked = scores.join(known, ["author_steamid", "offer"], "left_anti").withColumn("rank", F.row_number().over(best))
+    ranked = scores.withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("author_steamid", "rank", F.col("offer").alias("appid"), "score")
 
 

@@ -30,3 +30,13 @@ def test_suggestions_leave_out_reviewed_games(spark):
     got = {(r.author_steamid, r.rank): (r.appid, r.score) for r in affinity.suggest_games(reviews_df(spark, rows)).collect()}
     # Three of the five fans of 10 share it with 20 and with 30; author 4 has judged 20 already.
     assert got == {(4, 1): (30, 0.6), (5, 1): (20, 0.6), (5, 2): (30, 0.6)}
+
+
+def test_suggestions_are_ranked_where_they_are_added_up(spark):
+    likes = [(a, g) for a in (1, 2, 3) for g in (10, 20, 30)] + [(4, 10), (4, 10), (None, 10), (4, None)]
+    rows = [{"author_steamid": a, "appid": g, "voted_up": 1} for a, g in likes]
+    rows += [{"author_steamid": 4, "appid": 20, "voted_up": None}, {"author_steamid": 5, "appid": 10, "voted_up": 0}, {"author_steamid": None, "appid": 30}]
+    found = affinity.suggest_games(reviews_df(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [(4, 1, 30, 0.75)]  # three of the four fans of 10 share it with 30
+    plan = affinity.suggest_games(reviews_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("HashAggregate") < plan.index("Exchange")  # from the result down to its sources
