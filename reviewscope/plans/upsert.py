@@ -68,9 +68,12 @@ def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
     return {f"{d}/{b}" for d in list_children(spark, base) for b in list_children(spark, f"{base}/{d}")}
 
 
-def apply_batch(spark: SparkSession, table_dir: str, delivery: str, month: str) -> None:
-    """Merge one staged batch into the table; doing so again changes nothing."""
-    mark(spark, f"{table_dir.rstrip('/')}/applied/{_staged(spark, table_dir, delivery)}/{BATCH}={month}")
+def apply_batch(spark: SparkSession, table_dir: str, delivery: str, month: str, folder: str | None = None) -> None:
+    """Merge one staged batch into the table; doing so again changes nothing.
+
+    ``folder`` is the delivery's folder in the log, for callers that have looked it up already.
+    """
+    mark(spark, f"{table_dir.rstrip('/')}/applied/{folder or _staged(spark, table_dir, delivery)}/{BATCH}={month}")
 
 
 def upsert_reviews(reviews: DataFrame, table_dir: str, delivery: str, max_batches: int | None = None) -> list[str]:
@@ -84,7 +87,7 @@ def upsert_reviews(reviews: DataFrame, table_dir: str, delivery: str, max_batche
     folder, done = _staged(spark, table_dir, delivery), applied_batches(spark, table_dir)
     new = [m for m in months if f"{folder}/{BATCH}={m}" not in done][:max_batches]
     for month in new:
-        apply_batch(spark, table_dir, delivery, month)
+        apply_batch(spark, table_dir, delivery, month, folder)
     return new
 
 

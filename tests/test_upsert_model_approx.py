@@ -79,6 +79,17 @@ def test_one_snapshot_or_batch_is_read_without_a_merge(spark, scratch):
     assert "Exchange" not in plan(snapshot) and _rows(snapshot) == want
 
 
+def test_more_months_need_no_more_listings(spark, scratch, monkeypatch):
+    listed, list_children = [], upsert.list_children
+    monkeypatch.setattr(upsert, "list_children", lambda spark, path: listed.append(path) or list_children(spark, path))
+    counts = []
+    for months in (2, 6):
+        listed.clear()
+        assert len(upsert.upsert_reviews(reviews_df(spark, _versions(range(3), range(months)), base=True), f"{scratch}/{months}", "a")) == months
+        counts.append(len(listed))
+    assert counts[0] == counts[1]
+
+
 def test_upsert_ignores_an_unfinished_split(spark, scratch):
     df = reviews_df(spark, _versions(range(7), range(4)), base=True)
     target = f"{scratch}/table"
