suggest_games: ranking keeps enough partitions to fit in memory

Symptom: On five million reviews, adding up and ranking the candidate games spilled to disk.
Evidence: Spark merged the well-compressed shuffle into 6 tasks, each with up to 1409 MB of working memory; 8791 MB of memory were spilled. Before the single shuffle by author, these were 772 MB and 4665 MB.
Fix: The shuffle by author keeps the session's number of shuffle partitions (60 in these runs).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 659 -> 618 s, shuffle 2.58 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 906 -> 151 MB; at 6 GB of input CPU 3019 -> 2033 s, shuffle 17.71 -> 8.32 GB, spill 8.22 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 96 -> 48 s, peak JVM execution memory of a task 2552 -> 738 MB; with hot keys, at 1 GB of input CPU 640 -> 480 s, shuffle 2.04 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -57,7 +57,9 @@ def suggest_games(reviews: DataFrame, k: int = 5, offers: int = 10, min_shared:
     proposed = liked.join(offered, "appid").select("author_steamid", "offer", "s")
     known = reviews.select("author_steamid", F.col("appid").alias("offer")).where("author_steamid is not null and offer is not null").distinct()
     # A reviewed game comes along without a similarity, which rules it out. So an author's rows meet once, to be added up and ranked.
-    candidates = proposed.union(known.withColumn("s", F.lit(None))).repartition("author_steamid").groupBy("author_steamid", "offer")
+    # The set number of parts keeps Spark from merging them: these rows compress well, but take much memory to add up.
+    parts = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    candidates = proposed.union(known.withColumn("s", F.lit(None))).repartition(parts, "author_steamid").groupBy("author_steamid", "offer")
     scores = candidates.agg(F.round(F.sum("s"), 9).cast("double").alias("score"), F.every(F.col("s").isNotNull()).alias("new")).where("new")
     best = Window.partitionBy("author_steamid").orderBy(F.desc("score"), "offer")
     ranked = scores.withColumn("rank", F.row_number().over(best))
